@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 def ordered_scan(df: DataFrame, group: list[str], order: list[Column | str],
                  sums: list[str] | None = None, previous: list[str] | None = None,
-                 position: str = "position", slices: int | None = None) -> DataFrame:
+                 position: str = "position", slices: int | None = None,
+                 maxes: list[str] | None = None) -> DataFrame:
     """Add ``position`` (1..n within the group, in ``order``), inclusive
     running totals ``cum_<c>`` for ``sums`` and the previous row's value
-    ``prev_<c>`` for ``previous`` (null on the group's first row).
+    ``prev_<c>`` for ``previous`` (null on the group's first row), and the
+    largest value over all earlier rows ``prev_max_<c>`` for ``maxes``.
 
     ``order`` must be a total order within each group (end it with a unique
     column) for the result to be deterministic. Group columns must not be
@@ -30,6 +32,7 @@ def ordered_scan(df: DataFrame, group: list[str], order: list[Column | str],
     """
     sums = sums or []
     previous = previous or []
+    maxes = maxes or []
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     ranged = (df.repartitionByRange(*( [slices] if slices else []), *[F.col(g) for g in group], *order_cols)
               .withColumn("_slice", F.spark_partition_id()))
@@ -40,6 +43,8 @@ def ordered_scan(df: DataFrame, group: list[str], order: list[Column | str],
         F.row_number().over(in_slice).alias("_lpos"),
         *[F.sum(F.col(c).cast("long")).over(running).alias(f"_lcum_{c}") for c in sums],
         *[F.lag(F.col(c)).over(in_slice).alias(f"_lprev_{c}") for c in previous],
+        *[F.max(F.col(c)).over(in_slice.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_lmax_{c}")
+          for c in maxes],
     )
     # One row per (slice, group): its size, totals and last row. ``local`` is
     # already hash-partitioned on (slice, group), so this needs no exchange.
@@ -47,6 +52,7 @@ def ordered_scan(df: DataFrame, group: list[str], order: list[Column | str],
         F.max("_lpos").alias("_n"),
         *[F.max_by(F.col(f"_lcum_{c}"), F.col("_lpos")).alias(f"_s_{c}") for c in sums],
         *[F.max_by(F.col(c), F.col("_lpos")).alias(f"_last_{c}") for c in previous],
+        *[F.max(F.col(c)).alias(f"_m_{c}") for c in maxes],
     )
     before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     by_slice = Window.partitionBy(*group).orderBy("_slice")
@@ -55,6 +61,7 @@ def ordered_scan(df: DataFrame, group: list[str], order: list[Column | str],
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_cn"),
         *[F.coalesce(F.sum(f"_s_{c}").over(before), F.lit(0)).alias(f"_cs_{c}") for c in sums],
         *[F.lag(f"_last_{c}").over(by_slice).alias(f"_cp_{c}") for c in previous],
+        *[F.max(f"_m_{c}").over(before).alias(f"_cm_{c}") for c in maxes],
     )
     joined = local.join(carry, on=["_slice", *group], how="inner")
     out = [c for c in df.columns]
@@ -64,4 +71,5 @@ def ordered_scan(df: DataFrame, group: list[str], order: list[Column | str],
         *[(F.col(f"_lcum_{c}") + F.col(f"_cs_{c}")).alias(f"cum_{c}") for c in sums],
         *[F.when(F.col("_lpos") == 1, F.col(f"_cp_{c}")).otherwise(F.col(f"_lprev_{c}")).alias(f"prev_{c}")
           for c in previous],
+        *[F.greatest(F.col(f"_lmax_{c}"), F.col(f"_cm_{c}")).alias(f"prev_max_{c}") for c in maxes],
     )
