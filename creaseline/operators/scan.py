@@ -16,11 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creaseline.session import work_root
+
 
 def ordered_scan(df: DataFrame, group: list[str], order: list[Column | str],
                  sums: list[str] | None = None, previous: list[str] | None = None,
                  position: str = "position", slices: int | None = None,
-                 maxes: list[str] | None = None) -> DataFrame:
+                 maxes: list[str] | None = None, materialize: bool = False) -> DataFrame:
     """Add ``position`` (1..n within the group, in ``order``), inclusive
     running totals ``cum_<c>`` for ``sums`` and the previous row's value
     ``prev_<c>`` for ``previous`` (null on the group's first row), and the
@@ -29,11 +31,20 @@ def ordered_scan(df: DataFrame, group: list[str], order: list[Column | str],
     ``order`` must be a total order within each group (end it with a unique
     column) for the result to be deterministic. Group columns must not be
     null.
+
+    With ``materialize`` the input is checkpointed to the shared checkpoint
+    folder first: range partitioning samples its input in a separate job, so
+    an expensive upstream (JSON parsing) would otherwise run twice. The
+    checkpoint also cuts the lineage, so a lost executor does not recompute
+    the parse.
     """
     sums = sums or []
     previous = previous or []
     maxes = maxes or []
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    if materialize:
+        work_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     ranged = (df.repartitionByRange(*( [slices] if slices else []), *[F.col(g) for g in group], *order_cols)
               .withColumn("_slice", F.spark_partition_id()))
     in_slice = Window.partitionBy("_slice", *group).orderBy(*order_cols)

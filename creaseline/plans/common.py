@@ -21,7 +21,7 @@ def stored_balls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def polls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.read_table(spark, tables_dir, T.FEED_POLLS)
+    return T.read_table(spark, tables_dir, T.FEED_POLLS, spread_out=True)
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def published_events(polls: DataFrame) -> DataFrame:
     """
     events = normalize_entries(scan_polls(polls)).filter(F.col("reason") == F.lit("ok"))
     valid = events.filter(range_reject(events).isNull())
-    scanned = ordered_scan(valid, ["match_id"], ["_polled_at", "poll_id"], previous=["event_id"])
+    scanned = ordered_scan(valid, ["match_id"], ["_polled_at", "poll_id"], previous=["event_id"], materialize=True)
     fresh = scanned.filter(F.col("prev_event_id").isNull() | (F.col("event_id") != F.col("prev_event_id")))
     return fresh.select("poll_id", F.col("match_id").alias("key"), *EVENT_COLUMNS)
 

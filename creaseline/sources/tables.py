@@ -15,6 +15,24 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one landed table; Catalyst prunes its columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_out: bool = False) -> DataFrame:
+    """Read one landed table; Catalyst prunes its columns and pushes filters into the scan.
+
+    ``spread_out`` is for tables whose rows are expensive to process (poll
+    bodies of several KB each).
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df) if spread_out else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer splits than the cluster has cores.
+
+    A landed file with a single row group is read by one task, and every
+    JSON parse on it would run single-threaded. Large tables arrive in many
+    splits and pass through untouched, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < max(cores // 2, 1):
+        return df.repartition(cores)
+    return df
