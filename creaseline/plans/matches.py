@@ -152,3 +152,21 @@ def match_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             .join(runs, "match_id", "left").join(bat, "match_id", "left").join(bowl, "match_id", "left")
             .select("match_id", "home_team", "away_team", "status", "winner", "inn1_runs", "inn1_wickets",
                     "inn2_runs", "inn2_wickets", "top_scorer", "best_bowler"))
+
+
+# Reference SQL (DuckDB) for the current match list, used to test match_info_current.
+MATCH_INFO_CURRENT_SQL = r"""
+SELECT match_id,
+       regexp_replace(series, '^\s+|\s+$', '', 'g') AS series,
+       CASE upper(regexp_replace(match_format, '^\s+|\s+$', '', 'g'))
+            WHEN 'T20I' THEN 'T20' WHEN 'ONE-DAY' THEN 'ODI'
+            ELSE upper(regexp_replace(match_format, '^\s+|\s+$', '', 'g')) END AS match_format,
+       overs_per_side,
+       regexp_replace(home_team, '^\s+|\s+$', '', 'g') AS home_team,
+       regexp_replace(away_team, '^\s+|\s+$', '', 'g') AS away_team,
+       batting_first,
+       regexp_replace(venue, '^\s+|\s+$', '', 'g') AS venue,
+       start_at, status, winner, updated_at
+FROM (SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY updated_at DESC) AS rn FROM match_info)
+WHERE rn = 1
+"""

@@ -169,3 +169,26 @@ def stale_analytics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("timestamp") > F.col("last_updated")).alias("balls_after"),
     ).filter(F.col("last_updated") < F.col("newest_ball_at")).select(
         "match_id", "last_updated", "newest_ball_at", "balls_after")
+
+
+# Reference SQL (DuckDB) for the document audit; printf('%.Nf') rounds the exact
+# binary value half-to-even, like round_exact.
+ANALYTICS_DOC_AUDIT_SQL = r"""
+WITH d AS (
+  SELECT match_id, pressure_index, win_probability.home AS home, win_probability.away AS away,
+         current_run_rate, projected_score, momentum_state, commentary
+  FROM analytics_docs
+), c AS (
+  SELECT match_id,
+    coalesce(home BETWEEN 0 AND 1 AND away BETWEEN 0 AND 1
+             AND printf('%.4f', 1.0::DOUBLE - home)::DOUBLE = away, false) AS prob_ok,
+    coalesce(pressure_index BETWEEN 0 AND 100
+             AND home = printf('%.4f', greatest(0.0::DOUBLE, least(1.0::DOUBLE,
+                                        1.0::DOUBLE - pressure_index / 100.0::DOUBLE)))::DOUBLE, false) AS pressure_ok,
+    coalesce(projected_score = printf('%.1f', current_run_rate * 20.0::DOUBLE)::DOUBLE, false) AS projection_ok,
+    coalesce(regexp_full_match(commentary, 'Over momentum: ' || momentum_state || '\. Runs: -?[0-9]+/-?[0-9]+\.'),
+             false) AS commentary_ok
+  FROM d
+)
+SELECT *, prob_ok AND pressure_ok AND projection_ok AND commentary_ok AS all_ok FROM c
+"""

@@ -61,3 +61,11 @@ def cache_invalidation_feed(spark: SparkSession, tables_dir: str, batch_id=None)
     """Cache keys made stale by the batch of accepted topic events."""
     bid = batch_id if batch_id is not None else common.next_batch_id(spark, tables_dir)
     return cache_keys(common.accepted(spark, tables_dir), bid)
+
+
+# Reference SQL (DuckDB) for compaction: the rows must come out exactly as stored.
+BALL_STORE_COMPACTION_SQL = """
+SELECT event_id, match_id, innings, "over", ball, batsman, bowler, runs, is_wicket, is_boundary, is_dot,
+       delivery_type, "timestamp", batch_id
+FROM ball_events
+"""
