@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creaseline.functions.names import PLACEHOLDER_NAMES, player_key, strip_spaces
+from creaseline.functions.names import PLACEHOLDER_NAMES, player_key
 from creaseline.operators import innings as inn
 from creaseline.plans import common
 from creaseline.plans.matches import current_matches

@@ -45,10 +45,6 @@ def once(*named: Column) -> Column:
     return F.inline(F.array(F.struct(*named)))
 
 
-def _json_number_text(c: Column) -> Column:
-    return c.cast("string")
-
-
 def encode_records(balls: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Stored ball rows as topic records: key = match id, value = JSON event.
 

@@ -93,3 +93,17 @@ def test_sessions_and_windows_equal_batch(spark, small_tables, split_messages, t
     monitors.start_aggregate(spark, tables.balls, str(tmp_path / "windows"), "window").awaitTermination()
     win = monitors.latest_windows(spark, str(tmp_path / "windows"))
     assert win.agg(F.sum("balls")).first()[0] == events.count()
+
+
+def test_batch_scope_documents_come_from_their_batch(spark, small_tables, tmp_path):
+    """In parity mode a document counts only its micro-batch, repeats included."""
+    tables = LiveTables(str(tmp_path / "parity"))
+    as_of = "2027-01-01 00:00:00"
+    src = spark.readStream.schema(MESSAGE).option("pathGlobFilter", "ball_messages.parquet").parquet(small_tables)
+    start_live_job(spark, src, tables, base_balls=common.stored_balls(spark, small_tables), scope="batch",
+                   as_of=as_of).awaitTermination()
+    got = current_documents(spark, tables, common.documents(spark, small_tables))
+    batch_docs = analytics.match_analytics(spark, small_tables, as_of=F.lit(as_of).cast("timestamp"))
+    docs = common.documents(spark, small_tables).select(*got.columns)
+    expected = batch_docs.unionByName(docs.join(batch_docs.select("match_id"), "match_id", "left_anti"))
+    assert same(got, expected)
