@@ -18,11 +18,23 @@ from creaseline.schemas import STORED_BALL_COLUMNS
 CURRENT_POINTER = "_CURRENT"
 
 
-def write_batch(rows: DataFrame, table_path: str, batch_id: int) -> str:
+MATCH_BUCKETS = 256
+
+
+def match_bucket(match_id="match_id", buckets: int = MATCH_BUCKETS):
+    """Stable bucket of a match id, used to lay out and prune the live ball store."""
+    m = F.col(match_id) if isinstance(match_id, str) else match_id
+    return F.pmod(F.xxhash64(m), F.lit(buckets)).cast("int")
+
+
+def write_batch(rows: DataFrame, table_path: str, batch_id: int, partition_by: list[str] | None = None) -> str:
     """Write one batch's rows under ``table_path/batch_id=N``, replacing any
     earlier attempt of the same batch."""
     path = f"{table_path.rstrip('/')}/batch_id={int(batch_id)}"
-    rows.drop("batch_id").write.mode("overwrite").parquet(path)
+    writer = rows.drop("batch_id").write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creaseline.operators.analytics import analytics_documents
 from creaseline.operators.dedup import as_stored_rows, first_arrivals
-from creaseline.operators.store import cache_keys, read_batches, write_batch
+from creaseline.operators.store import MATCH_BUCKETS, cache_keys, match_bucket, read_batches, write_batch
 from creaseline.operators.validation import ACCEPTED, classify_messages
 from creaseline.schemas import STORED_BALL, STORED_BALL_COLUMNS
 
@@ -56,16 +56,25 @@ def _has_batches(spark: SparkSession, path: str) -> bool:
 
 
 def stored_balls(spark: SparkSession, tables: LiveTables, base: DataFrame | None,
-                 below_batch: int | None = None) -> DataFrame:
-    """The base ball table plus every batch this job has stored (optionally only below a batch)."""
+                 below_batch: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+    """The base ball table plus every batch this job has stored.
+
+    ``below_batch`` keeps only earlier batches; ``buckets`` keeps only the
+    match buckets given, which prunes the job's store to those folders.
+    """
     parts = []
     if base is not None:
-        parts.append(base.select(*STORED_BALL_COLUMNS))
+        b = base.select(*STORED_BALL_COLUMNS)
+        if buckets is not None:
+            b = b.filter(match_bucket("match_id").isin(buckets))
+        parts.append(b)
     if _has_batches(spark, tables.balls):
-        written = read_batches(spark, tables.balls).select(*STORED_BALL_COLUMNS)
+        written = read_batches(spark, tables.balls)
+        if buckets is not None:
+            written = written.filter(F.col("bucket").isin(buckets))
         if below_batch is not None:
             written = written.filter(F.col("batch_id") < F.lit(below_batch))
-        parts.append(written)
+        parts.append(written.select(*STORED_BALL_COLUMNS))
     if not parts:
         return spark.createDataFrame([], STORED_BALL)
     out = parts[0]
@@ -87,15 +96,21 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables:
                     .select("partition", "offset", "match_id", "stage", "reason", "raw"), tables.rejects, batch_id)
         accepted = classified.filter(F.col("reason") == F.lit(ACCEPTED))
         touched = accepted.select("match_id").distinct()
+        # At most MATCH_BUCKETS small integers reach the driver; they prune the
+        # store to the folders that can hold this batch's matches.
+        buckets = [r[0] for r in accepted.select(match_bucket("match_id").alias("b")).distinct().collect()]
         # History narrowed to the batch's matches: event ids embed the match.
-        history = stored_balls(spark, tables, base_balls, below_batch=batch_id).join(touched, "match_id", "left_semi")
+        history = (stored_balls(spark, tables, base_balls, below_batch=batch_id, buckets=buckets)
+                   .join(touched, "match_id", "left_semi"))
         fresh = first_arrivals(accepted).join(history.select("event_id"), "event_id", "left_anti")
-        write_batch(as_stored_rows(fresh, batch_id), tables.balls, batch_id)
+        # One file per touched bucket: the batch's new rows are shuffled by bucket.
+        new_rows = as_stored_rows(fresh, batch_id).withColumn("bucket", match_bucket("match_id"))
+        write_batch(new_rows.repartition("bucket"), tables.balls, batch_id, partition_by=["bucket"])
         if documents:
             if scope == "batch":
                 docs = analytics_documents(accepted, F.lit(as_of), target=target, overs=overs)
             else:
-                to_date = (stored_balls(spark, tables, base_balls, below_batch=batch_id + 1)
+                to_date = (stored_balls(spark, tables, base_balls, below_batch=batch_id + 1, buckets=buckets)
                            .join(touched, "match_id", "left_semi"))
                 docs = analytics_documents(to_date, F.lit(as_of), target=target, overs=overs)
             write_batch(docs, tables.documents, batch_id)

@@ -11,12 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from creaseline.operators.store import read_batches, write_batch
 from creaseline.operators.validation import ACCEPTED, classify_messages
 from creaseline.schemas import STORED_BALL
 
+# The live store's layout: batch_id=N/bucket=B folders.
+STORED_BALL_WITH_BUCKET = T.StructType(STORED_BALL.fields + [T.StructField("bucket", T.IntegerType())])
+
 
 def event_time(df: DataFrame) -> DataFrame:
     return df.withColumn("event_time", F.col("timestamp"))
@@ -29,8 +33,8 @@ def start_aggregate(spark: SparkSession, events_path: str, out_path: str, kind:
 
     kind='window': tumbling windows of ``window`` per match.
     """
-    events = (spark.readStream.schema(STORED_BALL).option("basePath", events_path)
-              .parquet(f"{events_path}/batch_id=*"))
+    events = (spark.readStream.schema(STORED_BALL_WITH_BUCKET).option("basePath", events_path)
+              .parquet(f"{events_path}/batch_id=*/bucket=*"))
     events = event_time(events).withWatermark("event_time", lateness)
     if kind != "window":
         raise ValueError("only tumbling windows are aggregated here; see start_sessions")
@@ -81,8 +85,8 @@ def start_sessions(spark: SparkSession, events_path: str, out_path: str, gap_sec
     the event table, so a late ball that bridges two sessions merges them
     and the result does not depend on how the stream was batched.
     """
-    events = (spark.readStream.schema(STORED_BALL).option("basePath", events_path)
-              .parquet(f"{events_path}/batch_id=*"))
+    events = (spark.readStream.schema(STORED_BALL_WITH_BUCKET).option("basePath", events_path)
+              .parquet(f"{events_path}/batch_id=*/bucket=*"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("match_id").distinct()
