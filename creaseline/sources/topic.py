@@ -72,3 +72,20 @@ def write_records(records: DataFrame, path: str | None = None, fmt: str = "parqu
         writer.save()
     else:
         writer.mode(mode).save(path)
+
+
+def kafka_records(spark, brokers: str, topic: str = DEFAULT_TOPIC, starting_offsets: str = "latest",
+                  options: dict | None = None) -> DataFrame:
+    """Subscribe to the ball-event topic as a stream of records.
+
+    Needs the Spark Kafka connector on the classpath. Starts from the latest
+    offsets on first start, like the live job; afterwards offsets come from
+    the query's checkpoint.
+    """
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", brokers)
+              .option("subscribe", topic)
+              .option("startingOffsets", starting_offsets))
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    return reader.load()

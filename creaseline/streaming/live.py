@@ -107,12 +107,14 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables:
         new_rows = as_stored_rows(fresh, batch_id).withColumn("bucket", match_bucket("match_id"))
         write_batch(new_rows.repartition("bucket"), tables.balls, batch_id, partition_by=["bucket"])
         if documents:
+            # Without a fixed as_of, documents carry the time the batch ran.
+            stamp = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
             if scope == "batch":
-                docs = analytics_documents(accepted, F.lit(as_of), target=target, overs=overs)
+                docs = analytics_documents(accepted, stamp, target=target, overs=overs)
             else:
                 to_date = (stored_balls(spark, tables, base_balls, below_batch=batch_id + 1, buckets=buckets)
                            .join(touched, "match_id", "left_semi"))
-                docs = analytics_documents(to_date, F.lit(as_of), target=target, overs=overs)
+                docs = analytics_documents(to_date, stamp, target=target, overs=overs)
             write_batch(docs, tables.documents, batch_id)
             write_batch(cache_keys(accepted, batch_id).drop("batch_id"), tables.cache_keys, batch_id)
         classified.unpersist()
