@@ -45,6 +45,46 @@ def momentum_commentary(state, runs, wickets) -> Column:
                            _c(runs).cast("long"), _c(wickets).cast("long"))
 
 
+def current_run_rate(runs, balls) -> Column:
+    """Runs per over, unrounded: runs / (balls / 6.0)."""
+    return _c(runs).cast("double") / (_c(balls).cast("double") / F.lit(6.0))
+
+
+def required_run_rate(runs, balls, target=DEFAULT_TARGET, overs=DEFAULT_OVERS) -> Column:
+    """Runs per over still needed, unrounded: (max(trunc(target) - runs, 0) * 6) /
+    max(trunc(overs * 6) - balls, 1)."""
+    need = F.greatest(F.floor(_c(target).cast("double")).cast("long") - _c(runs).cast("long"), F.lit(0).cast("long"))
+    left = F.greatest(F.floor(_c(overs).cast("double") * F.lit(6.0)).cast("long") - _c(balls).cast("long"),
+                      F.lit(1).cast("long"))
+    return (need * F.lit(6)).cast("double") / left.cast("double")
+
+
+def dot_ball_percentage(dots, balls) -> Column:
+    """Share of dot balls in percent, unrounded."""
+    return (_c(dots).cast("double") / _c(balls).cast("double")) * F.lit(100.0)
+
+
+def pressure_index(required_rate, current_rate, dot_pct, wickets) -> Column:
+    """Weighted pressure, clamped to 0..100 (unrounded): 40% rate ratio, 30% dot
+    share, 30% wickets. A non-positive current rate counts as 0.1."""
+    crr = _c(current_rate)
+    safe = F.when(crr > 0, crr).otherwise(F.lit(0.1))
+    raw = ((_c(required_rate) / safe) * F.lit(0.4)
+           + (_c(dot_pct) / F.lit(100.0)) * F.lit(0.3)
+           + (_c(wickets).cast("double") / F.lit(10.0)) * F.lit(0.3)) * F.lit(100.0)
+    return F.greatest(F.lit(0.0), F.least(F.lit(100.0), raw))
+
+
+def win_probability_home(pressure) -> Column:
+    """Win probability of the batting side, unrounded: 1 - pressure / 100 clamped to 0..1."""
+    return F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.lit(1.0) - _c(pressure) / F.lit(100.0)))
+
+
+def projected_score(current_rate, overs=DEFAULT_OVERS) -> Column:
+    """Current rate times the scheduled overs, unrounded."""
+    return _c(current_rate) * _c(overs).cast("double")
+
+
 def with_analytics(df: DataFrame, runs="runs", balls="balls", wickets="wickets",
                    dots="dots", boundaries="boundaries",
                    target=DEFAULT_TARGET, overs=DEFAULT_OVERS) -> DataFrame:
@@ -57,57 +97,26 @@ def with_analytics(df: DataFrame, runs="runs", balls="balls", wickets="wickets",
     """
     keep = df.columns
     r, n, w, d, b = _c(runs), _c(balls), _c(wickets), _c(dots), _c(boundaries)
-    t, v = _c(target), _c(overs)
-    # Stage 1: unrounded run rate, need and balls left.
-    stage = df.select(
-        *keep,
-        (r.cast("double") / (n.cast("double") / F.lit(6.0))).alias("_crr_raw"),
-        F.greatest(F.floor(t.cast("double")).cast("long") - r.cast("long"), F.lit(0).cast("long")).alias("_need"),
-        F.greatest(F.floor(v.cast("double") * F.lit(6.0)).cast("long") - n.cast("long"),
-                   F.lit(1).cast("long")).alias("_left"),
-        ((d.cast("double") / n.cast("double")) * F.lit(100.0)).alias("_dot_pct"),
-        v.cast("double").alias("_overs"),
-    )
-    # Stage 2: rounded rates.
-    stage = stage.select(
-        *keep, "_dot_pct", "_overs",
-        round_exact("_crr_raw", 2).alias("current_run_rate"),
-        ((F.col("_need") * F.lit(6)).cast("double") / F.col("_left").cast("double")).alias("_rrr_raw"),
-    )
-    stage = stage.select(
-        *keep, "_dot_pct", "_overs", "current_run_rate",
-        round_exact("_rrr_raw", 2).alias("required_run_rate"),
-    )
-    # Stage 3: pressure, clamped to 0..100.
-    safe_crr = F.when(F.col("current_run_rate") > 0, F.col("current_run_rate")).otherwise(F.lit(0.1))
-    raw_pressure = ((F.col("required_run_rate") / safe_crr) * F.lit(0.4)
-                    + (F.col("_dot_pct") / F.lit(100.0)) * F.lit(0.3)
-                    + (w.cast("double") / F.lit(10.0)) * F.lit(0.3)) * F.lit(100.0)
-    stage = stage.select(
-        *keep, "_overs", "current_run_rate", "required_run_rate",
-        F.greatest(F.lit(0.0), F.least(F.lit(100.0), raw_pressure)).alias("_pressure_raw"),
-        (F.col("current_run_rate") * F.col("_overs")).alias("_proj_raw"),
-    )
-    stage = stage.select(
-        *keep, "current_run_rate", "required_run_rate",
-        round_exact("_pressure_raw", 2).alias("pressure_index"),
-        round_exact("_proj_raw", 1).alias("projected_score"),
-    )
-    # Stage 4: win probability of the batting side, and its complement.
-    stage = stage.select(
-        *keep, "current_run_rate", "required_run_rate", "pressure_index", "projected_score",
-        F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.lit(1.0) - F.col("pressure_index") / F.lit(100.0)))
-        .alias("_home_raw"),
-    )
-    stage = stage.select(
-        *keep, "current_run_rate", "required_run_rate", "pressure_index", "projected_score",
-        round_exact("_home_raw", 4).alias("win_probability_home"),
-    )
-    stage = stage.select(
-        *keep, "current_run_rate", "required_run_rate", "pressure_index", "projected_score",
-        "win_probability_home",
-        (F.lit(1.0) - F.col("win_probability_home")).alias("_away_raw"),
-    )
+    # Each rounding reads a column of an earlier projection, never a nested formula.
+    stage = df.select(*keep, current_run_rate(r, n).alias("_crr_raw"),
+                      required_run_rate(r, n, target, overs).alias("_rrr_raw"),
+                      dot_ball_percentage(d, n).alias("_dot_pct"), _c(overs).cast("double").alias("_overs"))
+    stage = stage.select(*keep, "_dot_pct", "_overs", "_rrr_raw",
+                         round_exact("_crr_raw", 2).alias("current_run_rate"))
+    stage = stage.select(*keep, "_dot_pct", "_overs", "current_run_rate",
+                         round_exact("_rrr_raw", 2).alias("required_run_rate"))
+    stage = stage.select(*keep, "_overs", "current_run_rate", "required_run_rate",
+                         pressure_index("required_run_rate", "current_run_rate", "_dot_pct", w).alias("_pressure_raw"),
+                         projected_score("current_run_rate", "_overs").alias("_proj_raw"))
+    stage = stage.select(*keep, "current_run_rate", "required_run_rate",
+                         round_exact("_pressure_raw", 2).alias("pressure_index"),
+                         round_exact("_proj_raw", 1).alias("projected_score"))
+    stage = stage.select(*keep, "current_run_rate", "required_run_rate", "pressure_index", "projected_score",
+                         win_probability_home("pressure_index").alias("_home_raw"))
+    stage = stage.select(*keep, "current_run_rate", "required_run_rate", "pressure_index", "projected_score",
+                         round_exact("_home_raw", 4).alias("win_probability_home"))
+    stage = stage.select(*keep, "current_run_rate", "required_run_rate", "pressure_index", "projected_score",
+                         "win_probability_home", (F.lit(1.0) - F.col("win_probability_home")).alias("_away_raw"))
     return stage.select(
         *keep, "current_run_rate", "required_run_rate", "pressure_index",
         "win_probability_home",

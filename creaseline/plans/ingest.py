@@ -74,8 +74,13 @@ def poll_rejects(polls: DataFrame) -> DataFrame:
 
 
 def validate_event_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The producer's event check applied to every raw topic value."""
-    return check_values(common.messages(spark, tables_dir))
+    """The producer's event check applied to every raw topic value.
+
+    Values are parsed into Variants here (every key kept), which costs more
+    than the typed decode, so a table landed in few splits is spread first.
+    """
+    from creaseline.sources.tables import BALL_MESSAGES, read_table
+    return check_values(read_table(spark, tables_dir, BALL_MESSAGES, spread_out=True))
 
 
 def ball_event_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
