@@ -82,14 +82,25 @@ def current_version(spark: SparkSession, table_root: str) -> str | None:
 
 
 def write_version(spark: SparkSession, rows: DataFrame, table_root: str,
-                  sort_by: list[str] | None = None, files: int | None = None) -> str:
-    """Write a complete new version of a table, then swap it in."""
+                  sort_by: list[str] | None = None, files: int | None = None,
+                  by_bucket: bool = False) -> str:
+    """Write a complete new version of a table, then swap it in.
+
+    With ``by_bucket`` the version is partitioned into ``bucket=B`` folders
+    by match bucket, the layout the live job prunes to the matches it touches.
+    """
     name = f"v-{uuid.uuid4().hex[:12]}"
     out = rows
+    if by_bucket:
+        out = out.withColumn("bucket", match_bucket("match_id"))
     if sort_by:
-        out = (out.repartitionByRange(files, *sort_by) if files else out.repartitionByRange(*sort_by))
-        out = out.sortWithinPartitions(*sort_by)
-    out.write.mode("errorifexists").parquet(f"{table_root.rstrip('/')}/{name}")
+        keys = (["bucket"] if by_bucket else []) + sort_by
+        out = (out.repartitionByRange(files, *keys) if files else out.repartitionByRange(*keys))
+        out = out.sortWithinPartitions(*keys)
+    writer = out.write.mode("errorifexists")
+    if by_bucket:
+        writer = writer.partitionBy("bucket")
+    writer.parquet(f"{table_root.rstrip('/')}/{name}")
     swap_in(spark, table_root, name)
     return f"{table_root.rstrip('/')}/{name}"
 

@@ -62,7 +62,9 @@ def late_ball_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     acc = common.accepted(spark, tables_dir).select(
         "event_id", "runs", _no_null("is_wicket").alias("is_wicket"), _no_null("is_boundary").alias("is_boundary"),
         _no_null("is_dot").alias("is_dot"), F.lit(1).alias("prio"), "broker_ts", "partition", "offset")
-    stored = common.stored_balls(spark, tables_dir).select(
+    # Only ids that also arrived on the topic can carry a second outcome.
+    stored = common.stored_balls(spark, tables_dir).join(
+        acc.select("event_id").distinct(), "event_id", "left_semi").select(
         "event_id", "runs", "is_wicket", "is_boundary", "is_dot", F.lit(0).alias("prio"),
         F.lit(None).cast("timestamp").alias("broker_ts"), F.lit(None).cast("int").alias("partition"),
         F.lit(None).cast("long").alias("offset"))

@@ -39,9 +39,16 @@ def ball_store_compaction(spark: SparkSession, tables_dir: str, files: int | Non
     return clustered_for_lookup(common.stored_balls(spark, tables_dir), files)
 
 
-def compact_to(spark: SparkSession, tables_dir: str, table_root: str, files: int | None = None) -> str:
-    """Write the compacted ball table as a new version and swap it in."""
-    return write_version(spark, ball_store_compaction(spark, tables_dir, files), table_root)
+def compact_to(spark: SparkSession, tables_dir: str, table_root: str, files: int | None = None,
+               by_bucket: bool = False) -> str:
+    """Write the compacted ball table as a new version and swap it in.
+
+    ``by_bucket`` lays it out in match-bucket folders, ready to serve as the
+    live job's base table.
+    """
+    rows = common.stored_balls(spark, tables_dir).select(*STORED_BALL_COLUMNS)
+    return write_version(spark, rows, table_root, sort_by=["match_id", "innings", "over", "ball"], files=files,
+                         by_bucket=by_bucket)
 
 
 def match_analytics_upsert(spark: SparkSession, tables_dir: str, as_of=None, batch_id=None) -> DataFrame:

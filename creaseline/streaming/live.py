@@ -64,10 +64,12 @@ def stored_balls(spark: SparkSession, tables: LiveTables, base: DataFrame | None
     """
     parts = []
     if base is not None:
-        b = base.select(*STORED_BALL_COLUMNS)
+        b = base
         if buckets is not None:
-            b = b.filter(match_bucket("match_id").isin(buckets))
-        parts.append(b)
+            # A base table laid out by bucket (see compaction) is pruned to the
+            # touched folders; any other layout is filtered row by row.
+            b = b.filter((F.col("bucket") if "bucket" in base.columns else match_bucket("match_id")).isin(buckets))
+        parts.append(b.select(*STORED_BALL_COLUMNS))
     if _has_batches(spark, tables.balls):
         written = read_batches(spark, tables.balls)
         if buckets is not None:
