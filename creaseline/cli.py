@@ -59,6 +59,7 @@ JOBS = {
     "match_summary_report": matches.match_summary_report,
     "team_innings_records": matches.team_innings_records,
     "result_reconciliation": matches.result_reconciliation,
+    "team_elo_ratings": matches.team_elo_ratings,
     "event_consistency_audit": quality.event_consistency_audit,
     "message_duplicate_audit": quality.message_duplicate_audit,
     "late_ball_corrections": quality.late_ball_corrections,

@@ -71,6 +71,21 @@ def team_results_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def team_elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Elo ratings per team from completed matches with a recorded winner,
+    updated match by match in start time order (ties by match id)."""
+    from creaseline.operators.ratings import elo_ratings
+
+    cur = current_matches(common.match_info(spark, tables_dir)).filter(
+        (F.col("status") == "complete") & F.col("winner").isin("home", "away"))
+    keys = _team_keys(team_sides(cur)).select("team", "team_key")
+    home = keys.select(F.col("team").alias("home_team"), F.col("team_key").alias("home"))
+    away = keys.select(F.col("team").alias("away_team"), F.col("team_key").alias("away"))
+    results = cur.join(home, "home_team").join(away, "away_team").select(
+        "start_at", "match_id", "home", "away", (F.col("winner") == "home").cast("double").alias("home_won"))
+    return elo_ratings(spark, results)
+
+
 def innings_runs(balls: DataFrame) -> DataFrame:
     """Runs and wickets per match and innings."""
     return balls.groupBy(*inn.INNINGS).agg(F.sum("runs").cast("long").alias("runs"),
