@@ -32,11 +32,11 @@ def ordered_scan(df: DataFrame, group: list[str], order: list[Column | str],
     column) for the result to be deterministic. Group columns must not be
     null.
 
-    With ``materialize`` the input is checkpointed to the shared checkpoint
-    folder first: range partitioning samples its input in a separate job, so
-    an expensive upstream (JSON parsing) would otherwise run twice. The
-    checkpoint also cuts the lineage, so a lost executor does not recompute
-    the parse.
+    The sliced rows are checkpointed to the shared checkpoint folder, so both
+    uses of them see one set of range bounds, and the lineage is cut. With
+    ``materialize`` the input is checkpointed as well: range partitioning
+    samples its input in a separate job, so an expensive upstream (JSON
+    parsing) would otherwise run twice.
     """
     sums = sums or []
     previous = previous or []
@@ -57,6 +57,12 @@ def ordered_scan(df: DataFrame, group: list[str], order: list[Column | str],
         *[F.max(F.col(c)).over(in_slice.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_lmax_{c}")
           for c in maxes],
     )
+    # The slices must be computed once: the carry table below and the final
+    # join both read them, and two separate range exchanges could sample
+    # different bounds from an upstream whose row order is not fixed. The
+    # checkpoint keeps the (slice, group) hash partitioning.
+    work_root(df.sparkSession)
+    local = local.checkpoint(eager=True)
     # One row per (slice, group): its size, totals and last row. ``local`` is
     # already hash-partitioned on (slice, group), so this needs no exchange.
     carry = local.groupBy("_slice", *group).agg(
