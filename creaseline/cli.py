@@ -121,7 +121,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = builder.getOrCreate()
 
     if args.command == "run":
-        JOBS[args.job](spark, args.tables).write.format(args.format).mode("overwrite").save(args.out)
+        # A new output path per run: existing results are never replaced.
+        JOBS[args.job](spark, args.tables).write.format(args.format).mode("errorifexists").save(args.out)
         return 0
 
     from creaseline.sources.topic import kafka_records

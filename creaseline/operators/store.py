@@ -1,13 +1,14 @@
 """Idempotent writes of the stored ball table and the analytics collection.
 
-Each micro-batch writes its own ``batch_id=N`` folder with overwrite, so a
-replayed batch rewrites its rows instead of adding copies. Tables that are
+Each micro-batch commits its own ``batch_id=N`` folder exactly once (staged,
+then renamed into place), so a replayed batch adds no copies. Tables that are
 rebuilt (backfill, compaction) are written to a new versioned folder first
-and become current only when a small pointer file is replaced.
+and become current when a newer pointer file names them. Nothing is deleted.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from creaseline.schemas import STORED_BALL_COLUMNS
 
-CURRENT_POINTER = "_CURRENT"
+CURRENT_POINTER = "_current"
 
 
 MATCH_BUCKETS = 256
@@ -28,14 +29,27 @@ def match_bucket(match_id="match_id", buckets: int = MATCH_BUCKETS):
 
 
 def write_batch(rows: DataFrame, table_path: str, batch_id: int, partition_by: list[str] | None = None) -> str:
-    """Write one batch's rows under ``table_path/batch_id=N``, replacing any
-    earlier attempt of the same batch."""
-    path = f"{table_path.rstrip('/')}/batch_id={int(batch_id)}"
-    writer = rows.drop("batch_id").write.mode("overwrite")
+    """Write one batch's rows as ``table_path/batch_id=N``, at most once.
+
+    The rows go to a fresh staging folder first and are committed by renaming
+    it to ``batch_id=N``, so readers never see a partial batch. If batch N is
+    already committed, a replayed batch (same checkpointed offsets, same rows)
+    writes nothing. Nothing is deleted; an interrupted attempt leaves only its
+    staging folder behind.
+    """
+    root = table_path.rstrip("/")
+    final = f"{root}/batch_id={int(batch_id)}"
+    fs, final_path, jvm = _hadoop_fs(rows.sparkSession, final)
+    if fs.exists(final_path):
+        return final
+    staging = f"{root}/_staging/batch_id={int(batch_id)}-{uuid.uuid4().hex}"
+    writer = rows.drop("batch_id").write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+    writer.parquet(staging)
+    fs.mkdirs(final_path.getParent())
+    fs.rename(jvm.org.apache.hadoop.fs.Path(staging), final_path)
+    return final
 
 
 def read_batches(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
@@ -55,26 +69,28 @@ def _hadoop_fs(spark: SparkSession, path: str):
 def swap_in(spark: SparkSession, table_root: str, version_folder: str) -> None:
     """Make ``version_folder`` the current version of ``table_root``.
 
-    The pointer is written to a temporary file and renamed over the old one,
-    so readers see either the old or the new version, never a partial one.
+    Each swap writes a new pointer file whose name sorts after all earlier
+    ones (time, then a random suffix); it is written under a temporary name
+    and renamed, so readers see either the old or the new version, never a
+    partial one. Old pointers are left in place.
     """
     fs, root, jvm = _hadoop_fs(spark, table_root)
-    tmp = jvm.org.apache.hadoop.fs.Path(root, f".{CURRENT_POINTER}.{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
+    name = f"{CURRENT_POINTER}-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    tmp = jvm.org.apache.hadoop.fs.Path(root, f".{name}.tmp")
+    out = fs.create(tmp, False)
     out.write(bytearray(version_folder.encode("utf-8")))
     out.close()
-    target = jvm.org.apache.hadoop.fs.Path(root, CURRENT_POINTER)
-    fs.delete(target, False)
-    fs.rename(tmp, target)
+    fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(root, name))
 
 
 def current_version(spark: SparkSession, table_root: str) -> str | None:
-    """The folder named by the table's pointer file, or None before the first swap."""
+    """The folder named by the table's newest pointer file, or None before the first swap."""
     fs, root, jvm = _hadoop_fs(spark, table_root)
-    target = jvm.org.apache.hadoop.fs.Path(root, CURRENT_POINTER)
-    if not fs.exists(target):
+    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(root, f"{CURRENT_POINTER}-*")) if fs.exists(root) else []
+    names = sorted(st.getPath().getName() for st in (statuses or []))
+    if not names:
         return None
-    stream = fs.open(target)
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(root, names[-1]))
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
     name = reader.readLine()
     reader.close()

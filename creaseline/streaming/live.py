@@ -1,8 +1,9 @@
 """The live job: topic records in; rejects quarantined, new balls stored
 once, one current analytics document per match, stale cache keys listed.
 
-Every sink is written per micro-batch into its own ``batch_id=N`` folder
-with overwrite, so a batch replayed after a failure rewrites the same rows.
+Every sink is committed per micro-batch into its own ``batch_id=N`` folder,
+once: a batch replayed after a failure finds its folder committed and adds
+nothing.
 The ball store anti-joins only against batches below N (and the base table),
 so a replay never mistakes its own rows for earlier ones.
 """
