@@ -126,6 +126,10 @@ def top_run_scorers_by_series(spark: SparkSession, tables_dir: str, k: int = 5,
             .select("series", "rank", "name_key", "runs", "balls"))
 
 
+def _zero(c: str):
+    return F.coalesce(F.col(c), F.lit(0))
+
+
 def player_impact(spark: SparkSession, tables_dir: str,
                   fallback_match: str = common.FALLBACK_MATCH) -> DataFrame:
     """A per-player, per-match impact score.
@@ -146,7 +150,7 @@ def player_impact(spark: SparkSession, tables_dir: str,
             .groupBy("match_id", F.col("bowler_key").alias("name_key")).agg(
                 F.count(F.lit(1)).alias("balls_bowled"), F.sum("runs").cast("long").alias("runs_conceded"),
                 F.count_if(F.col("is_wicket")).alias("wickets"), F.count_if(F.col("is_dot")).alias("dots_bowled")))
-    z = lambda c: F.coalesce(F.col(c), F.lit(0))
+    z = _zero
     j = bat.join(bowl, ["match_id", "name_key"], "full_outer").join(rate, "match_id")
     batting = z("runs") + z("fours") + F.lit(2) * z("sixes") + (z("runs") - z("balls_faced") * F.col("rpb"))
     bowling = F.lit(25) * z("wickets") + z("dots_bowled") + (z("balls_bowled") * F.col("rpb") - z("runs_conceded"))

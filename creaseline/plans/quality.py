@@ -15,6 +15,14 @@ from creaseline.sources.feed import event_id as format_event_id, scan_polls
 from creaseline.sources.topic import value_text
 
 
+def _zero_long(c: str):
+    return F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+
+
+def _in_unit_interval(c: str):
+    return (F.col(c) >= 0) & (F.col(c) <= 1)
+
+
 def _hour(ts):
     """Truncate a timestamp to its UTC hour, independent of the session time zone."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))
@@ -116,7 +124,7 @@ def ingest_volume_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     polls = scan_polls(common.polls(spark, tables_dir)).groupBy(_hour(F.col("polled_at")).alias("hour")).agg(
         F.count(F.lit(1)).alias("polls"), F.count_if(F.col("outcome") == "ok").alias("ok_polls"))
     j = topic.join(polls, "hour", "full_outer")
-    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+    z = _zero_long
     return j.select("hour", z("records"), z("accepted"), z("rejected"), z("distinct_matches"), z("polls"),
                     z("ok_polls"))
 
@@ -145,12 +153,11 @@ def analytics_doc_audit(spark: SparkSession, tables_dir: str, overs: int = 20) -
         (F.lit(1.0) - F.col("win_probability.home")).alias("_away_raw"),
         F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.lit(1.0) - F.col("pressure_index") / F.lit(100.0))).alias("_h"),
         (F.col("current_run_rate") * F.lit(float(overs))).alias("_p"))
-    in01 = lambda c: (F.col(c) >= 0) & (F.col(c) <= 1)
     prefix = F.concat(F.lit("Over momentum: "), F.col("momentum_state"), F.lit(". Runs: "))
     rest = F.substring(F.col("commentary"), F.length(prefix) + 1, 1 << 20)
     out = d.select(
         "match_id",
-        F.coalesce(in01("home") & in01("away") & (round_exact("_away_raw", 4) == F.col("away")),
+        F.coalesce(_in_unit_interval("home") & _in_unit_interval("away") & (round_exact("_away_raw", 4) == F.col("away")),
                    F.lit(False)).alias("prob_ok"),
         F.coalesce((F.col("pressure_index") >= 0) & (F.col("pressure_index") <= 100)
                    & (F.col("home") == round_exact("_h", 4)), F.lit(False)).alias("pressure_ok"),

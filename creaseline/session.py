@@ -41,9 +41,11 @@ def work_root(spark: SparkSession) -> str:
     folder made and registered as the checkpoint directory.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if configured:
+        if not current.isDefined():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         # Spark appends a per-application folder; keep its parent.
         return os.path.dirname(current.get().rstrip("/"))

@@ -137,7 +137,9 @@ def normalize_entries(scanned: DataFrame) -> DataFrame:
     reason = F.coalesce(*[F.when(F.col(column_of[k]).isNull(), F.lit(f"uncoercible {k}")) for k in COERCE_ORDER],
                         F.lit("ok"))
     ok = reason == F.lit("ok")
-    keep = lambda c: F.when(ok, c)
+
+    def keep(c):
+        return F.when(ok, c)
     return coerced.select(
         "poll_id",
         reason.alias("reason"),

@@ -7,7 +7,7 @@ import pytest
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
-from creaseline.session import build_session  # noqa: E402
+from creaseline.session import build_session
 
 
 @pytest.fixture(scope="session")

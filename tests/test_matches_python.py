@@ -161,6 +161,10 @@ def test_top_run_scorers(spark, env):
     assert got == expected
 
 
+def inn(t, m, i, field):
+    return t[(m, i)][field] if (m, i) in t else None
+
+
 def test_summary_report(spark, env):
     d, balls, info = env
     t = innings_totals(balls)
@@ -176,9 +180,8 @@ def test_summary_report(spark, env):
         top = min(bat[m].items(), key=lambda kv: (-kv[1], kv[0].encode()))[0] if bat[m] else None
         best = (min(bowl[m].items(), key=lambda kv: (-kv[1][0], kv[1][1], kv[0].encode()))[0]
                 if bowl[m] else None)
-        g = lambda i, f: t[(m, i)][f] if (m, i) in t else None
-        expected.add((m, r.home_team.strip(), r.away_team.strip(), r.status, r.winner, g(1, "runs"),
-                      g(1, "wickets"), g(2, "runs"), g(2, "wickets"), top, best))
+        expected.add((m, r.home_team.strip(), r.away_team.strip(), r.status, r.winner, inn(t, m, 1, "runs"),
+                      inn(t, m, 1, "wickets"), inn(t, m, 2, "runs"), inn(t, m, 2, "wickets"), top, best))
     got = {tuple(x) for x in matches.match_summary_report(spark, d).collect()}
     assert got == expected
 

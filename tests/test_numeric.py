@@ -6,8 +6,9 @@ from creaseline.functions.numeric import overs_notation, round_exact
 
 
 def test_run_rate_rounding_matches_python(spark):
-    pairs = spark.range(0, 301).withColumnRenamed("id", "runs").crossJoin(
-        spark.range(1, 121).withColumnRenamed("id", "balls"))
+    # Every (runs, balls) pair for runs 0..300 and balls 1..120, from one range.
+    pairs = spark.range(0, 301 * 120).select((F.col("id") / 120).cast("long").alias("runs"),
+                                             (F.col("id") % 120 + 1).alias("balls"))
     df = pairs.select("runs", "balls", (F.col("runs").cast("double") / (F.col("balls") / F.lit(6.0))).alias("x"))
     got = df.select("runs", "balls", "x", round_exact("x", 2).alias("r")).collect()
     bad = [(r.runs, r.balls) for r in got if round(r.x, 2) != r.r]
