@@ -7,14 +7,20 @@ balls, so callers compute keys on distinct spellings only.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+# Ship this module's code with its tasks, so Python workers can run name keys
+# without the package installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Placeholder names the producer uses when the feed names nobody.
 PLACEHOLDER_NAMES = ("Unknown Batter", "Unknown Bowler")
 

@@ -10,11 +10,18 @@ number of sequential steps is the number of slices, not of matches.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creaseline.session import work_root
 
+# Ship this module's code with its tasks, so Python workers can run the slice fold
+# without the package installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 INITIAL_RATING = 1500.0
 K_FACTOR = 20.0
 

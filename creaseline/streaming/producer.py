@@ -13,9 +13,11 @@ last poll by the allowed lateness.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +27,10 @@ from creaseline.operators.store import read_batches, write_batch
 from creaseline.sources.feed import normalize_entries, range_reject, scan_polls
 from creaseline.sources.topic import DEFAULT_TOPIC
 
+# Ship this module's code with its tasks, so Python workers can run the state function
+# without the package installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EVENT_COLUMNS = ["event_id", "match_id", "innings", "over", "ball", "batsman", "bowler", "runs",
                  "is_wicket", "is_boundary", "is_dot", "delivery_type", "timestamp"]
 
