@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from creaseline.operators.dedup import balls_to_date
 from creaseline.operators.validation import accepted_events
+from creaseline.session import work_root
 from creaseline.sources import tables as T
 
 FALLBACK_MATCH = "mock-live-0"
@@ -41,6 +42,17 @@ def balls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return balls_to_date(stored_balls(spark, tables_dir), messages(spark, tables_dir))
 
 
+def balls_for_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balls to date, checkpointed for jobs that read them more than once.
+
+    Each read of the lazy view re-parses every topic value, and differently
+    pruned reads cannot share an exchange; the checkpoint (in the shared
+    checkpoint folder) parses once and cuts the lineage for the reads after.
+    """
+    work_root(spark)
+    return balls(spark, tables_dir).checkpoint(eager=True)
+
+
 def newest_record_time(spark: SparkSession, tables_dir: str) -> Column:
     """Broker time of the newest topic record, as a scalar subquery.
 

@@ -147,7 +147,7 @@ def match_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from creaseline.plans.players import keyed_balls
 
     cur = current_matches(common.match_info(spark, tables_dir))
-    balls = common.balls(spark, tables_dir)
+    balls = common.balls_for_reuse(spark, tables_dir)
     runs = innings_runs(balls).groupBy("match_id").agg(
         F.sum(F.when(F.col("innings") == 1, F.col("runs"))).cast("long").alias("inn1_runs"),
         F.sum(F.when(F.col("innings") == 1, F.col("wickets"))).cast("long").alias("inn1_wickets"),

@@ -44,7 +44,7 @@ def keyed_balls(balls: DataFrame, names: DataFrame | None = None) -> DataFrame:
 
 
 def _career_balls(spark, tables_dir, role: str, fallback_match: str):
-    balls = common.balls(spark, tables_dir)
+    balls = common.balls_for_reuse(spark, tables_dir)
     keyed = keyed_balls(balls)
     name_col = "batsman" if role == "bat" else "bowler"
     key_col = "batter_key" if role == "bat" else "bowler_key"
@@ -94,7 +94,7 @@ def bowler_career_stats(spark: SparkSession, tables_dir: str,
 def batter_vs_bowler(spark: SparkSession, tables_dir: str,
                      fallback_match: str = common.FALLBACK_MATCH) -> DataFrame:
     """Head-to-head record for every batter and bowler key pair."""
-    keyed = keyed_balls(common.balls(spark, tables_dir))
+    keyed = keyed_balls(common.balls_for_reuse(spark, tables_dir))
     ok = ((F.col("match_id") != F.lit(fallback_match)) & F.col("batsman").isNotNull() & F.col("bowler").isNotNull()
           & ~F.col("batsman").isin(*PLACEHOLDER_NAMES) & ~F.col("bowler").isin(*PLACEHOLDER_NAMES)
           & F.col("batter_key").isNotNull() & F.col("bowler_key").isNotNull())
@@ -140,7 +140,7 @@ def player_impact(spark: SparkSession, tables_dir: str,
     runs conceded). impact = batting + bowling. Placeholder names and the
     fallback match are left out.
     """
-    keyed = keyed_balls(common.balls(spark, tables_dir)).filter(F.col("match_id") != F.lit(fallback_match))
+    keyed = keyed_balls(common.balls_for_reuse(spark, tables_dir)).filter(F.col("match_id") != F.lit(fallback_match))
     rate = keyed.groupBy("match_id").agg((F.sum("runs") / F.count(F.lit(1))).alias("rpb"))
     bat = (keyed.filter(F.col("batter_key").isNotNull() & ~F.col("batsman").isin(*PLACEHOLDER_NAMES))
            .groupBy("match_id", F.col("batter_key").alias("name_key")).agg(

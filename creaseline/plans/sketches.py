@@ -18,7 +18,8 @@ ACCURACY = 10000
 
 def approx_distinct_players_by_series(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct batter and bowler keys per series (HyperLogLog++)."""
-    keyed = keyed_balls(common.balls(spark, tables_dir)).join(series_of_matches(spark, tables_dir), "match_id")
+    keyed = keyed_balls(common.balls_for_reuse(spark, tables_dir)).join(series_of_matches(spark, tables_dir),
+                                                                         "match_id")
     return keyed.groupBy("series").agg(
         F.approx_count_distinct("batter_key", rsd).alias("batters"),
         F.approx_count_distinct("bowler_key", rsd).alias("bowlers"))
