@@ -107,3 +107,46 @@ def test_batch_scope_documents_come_from_their_batch(spark, small_tables, tmp_pa
     docs = common.documents(spark, small_tables).select(*got.columns)
     expected = batch_docs.unionByName(docs.join(batch_docs.select("match_id"), "match_id", "left_anti"))
     assert same(got, expected)
+
+
+def _part_files(folder):
+    import glob
+    return sorted(glob.glob(f"{folder}/part-*.parquet"))
+
+
+def _stage_files(files, target):
+    import os
+    import shutil
+    os.makedirs(target, exist_ok=True)
+    for f in files:
+        shutil.copy(f, target)
+
+
+def test_producer_resumes_with_its_state(spark, small_tables, tmp_path):
+    every = split_table(spark, common.polls(spark, small_tables), str(tmp_path / "all"), 3, "poll_id")
+    files, src, root = _part_files(every), str(tmp_path / "src"), str(tmp_path / "producer")
+    _stage_files(files[:1], src)
+    for q in producer.start_producer(spark, stream(spark, src, FEED_POLL), root):
+        q.awaitTermination()
+    _stage_files(files[1:], src)
+    for q in producer.start_producer(spark, stream(spark, src, FEED_POLL), root):
+        q.awaitTermination()
+    got = producer.published_from_log(spark, root)
+    exp = ingest.commentary_feed_to_topic(spark, small_tables)
+    assert same(got.select(*exp.columns), exp)
+
+
+def test_live_job_resumes_after_stop(spark, small_tables, split_messages, tmp_path):
+    files, src = _part_files(split_messages), str(tmp_path / "src")
+    tables = LiveTables(str(tmp_path / "live"))
+    base = common.stored_balls(spark, small_tables)
+    _stage_files(files[:2], src)
+    start_live_job(spark, stream(spark, src, MESSAGE), tables, base_balls=base, as_of="2027-01-01").awaitTermination()
+    _stage_files(files[2:], src)
+    start_live_job(spark, stream(spark, src, MESSAGE), tables, base_balls=base, as_of="2027-01-01").awaitTermination()
+    got = current_documents(spark, tables, common.documents(spark, small_tables))
+    cum = analytics.match_analytics_cumulative(spark, small_tables, as_of=F.lit("2027-01-01").cast("timestamp"))
+    touched = common.accepted(spark, small_tables).select("match_id").distinct()
+    docs = common.documents(spark, small_tables).select(*got.columns)
+    expected = cum.join(touched, "match_id", "left_semi").unionByName(docs.join(touched, "match_id", "left_anti"))
+    assert same(got, expected)
