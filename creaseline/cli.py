@@ -18,6 +18,7 @@ JOBS = {
     "match_analytics_cumulative": analytics.match_analytics_cumulative,
     "match_analytics_by_innings": analytics.match_analytics_by_innings,
     "chase_analytics": analytics.chase_analytics,
+    "chase_equation": analytics.chase_equation,
     "ball_by_ball_analytics": analytics.ball_by_ball_analytics,
     "over_momentum": analytics.over_momentum,
     "commentary_payload_scan": ingest.commentary_payload_scan,
