@@ -60,3 +60,22 @@ def test_batter_career(spark, setup):
     sr = {r.name_key: r.strike_rate for r in players.batter_career_stats(spark, d).collect()}
     for k, (_, runs, n, _, _) in expected.items():
         assert sr[k] == round(runs * 100.0 / n, 2)
+
+
+def test_player_impact_is_consistent(spark, setup):
+    d, balls = setup
+    rows = players.player_impact(spark, d).collect()
+    assert len({(r.match_id, r.name_key) for r in rows}) == len(rows)
+    runs = defaultdict(int)
+    wickets = defaultdict(int)
+    for b in balls.itertuples():
+        if b.match_id == "mock-live-0":
+            continue
+        if b.batsman is not None and b.batsman not in PLACEHOLDERS and key(b.batsman):
+            runs[(b.match_id, key(b.batsman))] += b.runs
+        if b.bowler is not None and b.bowler not in PLACEHOLDERS and key(b.bowler):
+            wickets[(b.match_id, key(b.bowler))] += bool(b.is_wicket)
+    for r in rows:
+        assert r.runs == runs.get((r.match_id, r.name_key), 0)
+        assert r.wickets == wickets.get((r.match_id, r.name_key), 0)
+        assert abs(r.impact - (r.batting_impact + r.bowling_impact)) <= 0.011
