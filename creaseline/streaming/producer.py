@@ -49,6 +49,16 @@ def candidate_events(polls: DataFrame) -> DataFrame:
     return valid.select("poll_id", "_polled_at", F.unix_micros("_polled_at").alias("polled_us"), *EVENT_COLUMNS)
 
 
+def _records(pdf: pd.DataFrame) -> list[dict]:
+    """Rows as plain Python values; json round-trips them exactly (pandas'
+    own JSON writer keeps only 10 significant digits of a double)."""
+    def plain(v):
+        if v is None or (isinstance(v, float) and v != v):
+            return None
+        return v.item() if hasattr(v, "item") else v
+    return [{k: plain(v) for k, v in row.items()} for row in pdf.to_dict("records")]
+
+
 def _decide(lateness_ms: int):
     def decide(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
@@ -57,7 +67,7 @@ def _decide(lateness_ms: int):
         settled_id, pending, last_ms = (state.get if state.exists else (None, "[]", 0))
         rows = json.loads(pending)
         for pdf in batches:
-            rows.extend(json.loads(pdf.drop(columns=["_polled_at"]).to_json(orient="records")))
+            rows.extend(_records(pdf.drop(columns=["_polled_at"])))
         rows.sort(key=lambda r: (r["polled_us"], r["poll_id"]))
         out, prev = [], settled_id
         for r in rows:
