@@ -2,22 +2,32 @@
 sessions, and reject counts per day.
 
 The windowed and session monitors read the deduplicated event table that a
-first stream keeps (first arrival of each event id), and aggregate it with
-an event-time watermark in update mode. Each micro-batch's updated groups
+first stream keeps (first arrival of each event id) and hold their groups as
+event-time-bounded state in update mode. Each micro-batch's updated groups
 are logged under their batch id; the newest version of a group wins.
 """
 
 from __future__ import annotations
 
+import json
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from creaseline.operators.store import read_batches, write_batch
 from creaseline.operators.validation import ACCEPTED, classify_messages
 from creaseline.schemas import STORED_BALL
 
+# Ship this module's code with its tasks, so Python workers can run the
+# session state function without the package installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The live store's layout: batch_id=N/bucket=B folders.
 STORED_BALL_WITH_BUCKET = T.StructType(STORED_BALL.fields + [T.StructField("bucket", T.IntegerType())])
 
@@ -77,23 +87,76 @@ def sessions(balls: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         F.count(F.lit(1)).alias("balls"), F.sum("runs").cast("long").alias("runs")).drop("cum__new")
 
 
+SESSION_OUTPUT = "match_id string, session_start timestamp, session_end timestamp, balls long, runs long"
+SESSION_STATE = "sessions string, last_ms long"
+
+
+def merge_sessions(sessions: list, events: list, gap_ms: int) -> list:
+    """Fold balls (event ms, runs) into sessions [start_ms, end_ms, balls, runs].
+
+    Every ball starts as its own session; sessions closer than ``gap_ms``
+    (inclusive) merge, so a late ball that bridges two sessions joins them.
+    """
+    spans = sorted([list(x) for x in sessions] + [[t, t, 1, r] for t, r in events])
+    merged: list = []
+    for span in spans:
+        if merged and span[0] - merged[-1][1] <= gap_ms:
+            last = merged[-1]
+            last[1] = max(last[1], span[1])
+            last[2] += span[2]
+            last[3] += span[3]
+        else:
+            merged.append(span)
+    return merged
+
+
+def _sessionize(gap_ms: int, lateness_ms: int):
+    def run(key, batches, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        sessions, last_ms = (json.loads(state.get[0]), state.get[1]) if state.exists else ([], 0)
+        events = []
+        for pdf in batches:
+            events.extend(zip(pdf["_ms"].tolist(), pdf["runs"].tolist()))
+        sessions = merge_sessions(sessions, events, gap_ms)
+        last_ms = max([last_ms] + [t for t, _ in events])
+        state.update((json.dumps(sessions), last_ms))
+        state.setTimeoutTimestamp(last_ms + lateness_ms)
+        yield pd.DataFrame({
+            "match_id": [key[0]] * len(sessions),
+            "session_start": pd.to_datetime([x[0] for x in sessions], unit="ms", utc=True),
+            "session_end": pd.to_datetime([x[1] for x in sessions], unit="ms", utc=True),
+            "balls": [x[2] for x in sessions],
+            "runs": [x[3] for x in sessions],
+        })
+    return run
+
+
 def start_sessions(spark: SparkSession, events_path: str, out_path: str, gap_seconds: int = 1800,
+                   lateness: str = "800 days", lateness_ms: int = 800 * 86400 * 1000,
                    trigger: dict | None = None) -> StreamingQuery:
-    """Keep session tables current from the deduplicated event stream.
+    """Keep playing sessions per match current from the deduplicated event stream.
 
-    Each micro-batch recomputes the sessions of the matches it touched from
-    the event table, so a late ball that bridges two sessions merges them
-    and the result does not depend on how the stream was batched.
+    The sessions of each match are streaming state, merged with every new
+    ball; a batch emits the full session list of each match it touched
+    (update mode) and the log keeps the newest list per match. State of a
+    match is released once the event-time watermark passes its last ball by
+    the allowed lateness.
     """
     events = (spark.readStream.schema(STORED_BALL_WITH_BUCKET).option("basePath", events_path)
               .parquet(f"{events_path}/batch_id=*/bucket=*"))
+    events = (event_time(events).withWatermark("event_time", lateness)
+              .select("match_id", "event_time", F.unix_millis("event_time").alias("_ms"), "runs"))
+    sessions_out = events.groupBy("match_id").applyInPandasWithState(
+        _sessionize(gap_seconds * 1000, lateness_ms), SESSION_OUTPUT, SESSION_STATE, "update",
+        GroupStateTimeout.EventTimeTimeout)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("match_id").distinct()
-        stored = read_batches(spark, events_path).join(touched, "match_id", "left_semi")
-        write_batch(sessions(stored, gap_seconds), out_path, batch_id)
+        write_batch(batch, out_path, batch_id)
 
-    return (events.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out_path}_checkpoint")
+    return (sessions_out.writeStream.outputMode("update").foreachBatch(sink)
+            .option("checkpointLocation", f"{out_path}_checkpoint")
             .trigger(**(trigger or {"availableNow": True})).start())
 
 

@@ -150,3 +150,16 @@ def test_live_job_resumes_after_stop(spark, small_tables, split_messages, tmp_pa
     docs = common.documents(spark, small_tables).select(*got.columns)
     expected = cum.join(touched, "match_id", "left_semi").unionByName(docs.join(touched, "match_id", "left_anti"))
     assert same(got, expected)
+
+
+def test_session_merge_rule():
+    gap = 30 * 60 * 1000
+    # Two sessions 40 minutes apart, then a late ball in between bridges them.
+    first = monitors.merge_sessions([], [(0, 1), (10 * 60 * 1000, 4)], gap)
+    second = monitors.merge_sessions(first, [(50 * 60 * 1000, 6)], gap)
+    assert second == [[0, 600000, 2, 5], [3000000, 3000000, 1, 6]]
+    bridged = monitors.merge_sessions(second, [(35 * 60 * 1000, 0)], gap)
+    assert bridged == [[0, 3000000, 4, 11]]
+    # A gap of exactly thirty minutes stays inside the session.
+    assert monitors.merge_sessions([], [(0, 0), (gap, 0)], gap) == [[0, gap, 2, 0]]
+    assert len(monitors.merge_sessions([], [(0, 0), (gap + 1, 0)], gap)) == 2
