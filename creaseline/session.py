@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +58,22 @@ def work_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the work root for one run of one job."""
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def stream_partitions(spark: SparkSession, partitions: int | None):
+    """Start a streaming query with ``partitions`` shuffle (and state) partitions.
+
+    A query clones the session's settings when it starts and keeps its state
+    partitioning for life, so the setting is applied only while the query
+    starts and the caller's value is restored right after. The default is the
+    cluster's core count.
+    """
+    n = partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

@@ -21,6 +21,7 @@ from creaseline.operators.dedup import as_stored_rows, first_arrivals
 from creaseline.operators.store import MATCH_BUCKETS, cache_keys, match_bucket, read_batches, write_batch
 from creaseline.operators.validation import ACCEPTED, classify_messages
 from creaseline.schemas import STORED_BALL, STORED_BALL_COLUMNS
+from creaseline.session import stream_partitions
 
 
 @dataclass
@@ -128,7 +129,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables:
 def start_live_job(spark: SparkSession, records: DataFrame, tables: LiveTables,
                    base_balls: DataFrame | None = None, scope: str = "cumulative", as_of=None,
                    target: int = 180, overs: int = 20, documents: bool = True,
-                   trigger: dict | None = None) -> StreamingQuery:
+                   trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
     """Start the live job on a stream of topic records (Kafka or files).
 
     ``scope='cumulative'`` computes each touched match's document over its
@@ -143,7 +144,8 @@ def start_live_job(spark: SparkSession, records: DataFrame, tables: LiveTables,
 
     writer = records.writeStream.foreachBatch(run).option("checkpointLocation", tables.checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    with stream_partitions(spark, partitions):
+        return writer.start()
 
 
 def current_documents(spark: SparkSession, tables: LiveTables, base_documents: DataFrame | None) -> DataFrame:

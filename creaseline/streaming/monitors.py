@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from creaseline.operators.store import read_batches, write_batch
 from creaseline.operators.validation import ACCEPTED, classify_messages
 from creaseline.schemas import STORED_BALL
+from creaseline.session import stream_partitions
 
 # Ship this module's code with its tasks, so Python workers can run the
 # session state function without the package installed on them.
@@ -38,7 +39,7 @@ def event_time(df: DataFrame) -> DataFrame:
 
 def start_aggregate(spark: SparkSession, events_path: str, out_path: str, kind: str,
                     lateness: str = "800 days", window: str = "5 minutes",
-                    trigger: dict | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
     """Aggregate the deduplicated event table as a stream.
 
     kind='window': tumbling windows of ``window`` per match.
@@ -58,9 +59,10 @@ def start_aggregate(spark: SparkSession, events_path: str, out_path: str, kind:
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out_path, batch_id)
 
-    return (out.writeStream.outputMode("update").foreachBatch(sink)
-            .option("checkpointLocation", f"{out_path}_checkpoint").trigger(**(trigger or {"availableNow": True}))
-            .start())
+    with stream_partitions(spark, partitions):
+        return (out.writeStream.outputMode("update").foreachBatch(sink)
+                .option("checkpointLocation", f"{out_path}_checkpoint").trigger(**(trigger or {"availableNow": True}))
+                .start())
 
 
 def latest_windows(spark: SparkSession, out_path: str) -> DataFrame:
@@ -135,7 +137,7 @@ def _sessionize(gap_ms: int, lateness_ms: int):
 
 def start_sessions(spark: SparkSession, events_path: str, out_path: str, gap_seconds: int = 1800,
                    lateness: str = "800 days", lateness_ms: int = 800 * 86400 * 1000,
-                   trigger: dict | None = None) -> StreamingQuery:
+                   trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
     """Keep playing sessions per match current from the deduplicated event stream.
 
     The sessions of each match are streaming state, merged with every new
@@ -155,9 +157,10 @@ def start_sessions(spark: SparkSession, events_path: str, out_path: str, gap_sec
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out_path, batch_id)
 
-    return (sessions_out.writeStream.outputMode("update").foreachBatch(sink)
-            .option("checkpointLocation", f"{out_path}_checkpoint")
-            .trigger(**(trigger or {"availableNow": True})).start())
+    with stream_partitions(spark, partitions):
+        return (sessions_out.writeStream.outputMode("update").foreachBatch(sink)
+                .option("checkpointLocation", f"{out_path}_checkpoint")
+                .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def latest_sessions(spark: SparkSession, out_path: str) -> DataFrame:
@@ -169,7 +172,7 @@ def latest_sessions(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def start_reject_monitor(spark: SparkSession, records: DataFrame, out_path: str,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
     """Running reject counts per UTC day (broker time), stage and reason."""
     cls = classify_messages(records, keep=["partition", "offset", "timestamp"]).filter(F.col("reason") != ACCEPTED)
     day = F.date_from_unix_date(F.floor(F.unix_seconds("broker_ts") / F.lit(86400)).cast("int"))
@@ -181,9 +184,10 @@ def start_reject_monitor(spark: SparkSession, records: DataFrame, out_path: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out_path, batch_id)
 
-    return (out.writeStream.outputMode("update").foreachBatch(sink)
-            .option("checkpointLocation", f"{out_path}_checkpoint").trigger(**(trigger or {"availableNow": True}))
-            .start())
+    with stream_partitions(spark, partitions):
+        return (out.writeStream.outputMode("update").foreachBatch(sink)
+                .option("checkpointLocation", f"{out_path}_checkpoint").trigger(**(trigger or {"availableNow": True}))
+                .start())
 
 
 def latest_reject_counts(spark: SparkSession, out_path: str) -> DataFrame:

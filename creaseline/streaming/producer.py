@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from creaseline.operators.store import read_batches, write_batch
+from creaseline.session import stream_partitions
 from creaseline.sources.feed import normalize_entries, range_reject, scan_polls
 from creaseline.sources.topic import DEFAULT_TOPIC
 
@@ -95,7 +96,7 @@ DECISION_SCHEMA_COLUMNS = [c.split()[0] for c in DECISION_SCHEMA.split(", ")]
 
 def start_producer(spark: SparkSession, polls: DataFrame, root: str, lateness: str = "800 days",
                    lateness_ms: int = 800 * 86400 * 1000, topic: str = DEFAULT_TOPIC,
-                   trigger: dict | None = None) -> list[StreamingQuery]:
+                   trigger: dict | None = None, partitions: int | None = None) -> list[StreamingQuery]:
     """Start the producer stream over a stream of landed polls.
 
     Returns two queries: the stateful publisher (decision log plus topic
@@ -115,14 +116,16 @@ def start_producer(spark: SparkSession, polls: DataFrame, root: str, lateness: s
         write_batch(topic_records(batch.filter("published"), topic), f"{root}/topic", batch_id)
         batch.unpersist()
 
-    q1 = (decisions.writeStream.outputMode("update").foreachBatch(sink)
-          .option("checkpointLocation", f"{root}/_checkpoint_publish").trigger(**trigger).start())
+    with stream_partitions(spark, partitions):
+        q1 = (decisions.writeStream.outputMode("update").foreachBatch(sink)
+              .option("checkpointLocation", f"{root}/_checkpoint_publish").trigger(**trigger).start())
 
     def quarantine(batch: DataFrame, batch_id: int) -> None:
         write_batch(poll_rejects(batch), f"{root}/rejects", batch_id)
 
-    q2 = (polls.writeStream.foreachBatch(quarantine)
-          .option("checkpointLocation", f"{root}/_checkpoint_rejects").trigger(**trigger).start())
+    with stream_partitions(spark, partitions):
+        q2 = (polls.writeStream.foreachBatch(quarantine)
+              .option("checkpointLocation", f"{root}/_checkpoint_rejects").trigger(**trigger).start())
     return [q1, q2]
 
 

@@ -163,3 +163,11 @@ def test_session_merge_rule():
     # A gap of exactly thirty minutes stays inside the session.
     assert monitors.merge_sessions([], [(0, 0), (gap, 0)], gap) == [[0, gap, 2, 0]]
     assert len(monitors.merge_sessions([], [(0, 0), (gap + 1, 0)], gap)) == 2
+
+
+def test_stream_start_restores_partition_setting(spark, small_tables, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    records = spark.readStream.schema(MESSAGE).option("pathGlobFilter", "ball_messages.parquet").parquet(small_tables)
+    q = monitors.start_reject_monitor(spark, records, str(tmp_path / "rejects"), partitions=3)
+    q.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
