@@ -124,7 +124,8 @@ def _sessionize(gap_ms: int, lateness_ms: int):
         sessions = merge_sessions(sessions, events, gap_ms)
         last_ms = max([last_ms] + [t for t, _ in events])
         state.update((json.dumps(sessions), last_ms))
-        state.setTimeoutTimestamp(last_ms + lateness_ms)
+        # A batch whose watermark jumped past this match releases it next batch.
+        state.setTimeoutTimestamp(max(last_ms + lateness_ms, state.getCurrentWatermarkMs() + 1))
         yield pd.DataFrame({
             "match_id": [key[0]] * len(sessions),
             "session_start": pd.to_datetime([x[0] for x in sessions], unit="ms", utc=True),

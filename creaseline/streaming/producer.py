@@ -85,7 +85,8 @@ def _decide(lateness_ms: int):
             settled_id = done[-1]["event_id"]
         last_ms = max([last_ms] + [r["polled_us"] // 1000 for r in rows])
         state.update((settled_id, json.dumps(keep), last_ms))
-        state.setTimeoutTimestamp(last_ms + lateness_ms)
+        # A batch whose watermark jumped past this match releases it next batch.
+        state.setTimeoutTimestamp(max(last_ms + lateness_ms, state.getCurrentWatermarkMs() + 1))
         if out:
             yield pd.DataFrame(out)[DECISION_SCHEMA_COLUMNS]
     return decide

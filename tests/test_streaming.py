@@ -78,7 +78,7 @@ def test_producer_stream_equals_batch(spark, small_tables, tmp_path):
     for q in producer.start_producer(spark, stream(spark, folder, FEED_POLL), root):
         q.awaitTermination()
     got = producer.published_from_log(spark, root)
-    exp = ingest.commentary_feed_to_topic(spark, small_tables)
+    exp = ingest.commentary_feed_to_topic(spark, tables)
     assert same(got.select(*exp.columns), exp)
 
 
@@ -132,7 +132,7 @@ def test_producer_resumes_with_its_state(spark, small_tables, tmp_path):
     for q in producer.start_producer(spark, stream(spark, src, FEED_POLL), root):
         q.awaitTermination()
     got = producer.published_from_log(spark, root)
-    exp = ingest.commentary_feed_to_topic(spark, small_tables)
+    exp = ingest.commentary_feed_to_topic(spark, tables)
     assert same(got.select(*exp.columns), exp)
 
 
@@ -171,3 +171,26 @@ def test_stream_start_restores_partition_setting(spark, small_tables, tmp_path):
     q = monitors.start_reject_monitor(spark, records, str(tmp_path / "rejects"), partitions=3)
     q.awaitTermination()
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_producer_settles_and_releases_state(spark, data_root, tmp_path):
+    """With an allowed lateness longer than any break in play (3 hours) and
+    polls arriving in time order, settled candidates leave the state and
+    finished matches time out, and the result still equals the batch job."""
+    import os
+    tables = f"{data_root}/sf0.01"
+    folder = split_table(spark, common.polls(spark, tables), str(tmp_path / "polls"), 6, "polled_at")
+    # The file source takes files by modification time: make it follow the time order of the slices.
+    for i, f in enumerate(_part_files(folder)):
+        os.utime(f, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
+    root = str(tmp_path / "producer")
+    queries = producer.start_producer(spark, stream(spark, folder, FEED_POLL), root, lateness="3 hours",
+                                      lateness_ms=3 * 3600 * 1000)
+    for q in queries:
+        q.awaitTermination()
+    removed = sum(p["stateOperators"][0].get("numRowsRemoved", 0)
+                  for p in queries[0].recentProgress if p["stateOperators"])
+    assert removed > 0
+    got = producer.published_from_log(spark, root)
+    exp = ingest.commentary_feed_to_topic(spark, tables)
+    assert same(got.select(*exp.columns), exp)
