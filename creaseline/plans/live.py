@@ -76,7 +76,7 @@ def stream_windowed_match_runs(spark: SparkSession, tables_dir: str) -> DataFram
     """Runs, wickets, boundaries and balls per match in five-minute event-time windows."""
     root = fresh_folder(spark, "windows")
     tables = _dedup_stream(spark, tables_dir, root)
-    monitors.start_aggregate(spark, tables.balls, f"{root}/windows", "window").awaitTermination()
+    monitors.start_windows(spark, tables.balls, f"{root}/windows").awaitTermination()
     return monitors.latest_windows(spark, f"{root}/windows")
 
 

@@ -37,24 +37,24 @@ def event_time(df: DataFrame) -> DataFrame:
     return df.withColumn("event_time", F.col("timestamp"))
 
 
-def start_aggregate(spark: SparkSession, events_path: str, out_path: str, kind: str,
-                    lateness: str = "800 days", window: str = "5 minutes",
-                    trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
-    """Aggregate the deduplicated event table as a stream.
-
-    kind='window': tumbling windows of ``window`` per match.
+def start_windows(spark: SparkSession, events_path: str, out_path: str, lateness: str = "800 days",
+                  window: str = "5 minutes", trigger: dict | None = None,
+                  partitions: int | None = None) -> StreamingQuery:
+    """Runs, wickets, boundaries and balls per match in tumbling event-time
+    windows, from the deduplicated event table read as a stream.
+
+    Window state is bounded by the event-time watermark (``lateness``);
+    each batch logs its updated windows and the newest version of a window
+    wins.
     """
     events = (spark.readStream.schema(STORED_BALL_WITH_BUCKET).option("basePath", events_path)
               .parquet(f"{events_path}/batch_id=*/bucket=*"))
     events = event_time(events).withWatermark("event_time", lateness)
-    if kind != "window":
-        raise ValueError("only tumbling windows are aggregated here; see start_sessions")
-    if kind == "window":
-        grouped = events.groupBy("match_id", F.window("event_time", window).alias("w"))
-        agg = grouped.agg(F.sum("runs").cast("long").alias("runs"), F.count_if(F.col("is_wicket")).alias("wickets"),
-                          F.count_if(F.col("is_boundary")).alias("boundaries"), F.count(F.lit(1)).alias("balls"))
-        out = agg.select("match_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                         "runs", "wickets", "boundaries", "balls")
+    grouped = events.groupBy("match_id", F.window("event_time", window).alias("w"))
+    agg = grouped.agg(F.sum("runs").cast("long").alias("runs"), F.count_if(F.col("is_wicket")).alias("wickets"),
+                      F.count_if(F.col("is_boundary")).alias("boundaries"), F.count(F.lit(1)).alias("balls"))
+    out = agg.select("match_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                     "runs", "wickets", "boundaries", "balls")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out_path, batch_id)

@@ -90,7 +90,7 @@ def test_sessions_and_windows_equal_batch(spark, small_tables, split_messages, t
     from creaseline.operators.dedup import first_arrivals, as_stored_rows
     events = as_stored_rows(first_arrivals(common.accepted(spark, small_tables)))
     assert same(got, monitors.sessions(events))
-    monitors.start_aggregate(spark, tables.balls, str(tmp_path / "windows"), "window").awaitTermination()
+    monitors.start_windows(spark, tables.balls, str(tmp_path / "windows")).awaitTermination()
     win = monitors.latest_windows(spark, str(tmp_path / "windows"))
     assert win.agg(F.sum("balls")).first()[0] == events.count()
 
