@@ -92,7 +92,12 @@ def test_sessions_and_windows_equal_batch(spark, small_tables, split_messages, t
     assert same(got, monitors.sessions(events))
     monitors.start_windows(spark, tables.balls, str(tmp_path / "windows")).awaitTermination()
     win = monitors.latest_windows(spark, str(tmp_path / "windows"))
-    assert win.agg(F.sum("balls")).first()[0] == events.count()
+    expected = events.groupBy("match_id", F.window("timestamp", "5 minutes").alias("w")).agg(
+        F.sum("runs").cast("long").alias("runs"), F.count_if(F.col("is_wicket")).alias("wickets"),
+        F.count_if(F.col("is_boundary")).alias("boundaries"), F.count(F.lit(1)).alias("balls")).select(
+        "match_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "runs", "wickets",
+        "boundaries", "balls")
+    assert same(win.select(*expected.columns), expected)
 
 
 def test_batch_scope_documents_come_from_their_batch(spark, small_tables, tmp_path):
