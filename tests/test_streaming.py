@@ -199,3 +199,17 @@ def test_producer_settles_and_releases_state(spark, data_root, tmp_path):
     got = producer.published_from_log(spark, root)
     exp = ingest.commentary_feed_to_topic(spark, tables)
     assert same(got.select(*exp.columns), exp)
+
+
+def test_reject_monitor_accumulates_across_batches(spark, small_tables, split_messages, tmp_path):
+    out = str(tmp_path / "rejects")
+    monitors.start_reject_monitor(spark, stream(spark, split_messages, MESSAGE), out).awaitTermination()
+    got = monitors.latest_reject_counts(spark, out)
+    rejects = ingest.ball_message_rejects(spark, small_tables).filter("reason != 'ok'")
+    stamps = common.messages(spark, small_tables).select("partition", "offset", "timestamp").distinct()
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / F.lit(86400)).cast("int"))
+    expected = rejects.join(stamps, ["partition", "offset"]).groupBy(day.alias("day"), "stage", "reason").agg(
+        F.count(F.lit(1)).alias("records"), F.min(F.struct("partition", "offset")).alias("f")).select(
+        "day", "stage", "reason", "records", F.col("f.partition").alias("sample_partition"),
+        F.col("f.offset").alias("sample_offset"))
+    assert same(got.select(*expected.columns), expected)
