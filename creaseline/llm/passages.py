@@ -148,6 +148,8 @@ def equal_strings(groups: list[list[dict]], length: int) -> Iterator[dict]:
     left, right = np.empty(len(contexts), np.int64), np.empty(len(contexts), np.int64)
     for d in range(length - GRAM + 1):
         there = np.flatnonzero((least <= d) & (d <= most))
+        if not len(there):
+            continue
         left[behind], right[ahead] = np.cumsum(behind_shared < d), np.cumsum(ahead_shared < length - d)
         both = left[there] * (len(contexts) + 1) + right[there]
         order = np.argsort(both)
