@@ -17,9 +17,10 @@ from creaseline.schemas import EVENT_FIELDS, STORED_BALL_COLUMNS
 ARRIVAL_ORDER = ["broker_ts", "partition", "offset"]
 
 
-def as_stored_rows(events: DataFrame, batch_id=None) -> DataFrame:
+def as_stored_rows(events: DataFrame, batch_id=None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Shape decoded events as stored ball rows: null flags become false and
-    the epoch-millisecond timestamp becomes a UTC timestamp."""
+    the epoch-millisecond timestamp becomes a UTC timestamp. Columns in
+    ``keep`` stay as they are."""
     cols = []
     for f in EVENT_FIELDS:
         if f in ("is_wicket", "is_boundary", "is_dot"):
@@ -30,7 +31,7 @@ def as_stored_rows(events: DataFrame, batch_id=None) -> DataFrame:
             cols.append(F.col(f))
     bid = batch_id if batch_id is not None else F.lit(None)
     bid = bid if not isinstance(bid, (int,)) else F.lit(bid)
-    return events.select(*cols, bid.cast("long").alias("batch_id"))
+    return events.select(*cols, bid.cast("long").alias("batch_id"), *keep)
 
 
 def first_arrivals(accepted: DataFrame) -> DataFrame:

@@ -48,10 +48,16 @@ def write_batch(rows: DataFrame, table_path: str, batch_id: int, partition_by: l
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
     fs.mkdirs(final_path.getParent())
-    fs.rename(jvm.org.apache.hadoop.fs.Path(staging), final_path)
+    rename(fs, jvm.org.apache.hadoop.fs.Path(staging), final_path)
     return final
 
 
+def rename(fs, source, target) -> None:
+    """Rename a path, or fail: Hadoop only returns false where it can't."""
+    if not fs.rename(source, target):
+        raise OSError(f"{source} could not be renamed to {target}")
+
+
 def read_batches(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
     """Read a batch-partitioned table; ``batch_id`` comes from the folder names."""
     reader = spark.read
@@ -80,7 +86,7 @@ def swap_in(spark: SparkSession, table_root: str, version_folder: str) -> None:
     out = fs.create(tmp, False)
     out.write(bytearray(version_folder.encode("utf-8")))
     out.close()
-    fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(root, name))
+    rename(fs, tmp, jvm.org.apache.hadoop.fs.Path(root, name))
 
 
 def current_version(spark: SparkSession, table_root: str) -> str | None:

@@ -80,7 +80,7 @@ def validate_event_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     than the typed decode, so a table landed in few splits is spread first.
     """
     from creaseline.sources.tables import BALL_MESSAGES, read_table
-    return check_values(read_table(spark, tables_dir, BALL_MESSAGES, spread_out=True))
+    return check_values(read_table(spark, tables_dir, BALL_MESSAGES))
 
 
 def ball_event_decode(spark: SparkSession, tables_dir: str) -> DataFrame:

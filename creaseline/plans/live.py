@@ -11,19 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creaseline.plans import common
-from creaseline.schemas import FEED_POLL, MESSAGE
+from creaseline.operators.store import read_batches
+from creaseline.schemas import FEED_POLL, LIVE_BALL, MESSAGE
 from creaseline.session import fresh_folder
 from creaseline.sources import tables as T
 from creaseline.streaming import monitors, producer
-from creaseline.streaming.live import LiveTables, current_documents, start_live_job, stored_balls
+from creaseline.streaming.live import LiveTables, current_documents, settled_balls, start_live_job, stored_balls
 
 
 def record_stream(spark: SparkSession, tables_dir: str, name: str = T.BALL_MESSAGES,
-                  files_per_trigger: int = 1) -> DataFrame:
-    """A landed table of topic records (or polls) read as a file stream."""
+                  files_per_trigger: int = 1000) -> DataFrame:
+    """A landed table of topic records (or polls) read as a file stream, be it one file or a folder of them."""
     schema = MESSAGE if name == T.BALL_MESSAGES else FEED_POLL
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(tables_dir))
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+            .parquet(f"{T.table_path(tables_dir, name)}*"))
 
 
 def _as_of_value(spark, tables_dir):
@@ -60,7 +61,8 @@ def stream_ball_store_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_commentary_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The producer as a stream; the published events after all polls are consumed."""
     root = fresh_folder(spark, "producer")
-    for q in producer.start_producer(spark, record_stream(spark, tables_dir, T.FEED_POLLS), root):
+    lateness = monitors.whole_span_ms(common.polls(spark, tables_dir), "polled_at")
+    for q in producer.start_producer(spark, record_stream(spark, tables_dir, T.FEED_POLLS), root, lateness):
         q.awaitTermination()
     return producer.published_from_log(spark, root)
 
@@ -69,22 +71,23 @@ def _dedup_stream(spark, tables_dir, root):
     tables = LiveTables(root)
     q = start_live_job(spark, record_stream(spark, tables_dir), tables, base_balls=None, documents=False)
     q.awaitTermination()
-    return tables
+    balls = settled_balls(spark, tables)
+    return balls, monitors.whole_span_ms(read_batches(spark, balls, LIVE_BALL), "timestamp")
 
 
 def stream_windowed_match_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs, wickets, boundaries and balls per match in five-minute event-time windows."""
     root = fresh_folder(spark, "windows")
-    tables = _dedup_stream(spark, tables_dir, root)
-    monitors.start_windows(spark, tables.balls, f"{root}/windows").awaitTermination()
+    balls, lateness = _dedup_stream(spark, tables_dir, root)
+    monitors.start_windows(spark, balls, f"{root}/windows", lateness).awaitTermination()
     return monitors.latest_windows(spark, f"{root}/windows")
 
 
 def stream_match_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Playing sessions per match: spells separated by more than thirty minutes without a ball."""
     root = fresh_folder(spark, "sessions")
-    tables = _dedup_stream(spark, tables_dir, root)
-    monitors.start_sessions(spark, tables.balls, f"{root}/sessions").awaitTermination()
+    balls, lateness = _dedup_stream(spark, tables_dir, root)
+    monitors.start_sessions(spark, balls, f"{root}/sessions", lateness).awaitTermination()
     return monitors.latest_sessions(spark, f"{root}/sessions")
 
 

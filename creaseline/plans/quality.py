@@ -106,8 +106,7 @@ def partition_key_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = msgs.groupBy("partition", value_text("key").alias("key_text")).agg(
         F.count(F.lit(1)).alias("records"), F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"))
     total = g.select(F.sum("records")).scalar()
-    # One row per topic partition: bounded by the topic's partition count.
-    per_partition = F.broadcast(g.groupBy("partition").agg(F.sum("records").alias("_pn")))
+    per_partition = g.groupBy("partition").agg(F.sum("records").alias("_pn"))
     return g.join(per_partition, "partition").select(
         "partition", "key_text", "records", (F.col("records") / total).alias("share"),
         (F.col("records") / F.col("_pn")).alias("partition_share"), "min_offset", "max_offset")
@@ -154,7 +153,7 @@ def analytics_doc_audit(spark: SparkSession, tables_dir: str, overs: int = 20) -
         F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.lit(1.0) - F.col("pressure_index") / F.lit(100.0))).alias("_h"),
         (F.col("current_run_rate") * F.lit(float(overs))).alias("_p"))
     prefix = F.concat(F.lit("Over momentum: "), F.col("momentum_state"), F.lit(". Runs: "))
-    rest = F.substring(F.col("commentary"), F.length(prefix) + 1, 1 << 20)
+    rest = F.substr(F.col("commentary"), F.length(prefix) + 1)
     out = d.select(
         "match_id",
         F.coalesce(_in_unit_interval("home") & _in_unit_interval("away") & (round_exact("_away_raw", 4) == F.col("away")),
@@ -162,7 +161,7 @@ def analytics_doc_audit(spark: SparkSession, tables_dir: str, overs: int = 20) -
         F.coalesce((F.col("pressure_index") >= 0) & (F.col("pressure_index") <= 100)
                    & (F.col("home") == round_exact("_h", 4)), F.lit(False)).alias("pressure_ok"),
         F.coalesce(F.col("projected_score") == round_exact("_p", 1), F.lit(False)).alias("projection_ok"),
-        F.coalesce(F.col("commentary").startswith(prefix) & rest.rlike(r"^-?[0-9]+/-?[0-9]+\.$"),
+        F.coalesce(F.col("commentary").startswith(prefix) & rest.rlike(r"^-?[0-9]+/-?[0-9]+\.\z"),
                    F.lit(False)).alias("commentary_ok"))
     return out.withColumn("all_ok", F.col("prob_ok") & F.col("pressure_ok") & F.col("projection_ok")
                           & F.col("commentary_ok"))

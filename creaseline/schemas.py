@@ -60,3 +60,8 @@ DOCUMENT_COLUMNS = [
     "required_run_rate", "momentum_state", "projected_score", "commentary",
     "last_updated",
 ]
+
+# A ball as the live job stores it: with its arrival on the topic, in folders by bucket.
+LIVE_BALL = T.StructType(STORED_BALL.fields + [
+    T.StructField("broker_ts", T.TimestampType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("bucket", T.IntegerType())])

@@ -50,6 +50,8 @@ def work_root(spark: SparkSession) -> str:
     if current.isDefined():
         # Spark appends a per-application folder; keep its parent.
         return os.path.dirname(current.get().rstrip("/"))
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="creaseline-")
     spark.sparkContext.setCheckpointDir(folder)
     return folder

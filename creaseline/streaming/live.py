@@ -1,6 +1,10 @@
 """The live job: topic records in; rejects quarantined, new balls stored
 once, one current analytics document per match, stale cache keys listed.
 
+A ball's first arrival on the topic counts, whichever batch it comes in: a
+batch that brings an earlier copy of a stored ball stores that copy too, and
+readers take the earliest. Rows of the base table are never replaced.
+
 Every sink is committed per micro-batch into its own ``batch_id=N`` folder,
 once: a batch replayed after a failure finds its folder committed and adds
 nothing.
@@ -17,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creaseline.operators.analytics import analytics_documents
-from creaseline.operators.dedup import as_stored_rows, first_arrivals
+from creaseline.operators.dedup import ARRIVAL_ORDER, as_stored_rows, first_arrivals
 from creaseline.operators.store import MATCH_BUCKETS, cache_keys, match_bucket, read_batches, write_batch
 from creaseline.operators.validation import ACCEPTED, classify_messages
-from creaseline.schemas import STORED_BALL, STORED_BALL_COLUMNS
+from creaseline.schemas import LIVE_BALL, STORED_BALL_COLUMNS
 from creaseline.session import stream_partitions
 
 
@@ -57,6 +61,26 @@ def _has_batches(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and len(fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id=*"))) > 0
 
 
+def written_balls(spark: SparkSession, tables: LiveTables, below_batch: int | None = None,
+                  buckets: list[int] | None = None) -> DataFrame:
+    """The balls this job has stored, each with its earliest arrival."""
+    if not _has_batches(spark, tables.balls):
+        return spark.createDataFrame([], LIVE_BALL)
+    written = read_batches(spark, tables.balls, LIVE_BALL)
+    if buckets is not None:
+        written = written.filter(F.col("bucket").isin(buckets))
+    if below_batch is not None:
+        written = written.filter(F.col("batch_id") < F.lit(below_batch))
+    return first_arrivals(written)
+
+
+def settled_balls(spark: SparkSession, tables: LiveTables) -> str:
+    """Write each stored ball once, in its earliest version, as a table that monitors can stream from."""
+    path = f"{tables.root}/settled_balls"
+    write_batch(written_balls(spark, tables).drop(*ARRIVAL_ORDER).repartition("bucket"), path, 0, partition_by=["bucket"])
+    return path
+
+
 def stored_balls(spark: SparkSession, tables: LiveTables, base: DataFrame | None,
                  below_batch: int | None = None, buckets: list[int] | None = None) -> DataFrame:
     """The base ball table plus every batch this job has stored.
@@ -72,15 +96,7 @@ def stored_balls(spark: SparkSession, tables: LiveTables, base: DataFrame | None
             # touched folders; any other layout is filtered row by row.
             b = b.filter((F.col("bucket") if "bucket" in base.columns else match_bucket("match_id")).isin(buckets))
         parts.append(b.select(*STORED_BALL_COLUMNS))
-    if _has_batches(spark, tables.balls):
-        written = read_batches(spark, tables.balls)
-        if buckets is not None:
-            written = written.filter(F.col("bucket").isin(buckets))
-        if below_batch is not None:
-            written = written.filter(F.col("batch_id") < F.lit(below_batch))
-        parts.append(written.select(*STORED_BALL_COLUMNS))
-    if not parts:
-        return spark.createDataFrame([], STORED_BALL)
+    parts.append(written_balls(spark, tables, below_batch, buckets).select(*STORED_BALL_COLUMNS))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -104,11 +120,15 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables:
         # store to the folders that can hold this batch's matches.
         buckets = [r[0] for r in accepted.select(match_bucket("match_id").alias("b")).distinct().collect()]
         # History narrowed to the batch's matches: event ids embed the match.
-        history = (stored_balls(spark, tables, base_balls, below_batch=batch_id, buckets=buckets)
-                   .join(touched, "match_id", "left_semi"))
-        fresh = first_arrivals(accepted).join(history.select("event_id"), "event_id", "left_anti")
+        fresh = first_arrivals(accepted)
+        if base_balls is not None:
+            fresh = fresh.join(base_balls.join(touched, "match_id", "left_semi").select("event_id"), "event_id", "left_anti")
+        earlier = written_balls(spark, tables, below_batch=batch_id, buckets=buckets).select(
+            "event_id", F.struct(*ARRIVAL_ORDER).alias("_stored"))
+        fresh = (fresh.join(earlier, "event_id", "left")
+                 .filter(F.col("_stored").isNull() | (F.struct(*ARRIVAL_ORDER) < F.col("_stored"))).drop("_stored"))
         # One file per touched bucket: the batch's new rows are shuffled by bucket.
-        new_rows = as_stored_rows(fresh, batch_id).withColumn("bucket", match_bucket("match_id"))
+        new_rows = as_stored_rows(fresh, batch_id, tuple(ARRIVAL_ORDER)).withColumn("bucket", match_bucket("match_id"))
         write_batch(new_rows.repartition("bucket"), tables.balls, batch_id, partition_by=["bucket"])
         if documents:
             # Without a fixed as_of, documents carry the time the batch ran.

@@ -33,23 +33,29 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 STORED_BALL_WITH_BUCKET = T.StructType(STORED_BALL.fields + [T.StructField("bucket", T.IntegerType())])
 
 
+def whole_span_ms(rows: DataFrame, time: str) -> int:
+    """A lateness that no row exceeds: the time from the first row to the last, and a day."""
+    first, last = rows.agg(F.min(F.unix_millis(time)), F.max(F.unix_millis(time))).first()
+    return (last or 0) - (first or 0) + 86_400_000
+
+
 def event_time(df: DataFrame) -> DataFrame:
     return df.withColumn("event_time", F.col("timestamp"))
 
 
-def start_windows(spark: SparkSession, events_path: str, out_path: str, lateness: str = "800 days",
+def start_windows(spark: SparkSession, events_path: str, out_path: str, lateness_ms: int,
                   window: str = "5 minutes", trigger: dict | None = None,
                   partitions: int | None = None) -> StreamingQuery:
     """Runs, wickets, boundaries and balls per match in tumbling event-time
     windows, from the deduplicated event table read as a stream.
 
-    Window state is bounded by the event-time watermark (``lateness``);
+    Window state is bounded by the event-time watermark (``lateness_ms``, which must cover the latest ball to count);
     each batch logs its updated windows and the newest version of a window
     wins.
     """
     events = (spark.readStream.schema(STORED_BALL_WITH_BUCKET).option("basePath", events_path)
               .parquet(f"{events_path}/batch_id=*/bucket=*"))
-    events = event_time(events).withWatermark("event_time", lateness)
+    events = event_time(events).withWatermark("event_time", f"{lateness_ms} milliseconds")
     grouped = events.groupBy("match_id", F.window("event_time", window).alias("w"))
     agg = grouped.agg(F.sum("runs").cast("long").alias("runs"), F.count_if(F.col("is_wicket")).alias("wickets"),
                       F.count_if(F.col("is_boundary")).alias("boundaries"), F.count(F.lit(1)).alias("balls"))
@@ -136,8 +142,7 @@ def _sessionize(gap_ms: int, lateness_ms: int):
     return run
 
 
-def start_sessions(spark: SparkSession, events_path: str, out_path: str, gap_seconds: int = 1800,
-                   lateness: str = "800 days", lateness_ms: int = 800 * 86400 * 1000,
+def start_sessions(spark: SparkSession, events_path: str, out_path: str, lateness_ms: int, gap_seconds: int = 1800,
                    trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
     """Keep playing sessions per match current from the deduplicated event stream.
 
@@ -149,7 +154,7 @@ def start_sessions(spark: SparkSession, events_path: str, out_path: str, gap_sec
     """
     events = (spark.readStream.schema(STORED_BALL_WITH_BUCKET).option("basePath", events_path)
               .parquet(f"{events_path}/batch_id=*/bucket=*"))
-    events = (event_time(events).withWatermark("event_time", lateness)
+    events = (event_time(events).withWatermark("event_time", f"{lateness_ms} milliseconds")
               .select("match_id", "event_time", F.unix_millis("event_time").alias("_ms"), "runs"))
     sessions_out = events.groupBy("match_id").applyInPandasWithState(
         _sessionize(gap_seconds * 1000, lateness_ms), SESSION_OUTPUT, SESSION_STATE, "update",

@@ -95,8 +95,7 @@ def _decide(lateness_ms: int):
 DECISION_SCHEMA_COLUMNS = [c.split()[0] for c in DECISION_SCHEMA.split(", ")]
 
 
-def start_producer(spark: SparkSession, polls: DataFrame, root: str, lateness: str = "800 days",
-                   lateness_ms: int = 800 * 86400 * 1000, topic: str = DEFAULT_TOPIC,
+def start_producer(spark: SparkSession, polls: DataFrame, root: str, lateness_ms: int, topic: str = DEFAULT_TOPIC,
                    trigger: dict | None = None, partitions: int | None = None) -> list[StreamingQuery]:
     """Start the producer stream over a stream of landed polls.
 
@@ -107,7 +106,7 @@ def start_producer(spark: SparkSession, polls: DataFrame, root: str, lateness: s
     from creaseline.plans.ingest import poll_rejects, topic_records
 
     trigger = trigger or {"availableNow": True}
-    cands = candidate_events(polls).withWatermark("_polled_at", lateness)
+    cands = candidate_events(polls).withWatermark("_polled_at", f"{lateness_ms} milliseconds")
     decisions = cands.groupBy("match_id").applyInPandasWithState(
         _decide(lateness_ms), DECISION_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
 

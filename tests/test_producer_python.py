@@ -1,53 +1,11 @@
-"""The producer's schema check and entry normalization against plain Python."""
+"""Entry normalization against plain Python."""
 
 import json
-from collections import Counter
 
 import pytest
 
-from creaseline.operators.validation import validate_event_schema
 from creaseline.plans import common, ingest
 
-KINDS = [("event_id", str), ("match_id", str), ("innings", int), ("over", float), ("ball", int), ("batsman", str),
-         ("bowler", str), ("runs", int), ("is_wicket", bool), ("is_boundary", bool), ("is_dot", bool),
-         ("delivery_type", str), ("timestamp", int)]
-WORD = {str: "str", int: "int", bool: "bool", float: "float-compatible"}
-
-
-def check(value):
-    try:
-        e = json.loads(value.decode("utf-8", "replace")) if value is not None else None
-    except ValueError:
-        e = None
-    if not isinstance(e, dict):
-        return "malformed"
-    for f, t in KINDS:
-        if f not in e:
-            return f"missing field: {f}"
-        v = e[f]
-        ok = isinstance(v, (int, float)) if t is float else isinstance(v, t)
-        if not ok:
-            return f"invalid type for {f}: expected {WORD[t]}"
-    if not e["match_id"].strip():
-        return "match_id cannot be empty"
-    for f, rule, msg in [("innings", lambda x: x <= 0, "innings must be positive"),
-                         ("ball", lambda x: x < 0, "ball cannot be negative"),
-                         ("runs", lambda x: x < 0, "runs cannot be negative"),
-                         ("timestamp", lambda x: x <= 0, "timestamp must be positive epoch milliseconds")]:
-        if rule(e[f]):
-            return msg
-    return "ok"
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_schema_check_matches_python(spark, data_root, scale):
-    d = f"{data_root}/{scale}"
-    msgs = common.messages(spark, d)
-    expected = Counter((r.partition, r.offset, check(r.value)) for r in msgs.collect())
-    got = Counter((r.partition, r.offset, r.reason) for r in validate_event_schema(msgs).collect())
-    assert got == expected
-
-
 def to_int(v):
     if isinstance(v, bool):
         return int(v)

@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from creaseline.plans import analytics, common, ingest, store
+from creaseline.plans import analytics, common, ingest, live, store
 from creaseline.schemas import FEED_POLL, MESSAGE
 from creaseline.streaming import monitors, producer
-from creaseline.streaming.live import LiveTables, current_documents, start_live_job, stored_balls
+from creaseline.streaming.live import LiveTables, current_documents, settled_balls, start_live_job, stored_balls
+
+SPAN = 800 * 86_400_000  # longer than the tables' span in milliseconds
 
 
 def split_table(spark, df, folder, parts, order):
@@ -65,17 +67,35 @@ def test_restart_and_replay_change_nothing(spark, small_tables, split_messages,
     q = start_live_job(spark, stream(spark, split_messages, MESSAGE), tables, base_balls=base, as_of="2027-01-01")
     q.awaitTermination()
     assert same(stored_balls(spark, tables, base).drop("batch_id"), first)
-    # Replaying a batch rewrites its own folder and keeps the table unchanged.
-    from creaseline.streaming.live import process_batch
-    batch0 = spark.read.parquet(split_messages).filter(F.col("offset") < 10**9)
-    process_batch(spark, batch0.limit(0), 0, tables, base, "cumulative", "2027-01-01", 180, 20)
-    assert same(stored_balls(spark, tables, base).drop("batch_id"), first)
+
+
+def test_part_files_and_batch_boundaries_change_nothing(spark, small_tables, tmp_path):
+    """Later copies may be consumed first, one file at a time; the earliest arrival still counts."""
+    folder = tmp_path / "tables"
+    msgs = common.messages(spark, small_tables).orderBy(F.desc("timestamp"))
+    for name in ("ball_events", "analytics_docs"):
+        spark.read.parquet(f"{small_tables}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    msgs.repartitionByRange(3, F.desc("timestamp")).write.parquet(f"{folder}/ball_messages.parquet")
+    expected = live.stream_ball_store_append(spark, small_tables).drop("batch_id")
+    assert same(live.stream_ball_store_append(spark, str(folder)).drop("batch_id"), expected)
+    tables = LiveTables(str(tmp_path / "single"))
+    base = common.stored_balls(spark, small_tables)
+    start_live_job(spark, live.record_stream(spark, str(folder), files_per_trigger=1), tables, base_balls=base, as_of="2027-01-01").awaitTermination()
+    assert same(stored_balls(spark, tables, base).drop("batch_id"), expected)
+
+
+def test_batch_with_nothing_new(spark, small_tables, tmp_path):
+    """A topic whose balls are all stored already runs through and adds nothing."""
+    full = live.stream_ball_store_append(spark, small_tables)
+    tables = LiveTables(str(tmp_path / "again"))
+    start_live_job(spark, live.record_stream(spark, small_tables), tables, base_balls=full, as_of="2027-01-01").awaitTermination()
+    assert same(stored_balls(spark, tables, full), full)
 
 
 def test_producer_stream_equals_batch(spark, small_tables, tmp_path):
     folder = split_table(spark, common.polls(spark, small_tables), str(tmp_path / "polls"), 3, "poll_id")
     root = str(tmp_path / "producer")
-    for q in producer.start_producer(spark, stream(spark, folder, FEED_POLL), root):
+    for q in producer.start_producer(spark, stream(spark, folder, FEED_POLL), root, SPAN):
         q.awaitTermination()
     got = producer.published_from_log(spark, root)
     exp = ingest.commentary_feed_to_topic(spark, small_tables)
@@ -85,12 +105,12 @@ def test_producer_stream_equals_batch(spark, small_tables, tmp_path):
 def test_sessions_and_windows_equal_batch(spark, small_tables, split_messages, tmp_path):
     tables = LiveTables(str(tmp_path / "dedup"))
     start_live_job(spark, stream(spark, split_messages, MESSAGE), tables, documents=False).awaitTermination()
-    monitors.start_sessions(spark, tables.balls, str(tmp_path / "sessions")).awaitTermination()
+    monitors.start_sessions(spark, settled_balls(spark, tables), str(tmp_path / "sessions"), SPAN).awaitTermination()
     got = monitors.latest_sessions(spark, str(tmp_path / "sessions"))
     from creaseline.operators.dedup import first_arrivals, as_stored_rows
     events = as_stored_rows(first_arrivals(common.accepted(spark, small_tables)))
     assert same(got, monitors.sessions(events))
-    monitors.start_windows(spark, tables.balls, str(tmp_path / "windows")).awaitTermination()
+    monitors.start_windows(spark, settled_balls(spark, tables), str(tmp_path / "windows"), SPAN).awaitTermination()
     win = monitors.latest_windows(spark, str(tmp_path / "windows"))
     expected = events.groupBy("match_id", F.window("timestamp", "5 minutes").alias("w")).agg(
         F.sum("runs").cast("long").alias("runs"), F.count_if(F.col("is_wicket")).alias("wickets"),
@@ -131,10 +151,10 @@ def test_producer_resumes_with_its_state(spark, small_tables, tmp_path):
     every = split_table(spark, common.polls(spark, small_tables), str(tmp_path / "all"), 3, "poll_id")
     files, src, root = _part_files(every), str(tmp_path / "src"), str(tmp_path / "producer")
     _stage_files(files[:1], src)
-    for q in producer.start_producer(spark, stream(spark, src, FEED_POLL), root):
+    for q in producer.start_producer(spark, stream(spark, src, FEED_POLL), root, SPAN):
         q.awaitTermination()
     _stage_files(files[1:], src)
-    for q in producer.start_producer(spark, stream(spark, src, FEED_POLL), root):
+    for q in producer.start_producer(spark, stream(spark, src, FEED_POLL), root, SPAN):
         q.awaitTermination()
     got = producer.published_from_log(spark, root)
     exp = ingest.commentary_feed_to_topic(spark, small_tables)
@@ -189,8 +209,7 @@ def test_producer_settles_and_releases_state(spark, data_root, tmp_path):
     for i, f in enumerate(_part_files(folder)):
         os.utime(f, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
     root = str(tmp_path / "producer")
-    queries = producer.start_producer(spark, stream(spark, folder, FEED_POLL), root, lateness="3 hours",
-                                      lateness_ms=3 * 3600 * 1000)
+    queries = producer.start_producer(spark, stream(spark, folder, FEED_POLL), root, lateness_ms=3 * 3600 * 1000)
     for q in queries:
         q.awaitTermination()
     removed = sum(p["stateOperators"][0].get("numRowsRemoved", 0)
