@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creaseline.llm.common import documents, in_slices, narrowed, saved, ships_with_tasks
-from creaseline.llm.tokens import WordEncoder, end_marked, tokenizer_path
+from creaseline.llm.tokens import end_marked, tokenizer_path, word_encoder
 
 TOKENIZER, END_ID, SEQUENCE = "word_bpe_49k.json", 2, 4096
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
@@ -77,7 +77,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> Dat
     """Encode each document and cut it into full windows and a rest."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         for batch in batches:
             keys, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             rows = []

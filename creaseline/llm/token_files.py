@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creaseline.llm.common import documents, in_slices, narrowed, ships_with_tasks
-from creaseline.llm.tokens import WordEncoder, end_marked, tokenizer_path
+from creaseline.llm.tokens import end_marked, tokenizer_path, word_encoder
 from creaseline.session import fresh_folder
 
 TOKENIZER, END_ID = "byte_bpe_50k.json", 2
@@ -47,7 +47,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str, sample: int = 2000, size:
     what reaches the driver. The dictionary changes file sizes only, never what is read back.
     """
     some = docs.where("length(text) < 20000").orderBy(F.xxhash64("doc_id", "text")).limit(sample)
-    arrays = [np.frombuffer(x, "<u4").astype("<u2").tobytes() for x in WordEncoder(tokenizer).encode([r.text for r in some.collect()])]
+    arrays = [np.frombuffer(x, "<u4").astype("<u2").tobytes() for x in word_encoder(tokenizer).encode([r.text for r in some.collect()])]
     try:
         return zstandard.train_dictionary(size, arrays).as_bytes()
     except zstandard.ZstdError:  # too few documents to learn from
@@ -111,7 +111,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
         out.write(dictionary)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = word_encoder(tokenizer), TaskContext.get().partitionId()
 
         def rows() -> Iterator[tuple[int | None, bytes]]:
             for batch in batches:

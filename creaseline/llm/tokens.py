@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+import types
 from collections.abc import Iterable
 
 import numpy as np
@@ -34,7 +36,7 @@ class WordEncoder:
     remembered; beyond that the memory starts anew, which changes only the speed.
     """
 
-    def __init__(self, path: str, keep: int = 400_000) -> None:
+    def __init__(self, path: str, keep: int = 1_000_000) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -68,6 +70,17 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
 
 
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this worker process, with the words that it learned in earlier tasks.
+
+    Code shipped with a task starts anew each time, so encoders are kept in a module of their own.
+    """
+    kept = vars(sys.modules.setdefault("creaseline_word_encoders", types.ModuleType("creaseline_word_encoders")))
+    if path not in kept:
+        kept[path] = WordEncoder(path)
+    return kept[path]
+
+
 def end_marked(ids: bytes, end_id: int) -> bytes:
     """A document's ids with the id that ends it."""
     return ids + int(end_id).to_bytes(4, "little")
