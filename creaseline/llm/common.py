@@ -44,6 +44,15 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def a_few(docs: DataFrame, size: int) -> DataFrame:
+    """About ``size`` rows and never more, a choice by hash that is spread over the whole table.
+
+    The filter leaves few rows in each task, so what reaches the driver doesn't grow with the table.
+    """
+    share = min(size / max(docs.count(), 1), 1.0)
+    return docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < int(share * (1 << 30))).limit(size)
+
+
 def words_of(text: Column) -> Column:
     """The words of a text as an array; none for null."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), BLANKS), lambda w: w != "")

@@ -17,9 +17,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from creaseline.llm.common import documents, narrowed, ships_with_tasks
+from creaseline.llm.common import a_few, documents, narrowed, ships_with_tasks
 
 #: Usual notices of each licence family.
 NOTICES = {
@@ -175,7 +174,7 @@ def licence_notices(docs: DataFrame, sample: int = 500) -> DataFrame:
     characters, an arbitrary but fixed choice; lines that speak of licences or rights are left
     out of them. Documents without notices, and null and empty texts, give no rows.
     """
-    some = narrowed(docs).where("length(text) < 20000").orderBy(F.xxhash64("doc_id", "text")).limit(sample).collect()
+    some = sorted(a_few(narrowed(docs).where("length(text) < 20000"), sample).collect(), key=lambda r: (r.doc_id or 0, r.text))
     spoken = re.compile(r"licen[cs]e|copyright|rights|\bcc0?\b", re.IGNORECASE)
     model = train([line for row in some for line in row.text.split("\n") if line.strip() and not spoken.search(line)][:2000])
 

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creaseline.llm.common import documents, in_slices, narrowed, ships_with_tasks
+from creaseline.llm.common import a_few, documents, in_slices, narrowed, ships_with_tasks
 from creaseline.llm.tokens import end_marked, tokenizer_path, word_encoder
 from creaseline.session import fresh_folder
 
@@ -46,7 +46,7 @@ def train_dictionary(docs: DataFrame, tokenizer: str, sample: int = 2000, size:
     It takes texts under 20,000 characters, whose gain from a dictionary is largest, which bounds
     what reaches the driver. The dictionary changes file sizes only, never what is read back.
     """
-    some = docs.where("length(text) < 20000").orderBy(F.xxhash64("doc_id", "text")).limit(sample)
+    some = a_few(docs.where("length(text) < 20000"), sample)
     arrays = [np.frombuffer(x, "<u4").astype("<u2").tobytes() for x in word_encoder(tokenizer).encode([r.text for r in some.collect()])]
     try:
         return zstandard.train_dictionary(size, arrays).as_bytes()
