@@ -61,6 +61,7 @@ JOBS = {
     "team_innings_records": matches.team_innings_records,
     "result_reconciliation": matches.result_reconciliation,
     "team_elo_ratings": matches.team_elo_ratings,
+    "team_elo_ratings_by_season": matches.team_elo_ratings_by_season,
     "event_consistency_audit": quality.event_consistency_audit,
     "message_duplicate_audit": quality.message_duplicate_audit,
     "late_ball_corrections": quality.late_ball_corrections,
@@ -104,6 +105,8 @@ def main(argv: list[str] | None = None) -> int:
     lv.add_argument("--base-balls", default=None, help="stored ball table to start from")
     lv.add_argument("--scope", default="cumulative", choices=["cumulative", "batch"])
     lv.add_argument("--starting-offsets", default="latest")
+    lv.add_argument("--target", type=int, default=180, help="runs the chasing side needs")
+    lv.add_argument("--overs", type=int, default=20, help="overs per innings")
     lv.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
@@ -131,6 +134,7 @@ def main(argv: list[str] | None = None) -> int:
     base = spark.read.parquet(args.base_balls) if args.base_balls else None
     records = kafka_records(spark, args.brokers, args.topic, args.starting_offsets)
     query = start_live_job(spark, records, LiveTables(args.root), base_balls=base, scope=args.scope,
+                           target=args.target, overs=args.overs,
                            trigger={"processingTime": "0 seconds"})
     query.awaitTermination()
     return 0

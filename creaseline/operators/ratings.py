@@ -11,7 +11,9 @@ number of sequential steps is the number of slices, not of matches.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +43,44 @@ def _fold(ratings: dict, counts: dict, k: float, initial: float):
     return run
 
 
+def _season_ratings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Fold matches that arrive whole seasons at a time, in order; only one season's ratings are held."""
+    season, ratings, counts = None, {}, {}
+
+    def finished() -> pd.DataFrame:
+        return pd.DataFrame({"season": season, "team_key": list(ratings), "rating": list(ratings.values()),
+                             "matches": [counts[t] for t in ratings]})
+
+    for batch in batches:
+        for row in batch.itertuples(index=False):
+            if row.season != season:
+                if ratings:
+                    yield finished()
+                season, ratings, counts = row.season, {}, {}
+            home, away = ratings.get(row.home, INITIAL_RATING), ratings.get(row.away, INITIAL_RATING)
+            gain = K_FACTOR * (row.home_won - 1.0 / (1.0 + 10.0 ** ((away - home) / 400.0)))
+            ratings[row.home], ratings[row.away] = home + gain, away - gain
+            for team in (row.home, row.away):
+                counts[team] = counts.get(team, 0) + 1
+    if ratings:
+        yield finished()
+
+
+def season_elo_ratings(results: DataFrame) -> DataFrame:
+    """Rating and matches per team and season (UTC year of start_at), every season from the start.
+
+    Seasons are folded side by side. A match of a team against itself is left out.
+    """
+    # Years are counted on the UTC calendar, whatever the session's time zone.
+    year = F.year(F.date_add(F.lit("1970-01-01").cast("date"),
+                             F.floor(F.unix_micros("start_at") / F.lit(86_400_000_000)).cast("int")))
+    seasons = (results.filter(F.col("home") != F.col("away"))
+               .select(year.alias("season"), "start_at", "match_id", "home", "away", "home_won")
+               .repartition("season").sortWithinPartitions("season", "start_at", "match_id")
+               .select("season", "home", "away", "home_won"))
+    return seasons.mapInPandas(_season_ratings, "season int, team_key string, rating double, matches bigint")
+
+
 def elo_ratings(spark: SparkSession, results: DataFrame, slices: int | None = None,
                 k: float = K_FACTOR, initial: float = INITIAL_RATING) -> DataFrame:
     """Final rating and matches processed per team.

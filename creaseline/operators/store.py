@@ -127,6 +127,19 @@ def write_version(spark: SparkSession, rows: DataFrame, table_root: str,
     return f"{table_root.rstrip('/')}/{name}"
 
 
+def batch_root(table_root: str, batch_id: int) -> str:
+    """Where a batch job keeps the versions of one batch, of which readers see the newest."""
+    return f"{table_root.rstrip('/')}/batch-{int(batch_id)}"
+
+
+def read_current_batches(spark: SparkSession, table_root: str) -> DataFrame:
+    """All batches that ``write_version`` wrote below ``batch_root``, each in its current version."""
+    fs, _, jvm = _hadoop_fs(spark, table_root)
+    batches = fs.globStatus(jvm.org.apache.hadoop.fs.Path(table_root, "batch-*")) or []
+    versions = [current_version(spark, b.getPath().toString()) for b in batches]
+    return spark.read.parquet(*[v for v in versions if v])
+
+
 def clustered_for_lookup(balls: DataFrame, files: int | None = None) -> DataFrame:
     """Ball rows range-partitioned and sorted by match, innings, over and ball:
     few large files whose row-group statistics let match lookups skip data."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creaseline.functions.json_text import enclosed, is_number, last_key_wins, number_text, whole_value
 from creaseline.schemas import EVENT_FIELDS
 from creaseline.sources.topic import decode_values, once, value_text
 
@@ -36,21 +37,24 @@ def is_blank(c: Column) -> Column:
     return c.rlike(_BLANK)
 
 
-def _kind_ok(kind: str, schema: Column) -> Column:
+def _kind_ok(field: str, schema: Column) -> Column:
+    kind = FIELD_KINDS[field]
     if kind == "str":
         return schema == F.lit("STRING")
     if kind == "int":
-        return schema.isin("BIGINT", "BOOLEAN")
+        # Integers beyond 64 bits are parsed as other numbers; their text tells them from 1.0.
+        written = number_text(F.col("_raw"), field, F.col(f"_f_{field}"))
+        return schema.isin("BIGINT", "BOOLEAN") | (is_number(schema) & written.rlike("^-?[0-9]+$"))
     if kind == "bool":
         return schema == F.lit("BOOLEAN")
-    return (schema.isin("BIGINT", "DOUBLE", "BOOLEAN")) | schema.startswith("DECIMAL")
+    return is_number(schema) | (schema == F.lit("BOOLEAN"))
 
 
 def _as_number(field: Column, schema: Column) -> Column:
     """An int-compatible JSON value as a number, true=1 and false=0."""
     return (F.when(schema == F.lit("BOOLEAN"),
-                   F.try_variant_get(field, "$", "boolean").cast("decimal(38,0)"))
-            .otherwise(F.try_variant_get(field, "$", "decimal(38,0)")))
+                   F.try_variant_get(field, "$", "boolean").cast("double"))
+            .otherwise(F.try_variant_get(field, "$", "double")))
 
 
 def validate_event_schema(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -58,26 +62,30 @@ def validate_event_schema(messages: DataFrame, keep: list[str] | None = None) ->
 
     Walks the 13 fields in order: absent -> 'missing field: f', wrong JSON
     type -> 'invalid type for f: expected t'. Then the range rules. JSON
-    null counts as a wrong type; a value that is not a JSON object is
-    'malformed'. Returns ``keep`` columns plus valid and reason.
+    null counts as a wrong type; a value that is not one whole JSON object is
+    'malformed'. A repeated key takes its last value. Returns ``keep`` columns
+    plus valid and reason.
     """
     keep = keep if keep is not None else ["partition", "offset"]
-    v = F.try_parse_json(value_text("value"))
-    df = messages.select(*keep, once(v.alias("_v")))
+    last_key_wins(messages.sparkSession)
+    raw = F.col("_raw")
+    df = (messages.select(*keep, once(value_text("value").alias("_raw")))
+          .select(*keep, "_raw", once(F.try_parse_json(enclosed(raw)).alias("_parsed")))
+          .select(*keep, "_raw", once(whole_value(F.col("_parsed"), raw).alias("_v"))))
     fields = {f: F.variant_get(F.col("_v"), f"$['{f}']", "variant") for f in EVENT_FIELDS}
     df = df.select(
-        *keep,
+        *keep, "_raw",
         F.schema_of_variant(F.col("_v")).alias("_root"),
         *[fields[f].alias(f"_f_{f}") for f in EVENT_FIELDS],
     ).select(
-        *keep, "_root", *[f"_f_{f}" for f in EVENT_FIELDS],
+        *keep, "_raw", "_root", *[f"_f_{f}" for f in EVENT_FIELDS],
         *[F.schema_of_variant(F.col(f"_f_{f}")).alias(f"_t_{f}") for f in EVENT_FIELDS],
     )
     checks = [F.when(F.col("_root").isNull() | ~F.col("_root").startswith("OBJECT"), F.lit("malformed"))]
     for f in EVENT_FIELDS:
         t = F.col(f"_t_{f}")
         checks.append(F.when(t.isNull(), F.lit(f"missing field: {f}")))
-        checks.append(F.when(~_kind_ok(FIELD_KINDS[f], t),
+        checks.append(F.when(~_kind_ok(f, t),
                              F.lit(f"invalid type for {f}: expected {FIELD_KINDS[f]}")))
     num = {f: _as_number(F.col(f"_f_{f}"), F.col(f"_t_{f}")) for f in ("innings", "ball", "runs", "timestamp")}
     checks += [

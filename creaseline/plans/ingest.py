@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creaseline.operators.scan import ordered_scan
+from creaseline.operators.store import batch_root, write_version
 from creaseline.operators.validation import classify_messages, validate_event_schema as check_values
 from creaseline.plans import common
 from creaseline.sources.feed import normalize_entries, range_reject, scan_polls
@@ -63,14 +64,30 @@ def poll_rejects(polls: DataFrame) -> DataFrame:
     scanned = scan_polls(polls, keep=["poll_id", "match_id", "polled_at", "body"])
     fetch = scanned.filter(F.col("outcome").isin("transport_error", "http_error", "malformed")).select(
         "match_id", F.lit("fetch").alias("stage"), F.col("outcome").alias("reason"), F.col("body").alias("raw"))
-    normalized = normalize_entries(scanned)
-    bad_entries = normalized.filter(F.col("reason") != F.lit("ok")).select(
-        F.lit(None).cast("string").alias("match_id"), F.lit("normalize").alias("stage"), "reason",
-        F.lit(None).cast("string").alias("raw"))
-    ok = normalized.filter(F.col("reason") == F.lit("ok"))
-    out_of_range = ok.select("match_id", F.lit("validate").alias("stage"), range_reject(ok).alias("reason"),
-                             F.lit(None).cast("string").alias("raw")).filter(F.col("reason").isNotNull())
-    return fetch.unionByName(bad_entries).unionByName(out_of_range)
+    normalized = normalize_entries(scanned, carry=("match_id", "body"))
+    uncoercible = F.col("reason") != F.lit("ok")
+    entries = normalized.select(
+        F.col("_match_id").alias("match_id"),
+        F.when(uncoercible, F.lit("normalize")).otherwise(F.lit("validate")).alias("stage"),
+        F.when(uncoercible, F.col("reason")).otherwise(range_reject(normalized)).alias("reason"),
+        F.col("_body").alias("raw"))
+    return fetch.unionByName(entries.filter(F.col("reason").isNotNull()))
+
+
+def publish_polls(spark: SparkSession, tables_dir: str, root: str, batch_id: int, topic: str = DEFAULT_TOPIC) -> None:
+    """The producer over landed polls as one batch: records to ``root/topic``, rejects to ``root/rejects``.
+
+    A rerun with the same batch id takes the place of the earlier run.
+    """
+    polls = common.polls(spark, tables_dir)
+    write_version(spark, topic_records(published_events(polls), topic), batch_root(f"{root}/topic", batch_id))
+    write_version(spark, poll_rejects(polls), batch_root(f"{root}/rejects", batch_id))
+
+
+def quarantine_messages(spark: SparkSession, tables_dir: str, root: str, batch_id: int) -> None:
+    """Write the topic's rejected records with stage, reason and raw text as one batch under ``root``."""
+    rejects = ball_message_rejects(spark, tables_dir).filter(F.col("reason") != F.lit("ok"))
+    write_version(spark, rejects, batch_root(root, batch_id))
 
 
 def validate_event_schema(spark: SparkSession, tables_dir: str) -> DataFrame:

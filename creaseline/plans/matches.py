@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from creaseline.functions.names import PLACEHOLDER_NAMES, normalize_format, strip_spaces, team_key
 from creaseline.operators import innings as inn
+from creaseline.operators.ratings import elo_ratings, season_elo_ratings
 from creaseline.plans import common
 
 MATCH_INFO_COLUMNS = ["match_id", "series", "match_format", "overs_per_side", "home_team", "away_team",
@@ -71,19 +72,25 @@ def team_results_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def team_elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Elo ratings per team from completed matches with a recorded winner,
-    updated match by match in start time order (ties by match id)."""
-    from creaseline.operators.ratings import elo_ratings
-
+def decided_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed matches with a recorded winner, with both sides' team keys."""
     cur = current_matches(common.match_info(spark, tables_dir)).filter(
         (F.col("status") == "complete") & F.col("winner").isin("home", "away"))
     keys = _team_keys(team_sides(cur)).select("team", "team_key")
     home = keys.select(F.col("team").alias("home_team"), F.col("team_key").alias("home"))
     away = keys.select(F.col("team").alias("away_team"), F.col("team_key").alias("away"))
-    results = cur.join(home, "home_team").join(away, "away_team").select(
+    return cur.join(home, "home_team").join(away, "away_team").select(
         "start_at", "match_id", "home", "away", (F.col("winner") == "home").cast("double").alias("home_won"))
-    return elo_ratings(spark, results)
+
+
+def team_elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Elo ratings per team, updated match by match in start time order (ties by match id)."""
+    return elo_ratings(spark, decided_matches(spark, tables_dir))
+
+
+def team_elo_ratings_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Elo ratings per team that start afresh each season, so that seasons are rated in parallel."""
+    return season_elo_ratings(decided_matches(spark, tables_dir))
 
 
 def innings_runs(balls: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from creaseline.operators.analytics import analytics_documents
 from creaseline.operators.dedup import new_stored_rows
-from creaseline.operators.store import cache_keys, clustered_for_lookup, merge_documents, write_version
+from creaseline.operators.store import batch_root, cache_keys, clustered_for_lookup, merge_documents, write_version
 from creaseline.plans import common
 from creaseline.schemas import STORED_BALL_COLUMNS
 
@@ -22,6 +22,14 @@ def ball_event_store_append(spark: SparkSession, tables_dir: str, batch_id=None)
     return new_stored_rows(common.stored_balls(spark, tables_dir), common.messages(spark, tables_dir), bid)
 
 
+def append_to(spark: SparkSession, tables_dir: str, table_root: str, batch_id: int) -> str:
+    """Write the new balls as one batch of the table under ``table_root``.
+
+    A rerun with the same batch id takes the place of the earlier run.
+    """
+    return write_version(spark, ball_event_store_append(spark, tables_dir, batch_id), batch_root(table_root, batch_id))
+
+
 def ball_store_backfill(spark: SparkSession, tables_dir: str, batch_id=None) -> DataFrame:
     """The whole ball table rebuilt from the stored table plus the retained topic."""
     stored = common.stored_balls(spark, tables_dir).select(*STORED_BALL_COLUMNS)
@@ -64,6 +72,11 @@ def match_analytics_upsert(spark: SparkSession, tables_dir: str, as_of=None, bat
     return merge_documents(docs, fresh)
 
 
+def upsert_to(spark: SparkSession, tables_dir: str, table_root: str, as_of=None, batch_id=None) -> str:
+    """Write the merged analytics collection as a new version and swap it in: one document per match."""
+    return write_version(spark, match_analytics_upsert(spark, tables_dir, as_of, batch_id), table_root)
+
+
 def cache_invalidation_feed(spark: SparkSession, tables_dir: str, batch_id=None) -> DataFrame:
     """Cache keys made stale by the batch of accepted topic events."""
     bid = batch_id if batch_id is not None else common.next_batch_id(spark, tables_dir)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creaseline.functions.json_text import enclosed, is_number, last_key_wins, whole_value
 from creaseline.operators.validation import is_blank
 from creaseline.sources.topic import once
 
@@ -19,7 +20,7 @@ ENTRY_DEFAULTS = {
     "batsmanName": "Unknown Batter", "bowlerName": "Unknown Bowler",
 }
 # Order in which uncoercible keys are reported.
-COERCE_ORDER = ["inningsId", "ballNbr", "runs", "overNumber", "isWicket"]
+COERCE_ORDER = ["overNumber", "runs", "isWicket", "inningsId", "ballNbr"]
 
 OUTCOMES = ("transport_error", "http_error", "empty", "malformed", "ok")
 
@@ -38,9 +39,13 @@ def scan_polls(polls: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """
     keep = keep if keep is not None else ["poll_id", "match_id", "polled_at"]
     blank = F.col("body").isNull() | is_blank(F.col("body"))
-    parsed = polls.select(*keep, "http_status", blank.alias("_blank"),
-                          once(F.when(blank, F.parse_json(F.lit("{}")))
-                               .otherwise(F.try_parse_json("body")).alias("_payload")))
+    last_key_wins(polls.sparkSession)
+    texts = polls.select(*keep, "http_status", blank.alias("_blank"),
+                         once(F.when(blank, F.lit("{}")).otherwise(F.col("body")).alias("_text")))
+    text = F.col("_text")
+    parsed = (texts.select(*keep, "http_status", "_blank", "_text",
+                           once(F.try_parse_json(enclosed(text)).alias("_parsed")))
+              .select(*keep, "http_status", "_blank", once(whole_value(F.col("_parsed"), text).alias("_payload"))))
     root = F.schema_of_variant("_payload")
     listed = F.variant_get(F.col("_payload"), "$.commentaryList", "variant")
     list_kind = F.schema_of_variant(listed)
@@ -58,26 +63,22 @@ def scan_polls(polls: DataFrame, keep: list[str] | None = None) -> DataFrame:
         "_payload")
 
 
-def _is_number(kind: Column) -> Column:
-    return kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
-
-
 def _coerce_int(v: Column, k: Column, default: int) -> Column:
     """int(): numbers truncate toward zero, booleans count 1/0, integer text
     counts, an absent key takes the default; anything else is null."""
     text = F.try_variant_get(v, "$", "string")
     return (F.when(k.isNull(), F.lit(default))
             .when(k == F.lit("BIGINT"), F.try_variant_get(v, "$", "int"))
-            .when(_is_number(k), F.try_variant_get(v, "$", "double").try_cast("int"))
+            .when(is_number(k), F.try_variant_get(v, "$", "double").try_cast("int"))
             .when(k == F.lit("BOOLEAN"), F.try_variant_get(v, "$", "boolean").cast("int"))
             .when((k == F.lit("STRING")) & text.rlike(_INT_TEXT), F.trim(text).try_cast("int")))
 
 
 def _coerce_float(v: Column, k: Column, default: float) -> Column:
+    """A number or numeric text; an absent key takes the default; anything else is null."""
     text = F.try_variant_get(v, "$", "string")
     return (F.when(k.isNull(), F.lit(default))
-            .when(_is_number(k), F.try_variant_get(v, "$", "double"))
-            .when(k == F.lit("BOOLEAN"), F.try_variant_get(v, "$", "boolean").cast("double"))
+            .when(is_number(k), F.try_variant_get(v, "$", "double"))
             .when((k == F.lit("STRING")) & text.rlike(_FLOAT_TEXT), F.trim(text).try_cast("double")))
 
 
@@ -86,7 +87,7 @@ def _coerce_flag(v: Column, k: Column, default: bool) -> Column:
     return (F.when(k.isNull(), F.lit(default))
             .when(k == F.lit("VOID"), F.lit(False))
             .when(k == F.lit("BOOLEAN"), F.try_variant_get(v, "$", "boolean"))
-            .when(_is_number(k), F.try_variant_get(v, "$", "double") != F.lit(0.0))
+            .when(is_number(k), F.try_variant_get(v, "$", "double") != F.lit(0.0))
             .when((k == F.lit("STRING")) & text.isin("true", "false"), text == F.lit("true")))
 
 
@@ -95,35 +96,40 @@ def _name(v: Column, k: Column, default: str) -> Column:
             .when(k == F.lit("STRING"), F.try_variant_get(v, "$", "string"))
             .when(k == F.lit("BOOLEAN"),
                   F.when(F.try_variant_get(v, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
-            .when(_is_number(k), F.try_variant_get(v, "$", "string"))
+            .when(is_number(k), F.try_variant_get(v, "$", "string"))
             .otherwise(F.to_json(v)))
 
 
 def event_id(match_id: Column, innings: Column, over: Column, ball: Column) -> Column:
-    """``match_id:innings:over:ball`` with the over printed as a float (12 -> 12.0)."""
-    return F.concat_ws(":", match_id, innings.cast("string"), over.cast("double").cast("string"),
-                       ball.cast("string"))
+    """``match_id:innings:over:ball`` with the over as a plain decimal (12 -> 12.0, never 1.0E-4)."""
+    shortest = over.cast("double").cast("string")
+    zeros_off = F.regexp_replace(shortest.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    plain = F.when(shortest.contains("E"), F.coalesce(zeros_off, shortest)).otherwise(shortest)
+    return F.concat_ws(":", match_id, innings.cast("string"), plain, ball.cast("string"))
 
 
-def normalize_entries(scanned: DataFrame) -> DataFrame:
+def normalize_entries(scanned: DataFrame, carry: tuple[str, ...] = ("polled_at",)) -> DataFrame:
     """One normalized ball event per usable poll (outcome ok, entries > 0).
 
     Entry 0 of commentaryList is the newest ball. Keys are coerced as the
     producer does; an entry that cannot be coerced gets reason
-    'uncoercible <key>' and null event columns.
+    'uncoercible <key>' and null event columns. The columns in ``carry`` go
+    along unchanged, with an underscore before their names.
     """
+    carried = [f"_{c}" for c in carry]
     usable = scanned.filter((F.col("outcome") == F.lit("ok")) & (F.col("entry_count") > 0))
     entry = F.variant_get(F.col("_payload"), "$.commentaryList[0]", "variant")
-    e = usable.select("poll_id", "match_id", "polled_at", once(entry.alias("_entry")))
+    e = usable.select("poll_id", "match_id", "polled_at", *[F.col(c).alias(f"_{c}") for c in carry],
+                      once(entry.alias("_entry")))
     keys = list(ENTRY_DEFAULTS)
     get = {k: F.variant_get(F.col("_entry"), f"$['{k}']", "variant") for k in keys}
-    parts = e.select("poll_id", "match_id", "polled_at",
+    parts = e.select("poll_id", "match_id", "polled_at", *carried,
                      once(*[get[k].alias(f"_v_{k}") for k in keys],
                           *[F.schema_of_variant(get[k]).alias(f"_k_{k}") for k in keys]))
     v = {k: F.col(f"_v_{k}") for k in keys}
     t = {k: F.col(f"_k_{k}") for k in keys}
     coerced = parts.select(
-        "poll_id", "match_id", "polled_at",
+        "poll_id", "match_id", "polled_at", *carried,
         _coerce_int(v["inningsId"], t["inningsId"], 1).alias("innings"),
         _coerce_int(v["ballNbr"], t["ballNbr"], 0).alias("ball"),
         _coerce_int(v["runs"], t["runs"], 0).alias("runs"),
@@ -156,7 +162,7 @@ def normalize_entries(scanned: DataFrame) -> DataFrame:
         keep(F.col("runs") == 0).alias("is_dot"),
         keep(F.lit("legal")).alias("delivery_type"),
         keep(F.unix_millis("polled_at")).alias("timestamp"),
-        F.col("polled_at").alias("_polled_at"),
+        *carried,
     )
 
 

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creaseline.functions.json_text import parse_fields, string_field, whole_fields
 from creaseline.schemas import BALL_EVENT, EVENT_FIELDS
 
 DEFAULT_TOPIC = "live.ball.events"
+TEXT_FIELDS = [f.name for f in BALL_EVENT.fields if f.dataType.simpleString() == "string"]
 
 
 def value_text(value: Column | str = "value") -> Column:
@@ -25,14 +27,19 @@ def decode_values(messages: DataFrame, keep: list[str] | None = None) -> DataFra
     """Parse each record value into the 13 typed ball-event fields.
 
     A field is null when absent, JSON null, or of the wrong JSON type
-    (integers must be JSON integers in range, flags JSON booleans); a value
-    that is not a JSON object gives all 13 fields null. Keeps the columns in
+    (integers must be JSON integers in range, flags JSON booleans, texts JSON
+    strings or numbers); a value that is not one whole JSON object gives all
+    13 fields null. A repeated key takes its last value. Keeps the columns in
     ``keep`` (default partition and offset) and adds ``raw`` (value text).
     """
     keep = keep if keep is not None else ["partition", "offset"]
     text = messages.select(*keep, once(value_text("value").alias("raw")))
-    parsed = text.select(*keep, "raw", once(F.from_json("raw", BALL_EVENT).alias("_e")))
-    return parsed.select(*keep, "raw", *[F.col("_e")[f].alias(f) for f in EVENT_FIELDS])
+    raw = F.col("raw")
+    parsed = text.select(*keep, "raw", once(parse_fields(raw, BALL_EVENT).alias("_parsed")))
+    event = parsed.select(*keep, "raw", once(whole_fields(F.col("_parsed"), raw).alias("_e")))
+    return event.select(*keep, "raw", *[
+        (string_field(raw, f, F.col("_e")[f]) if f in TEXT_FIELDS else F.col("_e")[f]).alias(f)
+        for f in EVENT_FIELDS])
 
 
 def once(*named: Column) -> Column:

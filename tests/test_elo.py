@@ -1,5 +1,6 @@
 """Elo ratings against the recurrence run in plain Python."""
 
+import datetime as dt
 from collections import defaultdict
 
 import pytest
@@ -32,7 +33,6 @@ def test_elo_matches_python(spark, data_root, scale):
 
 
 def test_slicing_does_not_change_ratings(spark):
-    import datetime as dt
     base = dt.datetime(2025, 1, 1)
     rows = [(base + dt.timedelta(days=i // 2), f"m{i:04d}", f"t{i % 5}", f"t{(i * 3 + 1) % 7}", float(i % 3 == 0))
             for i in range(300) if i % 5 != (i * 3 + 1) % 7]
@@ -40,3 +40,16 @@ def test_slicing_does_not_change_ratings(spark):
     one = {r.team_key: (r.rating, r.matches) for r in elo_ratings(spark, df, slices=1).collect()}
     many = {r.team_key: (r.rating, r.matches) for r in elo_ratings(spark, df, slices=13).collect()}
     assert one == many == python_elo(rows)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_each_season_starts_afresh(spark, data_root, scale):
+    d = f"{data_root}/{scale}"
+    seasons = defaultdict(list)
+    for r in matches.decided_matches(spark, d).collect():
+        if r.home != r.away:
+            utc = dt.datetime.fromtimestamp(r.start_at.timestamp(), dt.timezone.utc)
+            seasons[utc.year].append((utc, r.match_id, r.home, r.away, r.home_won))
+    expected = {(s, t): v for s, rows in seasons.items() for t, v in python_elo(rows).items()}
+    got = {(r.season, r.team_key): (r.rating, r.matches) for r in matches.team_elo_ratings_by_season(spark, d).collect()}
+    assert got == expected

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 from pyref import FIELDS, accepted_records, decode
-from test_analytics_python import document
+from test_analytics_python import documents_of
 from test_producer_python import normalize
 
 from creaseline.plans import analytics, common, ingest, store
@@ -78,7 +78,7 @@ def test_batch_scope_analytics(spark, tables):
     got = {r.match_id: (r.pressure_index, r.win_probability.home, r.win_probability.away, r.current_run_rate,
                         r.required_run_rate, r.momentum_state, r.projected_score, r.commentary)
            for r in analytics.match_analytics(spark, tables, as_of="2026-01-01").collect()}
-    assert got == {m: document(*v) for m, v in t.items()}
+    assert got == documents_of(spark, {m: (*v, 180, 20) for m, v in t.items()})
 
 
 def test_reject_summary(spark, tables):

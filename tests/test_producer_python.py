@@ -17,6 +17,8 @@ def to_int(v):
 
 
 def to_float(v):
+    if isinstance(v, bool):
+        raise ValueError
     if isinstance(v, (int, float, str)):
         return float(v)
     raise ValueError
@@ -36,9 +38,9 @@ def to_flag(v):
 
 def normalize(poll_id, match_id, polled_ms, entry):
     out = {}
-    for key, col, fn, default in [("inningsId", "innings", to_int, 1), ("ballNbr", "ball", to_int, 0),
-                                  ("runs", "runs", to_int, 0), ("overNumber", "over", to_float, 0.0),
-                                  ("isWicket", "is_wicket", to_flag, False)]:
+    for key, col, fn, default in [("overNumber", "over", to_float, 0.0), ("runs", "runs", to_int, 0),
+                                  ("isWicket", "is_wicket", to_flag, False), ("inningsId", "innings", to_int, 1),
+                                  ("ballNbr", "ball", to_int, 0)]:
         try:
             out[col] = fn(entry[key]) if key in entry else default
         except (ValueError, TypeError):

@@ -45,6 +45,14 @@ VALIDATION_CASES = [
     (variant({"innings": "1"}, drop=["bowler"]), "invalid type for innings: expected int"),
     (variant({"innings": 0}, drop=["timestamp"]), "missing field: timestamp"),
     (variant({"innings": 0, "runs": -1}), "innings must be positive"),
+    (variant({"timestamp": 10**20}), "ok"),
+    (variant({"runs": 10**40}), "ok"),
+    (variant().replace("1704067207179", "1" + "0" * 20 + ".0"), "invalid type for timestamp: expected int"),
+    (variant()[:-1] + ', "runs": -1}', "runs cannot be negative"),
+    (variant() + " x", "malformed"),
+    (variant() + variant(), "malformed"),
+    (variant() + ", " + variant(), "malformed"),
+    (variant().replace('"', "'"), "malformed"),
     ("{bad", "malformed"),
     ("[1, 2]", "malformed"),
     ("", "malformed"),
@@ -79,6 +87,22 @@ def test_decode_nulls_bad_fields_only(spark):
     assert rows[10].batsman == "caf�"
 
 
+def test_decode_reads_whole_objects_with_their_types(spark):
+    whole = variant()
+    values = [whole + " x", whole + whole, whole + "," + whole, whole + "]", whole.replace('"', "'"),
+              whole[:-1] + ', "runs": 4}', variant({"over": "NaN", "batsman": True, "bowler": {"a": 1}}),
+              variant({"batsman": "true", "bowler": "[x", "match_id": "1.50"}),
+              whole.replace('"bat0"', "12.50").replace('"bowl0"', "[1]"), " " + whole + "\n"]
+    rows = {r.offset: r for r in decode_values(records(spark, values)).collect()}
+    for i in range(5):
+        assert all(rows[i][f] is None for f in BASE), values[i]
+    assert rows[5].runs == 4
+    assert (rows[6].over, rows[6].batsman, rows[6].bowler, rows[6].runs) == (None, None, None, 1)
+    assert (rows[7].batsman, rows[7].bowler, rows[7].match_id) == ("true", "[x", "1.50")
+    assert (rows[8].batsman, rows[8].bowler) == ("12.50", None)
+    assert rows[9].match_id == "m1"
+
+
 def test_reject_rules_and_stages(spark):
     values = [variant(), "{bad", variant(drop=["runs"]), variant({"innings": "2"}), variant({"match_id": "　"}),
               variant({"innings": 0, "runs": -1}), variant({"timestamp": -5}), variant({"batsman": None}),
