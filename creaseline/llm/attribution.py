@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.llm.common import documents, in_slices, narrowed, ships_with_tasks
-from creaseline.llm.tokens import tokenizer_path
+from creaseline.llm.tokens import SpanEncoder, tokenizer_path, word_encoder
 
 TOKENIZER = "byte_bpe_50k.json"
 COUNTS = "doc_id long, section long, char_start long, char_end long, n_tokens long"
@@ -54,20 +54,14 @@ def section_token_counts(docs: DataFrame, tokenizer: str | None = None) -> DataF
     path = tokenizer or tokenizer_path(TOKENIZER)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import os
-
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Tokenizer.from_file(path)
-        encoder.encode_special_tokens = True
+        encoder = word_encoder(path, SpanEncoder)
         for batch in batches:
             keys, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
             for a, b in in_slices(texts, 200_000):
                 columns = [[], [], [], [], []]
-                for key, text, coded in zip(keys[a:b], texts[a:b], encoder.encode_batch(texts[a:b], add_special_tokens=False), strict=True):
+                for key, text in zip(keys[a:b], texts[a:b], strict=True):
                     starts = line_starts(text)
-                    counts = tokens_by_section(np.array(coded.offsets, "i8").reshape(-1, 2), starts, len(text))
+                    counts = tokens_by_section(encoder.spans(text), starts, len(text))
                     for column, values in zip(columns, ([key] * len(starts), range(len(starts)), starts.tolist(), [*starts[1:].tolist(), len(text)], counts.tolist()), strict=True):
                         column.extend(values)
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "section", "char_start", "char_end", "n_tokens"])

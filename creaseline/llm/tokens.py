@@ -70,15 +70,42 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
 
 
-def word_encoder(path: str) -> WordEncoder:
+class SpanEncoder:
+    """Finds the character spans of a text's tokens, looked up by word as in ``WordEncoder``."""
+
+    def __init__(self, path: str, keep: int = 1_000_000) -> None:
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.plain = Tokenizer.from_file(path)
+        self.plain.encode_special_tokens = True
+        self.keep, self.known = keep, {}
+
+    def spans(self, text: str) -> np.ndarray:
+        """Each token's first character and the one after its last."""
+        if len(self.known) > self.keep:
+            self.known = {}
+        pieces = PIECE.findall(text)
+        new = list(set(pieces).difference(self.known))
+        for piece, coded in zip(new, self.plain.encode_batch(new, add_special_tokens=False), strict=True):
+            self.known[piece] = np.array(coded.offsets, "i8").tobytes()
+        found = [self.known[p] for p in pieces]
+        within = np.frombuffer(b"".join(found), "i8").reshape(-1, 2)
+        ends = np.cumsum(np.fromiter(map(len, pieces), "i8", len(pieces)))
+        starts = np.append(0, ends)[:-1] if len(ends) else ends
+        return within + np.repeat(starts, np.fromiter(map(len, found), "i8", len(found)) // 16)[:, None]
+
+
+def word_encoder(path: str, kind: type = WordEncoder) -> WordEncoder | SpanEncoder:
     """The encoder of this worker process, with the words that it learned in earlier tasks.
 
     Code shipped with a task starts anew each time, so encoders are kept in a module of their own.
     """
     kept = vars(sys.modules.setdefault("creaseline_word_encoders", types.ModuleType("creaseline_word_encoders")))
-    if path not in kept:
-        kept[path] = WordEncoder(path)
-    return kept[path]
+    name = f"{kind.__name__} {path}"
+    if name not in kept:
+        kept[name] = kind(path)
+    return kept[name]
 
 
 def end_marked(ids: bytes, end_id: int) -> bytes:
