@@ -37,9 +37,9 @@ def decode_values(messages: DataFrame, keep: list[str] | None = None) -> DataFra
     raw = F.col("raw")
     parsed = text.select(*keep, "raw", once(parse_fields(raw, BALL_EVENT).alias("_parsed")))
     event = parsed.select(*keep, "raw", once(whole_fields(F.col("_parsed"), raw).alias("_e")))
-    return event.select(*keep, "raw", *[
+    return event.select(*keep, "raw", once(*[
         (string_field(raw, f, F.col("_e")[f]) if f in TEXT_FIELDS else F.col("_e")[f]).alias(f)
-        for f in EVENT_FIELDS])
+        for f in EVENT_FIELDS]))
 
 
 def once(*named: Column) -> Column:
