@@ -1,8 +1,8 @@
 """Keep documents whose characters and common words are distributed as is usual in their language.
 
 Each document's shares of character classes and of its language's most common words are compared
-with the language's average by Jensen-Shannon distance. Short documents are judged on characters
-only, since a few words say little about frequencies.
+with the language's median by Jensen-Shannon distance. One large source can't move a median far.
+Short documents are judged on characters only, since a few words say little about frequencies.
 """
 
 from __future__ import annotations
@@ -84,10 +84,13 @@ def divergence(names: list[str]) -> Column:
     return F.sqrt(F.greatest(total(terms) / 2, F.lit(0.0)))
 
 
-def compared(counts: DataFrame, references: Column) -> DataFrame:
-    """Both distances of each document from its language's average over the documents in ``references``."""
-    usual = counts.where(references).groupBy("language").agg(
-        *(F.avg(F.col(n) / total([F.col(m) for m in names])).alias(f"usual_{n}") for names in (CHARACTERS, WORDS) for n in names))
+def compared(counts: DataFrame) -> DataFrame:
+    """Both distances of each document from the medians of its language's documents that don't fail."""
+    # Rounded shares have few different values, so that exact medians need little memory.
+    share = lambda name, names: F.round(F.col(name) / total([F.col(n) for n in names]), 4)
+    both = [(name, names) for names in (CHARACTERS, WORDS) for name in names]
+    medians = counts.where(~F.col("base_failed")).groupBy("language").agg(*(F.percentile(share(*b), 0.5).alias(b[0]) for b in both))
+    usual = medians.select("language", *(F.try_divide(F.col(name), total([F.col(n) for n in names])).alias(f"usual_{name}") for name, names in both))
     # One row for each language in COMMON_WORDS and one for all others.
     return counts.join(F.broadcast(usual), "language", "left").select(
         counts["*"], divergence(CHARACTERS).alias("character_distance"), divergence(WORDS).alias("word_distance"))
@@ -98,16 +101,14 @@ def judged(docs: DataFrame) -> DataFrame:
 
     A document fails at once with under 50 words, or if over half its words lie in repeated
     three-word windows. Null texts count as empty. Languages without a word list, and null ones,
-    share one reference and are judged on characters only. References are averages over all
-    documents that don't fail, taken again without those that lie far from the first average.
+    share one reference and are judged on characters only.
     """
     counts = saved(measured(docs), "text-counts").withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
     limit = lambda least, more: least + F.try_divide(F.lit(more), "n_words")
     usual = (F.col("character_distance") <= limit(*MAX_CHARACTERS)) & (
         (F.col("language") == "") | (F.col("n_words") < MIN_COUNTED) | (F.col("word_distance") <= limit(*MAX_WORDS)))
-    first = compared(counts, ~F.col("base_failed")).withColumn("near", ~F.col("base_failed") & usual).drop("character_distance", "word_distance")
-    return compared(first, F.col("near")).withColumn("kept", ~F.col("base_failed") & F.coalesce(usual, F.lit(True)))
+    return compared(counts).withColumn("kept", ~F.col("base_failed") & F.coalesce(usual, F.lit(True)))
 
 
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
