@@ -1,18 +1,20 @@
 """Find licence notices in texts and name their family.
 
-A logistic regression over word n-grams, trained on the notices below and on ordinary
-paragraphs, proposes a family for each paragraph or none. How sure it must be is calibrated on
-training rows held back. A proposal counts as confirmed if the paragraph also resembles one of
-the family's notices.
+Overlapping windows of each paragraph are scored by logistic regressions over word n-grams, one
+for each family, trained on the notices below and on ordinary
+paragraphs. How sure they must be is calibrated on training rows held back. A family counts as confirmed if the words that tell it from all others
+are there and the text resembles one of its notices.
 """
 
 from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +56,20 @@ NOTICES = {
     "CC0": ["Released under CC0 1.0.", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
     "all rights reserved": ["Copyright 2020. All rights reserved.", "All rights reserved. No part of this publication may be reproduced without written permission."],
 }
+#: What tells a family from all others, in lower-case words with single blanks and 0 for each number.
+TELLING = {family: re.compile(rf"(?<!\S)(?:{words})(?!\S)") for family, words in {
+    "Apache": r"apache (?:software )?licen[cs]e|apache 0 0",
+    "MIT": r"mit licen[cs]ed?|any person obtaining a copy of this software",
+    "BSD": r"bsd(?:-style| 0 clause)?(?: licen[cs]e)?|redistribution and use in source and binary forms",
+    "GPL": r"gnu general public licen[cs]e|gnu gpl|gplv? 0",
+    "LGPL": r"(?:lesser|library) general public licen[cs]e|lgplv?",
+    "AGPL": r"affero general public licen[cs]e|agplv?",
+    "MPL": r"mozilla public licen[cs]e|mpl 0",
+    "CC BY": r"(?:cc[ -]by|creative commons attribution)(?! (?:nc|nd|sa|non|no|share)\b)",
+    "CC BY-SA": r"cc[ -]by[ -]sa|creative commons attribution[ -]share-?alike",
+    "CC BY-NC": r"(?:cc[ -]by[ -]nc|creative commons attribution[ -]non-?commercial)(?! (?:nd|sa|no|share))",
+    "CC0": r"cc 0|waived all copyright and related",
+    "all rights reserved": r"all rights reserved"}.items()}
 #: Sentences that speak of licences but grant none; written for the training of class "none".
 NO_NOTICES = [
     "You need a driving license to rent a car.", "The license fee is due in May.", "Read the terms of the contract before you sign.",
@@ -63,8 +79,12 @@ NO_NOTICES = [
     "Copyright law is general and public.", "All members reserved a seat.", "The Apache helicopter landed."]
 WORD = re.compile(r"[^\W\d_]+(?:-[^\W\d_]+)*|\d+")
 VERSION = re.compile(r"\d+(?:\.\d+)+|(?<=version )\d+", re.IGNORECASE)
+PARAGRAPH_END = re.compile(r"\n[^\S\n]*\n\s*")
+LINE_END = re.compile(r"\n")
+SENTENCE_END = re.compile(r"[.!?]\s++(?!\d)")
 SIMILAR = 0.6
-NONE = "none"
+#: Words of a window, and how far the next one starts after it.
+WINDOW, STEP = 40, 20
 
 ships_with_tasks(__name__)
 
@@ -82,9 +102,21 @@ def pairs(tokens: list[str]) -> set[tuple[str, str]]:
     return set(zip(tokens, tokens[1:], strict=False))
 
 
+def similarity(texts: list[str], family: str) -> float:
+    """The largest share of word pairs that one of ``texts`` and a notice of the family have in common."""
+    return max(len(own & p) / max(min(len(own), len(p)), 1) for own in (pairs(words(t)) for t in texts)
+               for p in (pairs(words(n)) for n in NOTICES[family]))
+
+
+def part(bounds: list[int], at: int) -> tuple[int, int]:
+    """The neighbours in ``bounds``, which are in order, between which place ``at`` lies."""
+    i = bisect_right(bounds, at)
+    return bounds[i - 1], bounds[i]
+
+
 @dataclass
 class NoticeModel:
-    """Weights by n-gram, one for each class; the last class is ``none``."""
+    """Weights by n-gram, one for each family."""
 
     classes: list[str]
     weights: dict[str, np.ndarray]
@@ -92,35 +124,68 @@ class NoticeModel:
     slope: float = 1.0
     shift: float = 0.0
 
-    def lead(self, tokens: list[str]) -> tuple[int, float]:
-        """The likeliest family and its log odds against ``none``."""
-        known = [self.weights[g] for g in ngrams(tokens) if g in self.weights]
-        scores = self.bias + sum(known)
-        best = int(np.argmax(scores[:-1]))
-        return best, float(scores[best] - scores[-1])
+    def probabilities(self, tokens: list[str]) -> np.ndarray:
+        """How likely a window holds a notice of each class."""
+        scores = self.bias + sum(self.weights[g] for g in ngrams(tokens) if g in self.weights)
+        return 1 / (1 + np.exp(-self.slope * scores - self.shift))
+
+    def notices(self, text: str) -> Iterator[dict]:
+        """Line, family, version, probability, similarity and confirmation of each notice in a text."""
+        start = line = 0
+        for end in [*PARAGRAPH_END.finditer(text), None]:
+            paragraph = text[start:end.start() if end else len(text)]
+            if any(t in self.weights for t in words(paragraph)):  # every notice has a word of its own
+                for at, found in sorted(self.found(paragraph), key=lambda f: (f[0], f[1]["family"])):
+                    yield {"paragraph": line + at, **found}
+            if end:
+                line += text.count("\n", start, end.end())
+                start = end.end()
 
-    def notice(self, text: str) -> dict | None:
-        """Family, version, probability, similarity and confirmation of a paragraph that is taken for a notice."""
+    def found(self, text: str) -> Iterator[tuple[int, dict]]:
+        """Notices in a paragraph, each with its line."""
+        places = [m.start() for m in WORD.finditer(text)]
         tokens = words(text)
-        if not any(t in self.weights for t in tokens):  # every notice has a word of its own
-            return None
-        best, odds = self.lead(tokens)
-        probability = float(1 / (1 + np.exp(-self.slope * odds - self.shift)))
-        if probability < 0.5:
-            return None
-        own, family, version = pairs(tokens), self.classes[best], VERSION.search(text)
-        close = max(len(own & p) / max(min(len(own), len(p)), 1) for p in (pairs(words(n)) for n in NOTICES[family]))
-        return {"family": family, "version": version and version[0], "probability": probability, "similarity": close, "confirmed": close >= SIMILAR}
+        spans = {}  # by class: first word, end and probability of windows that pass, joined where they overlap
+        for first in range(0, max(len(tokens) - STEP, 1), STEP):
+            window = tokens[first:first + WINDOW]
+            if any(t in self.weights for t in window):
+                p = self.probabilities(window)
+                for k in np.flatnonzero(p >= 0.5):
+                    runs = spans.setdefault(self.classes[k], [])
+                    before = runs.pop() if runs and runs[-1][1] > first else (first, first, 0.0)
+                    runs.append((before[0], first + len(window), max(before[2], float(p[k]))))
+        if not spans:
+            return
+        joined, starts = " ".join(tokens), [0, *accumulate(len(t) + 1 for t in tokens)]
+        named = sorted((bisect_right(starts, m.start()) - 1, family) for family, telling in TELLING.items() for m in telling.finditer(joined))
+        sentences, lines = ([0, *(m.end() for m in end.finditer(text)), len(text) + 1] for end in (SENTENCE_END, LINE_END))
+        for family, runs in spans.items():
+            for first, end, probability in runs:
+                inside = range(bisect_left(named, (first, "")), bisect_left(named, (end, "")))
+                own = [i for i in inside if named[i][1] == family]
+                for i in own:
+                    word, at = named[i][0], places[named[i][0]]
+                    sentence = part(sentences, at)
+                    near = places[max(word - STEP, 0)], places[min(word + STEP, len(places) - 1)]
+                    close = similarity([text[a:b] for a, b in (sentence, part(lines, at), near)], family)
+                    # The version stands after the name, or before it in the first name of a sentence.
+                    after = text[at:min(sentence[1], places[named[i + 1][0]] if i + 1 < len(named) else len(text))]
+                    before = "" if i and places[named[i - 1][0]] >= sentence[0] else text[sentence[0]:at]
+                    version = VERSION.search(after) or VERSION.search(before)
+                    yield bisect_right(lines, at) - 1, {"family": family, "version": version and version[0], "probability": probability,
+                                                        "similarity": close, "confirmed": close >= SIMILAR}
+                if not own:
+                    at = places[first]
+                    close = similarity([text[at:places[end - 1]]], family)
+                    yield bisect_right(lines, at) - 1, {"family": family, "version": None, "probability": probability, "similarity": close, "confirmed": False}
 
 
 def fit_classes(inputs: np.ndarray, target: np.ndarray, steps: int = 300, decay: float = 1e-4) -> np.ndarray:
-    """Multinomial logistic regression by accelerated gradient descent; a column of ones gives the bias."""
+    """A logistic regression for each class by accelerated gradient descent; a column of ones gives the bias."""
     weights = ahead = np.zeros((inputs.shape[1], target.shape[1]))
     rate = 4 / (np.square(inputs).sum(axis=1).max())
     for k in range(steps):
-        scores = inputs @ ahead
-        p = np.exp(scores - scores.max(axis=1, keepdims=True))
-        p /= p.sum(axis=1, keepdims=True)
+        p = 1 / (1 + np.exp(-np.clip(inputs @ ahead, -30, 30)))
         after = ahead - rate * (inputs.T @ (p - target) / len(inputs) * 10 + decay * ahead)
         weights, ahead = after, after + k / (k + 3) * (after - weights)
     return weights
@@ -129,34 +194,38 @@ def fit_classes(inputs: np.ndarray, target: np.ndarray, steps: int = 300, decay:
 def train(paragraphs: list[str]) -> NoticeModel:
     """Train on the notices, whole and in altered forms, against ``paragraphs`` of ordinary text.
 
-    A quarter of the rows is held back to calibrate the probability of a notice.
+    A quarter of the rows is held back to calibrate the probabilities.
     """
-    draw, classes = random.Random(7), [*NOTICES, NONE]
+    draw, classes = random.Random(7), [*NOTICES]
     common = Counter(w for p in paragraphs for w in set(words(p)))
     filler = [w for p in paragraphs[:200] for w in words(p)] or ["text"]
-    rows = [(words(p), NONE) for p in [*paragraphs, *NO_NOTICES * 10]]
-    for family, notices in NOTICES.items():
-        for notice in notices:
-            whole = words(notice)
-            for i in range(40):
-                kept = [w for w in whole if i < 10 or draw.random() > 0.1]
-                around = [[draw.choice(filler) for _ in range(draw.choice([0, 0, 5, 30]))] for _ in range(2)]
-                rows.append((around[0] + kept + around[1], family))
+    known = [(words(n), family) for family, notices in NOTICES.items() for n in notices]
+
+    def altered(notice: list[str], family: str) -> list[tuple[list[str], set[str]]]:
+        """The notice with words left out, amid ordinary words, and at times followed by another notice."""
+        rows = []
+        for i in range(60):
+            kept = [w for w in notice if i < 15 or draw.random() > 0.1]
+            more, also = draw.choice(known) if i % 3 == 0 else ([], family)
+            sides = [[draw.choice(filler) for _ in range(draw.choice([0, 0, 5, 30]))] for _ in range(2)]
+            rows.append((sides[0] + kept + more + sides[1], {family, also}))
+        return rows
+
+    rows = [(words(p), set()) for p in [*paragraphs, *NO_NOTICES * 10]] + [r for k in known for r in altered(*k)]
     draw.shuffle(rows)
-    counts = Counter(g for tokens, _ in rows for g in ngrams(tokens))
-    of_notices = {g for notices in NOTICES.values() for n in notices for g in ngrams(words(n))}
+    fitted = len(rows) * 3 // 4
+    counts = Counter(g for tokens, _ in rows[:fitted] for g in ngrams(tokens))
+    of_notices = {g for notice, _ in known for g in ngrams(notice)}
     usual = {w for w, n in common.items() if n > 0.005 * len(paragraphs)}  # also in ordinary text: says nothing alone
     column = {g: i for i, g in enumerate(sorted(g for g in of_notices if counts[g] > 2 and g not in usual))}
     inputs = np.zeros((len(rows), len(column) + 1), np.float32)
     inputs[:, -1] = 1
     for i, (tokens, _) in enumerate(rows):
         inputs[i, [column[g] for g in ngrams(tokens) if g in column]] = 1
-    target = np.array([[c == family for c in classes] for _, family in rows], np.float32)
-    fitted = len(rows) * 3 // 4
+    target = np.array([[c in families for c in classes] for _, families in rows], np.float32)
     weights = fit_classes(inputs[:fitted], target[:fitted])
     model = NoticeModel(classes, {g: weights[i] for g, i in column.items()}, weights[-1])
-    scores = inputs[fitted:] @ weights
-    odds, notice = scores[:, :-1].max(axis=1) - scores[:, -1], 1 - target[fitted:, -1]
+    odds, notice = (inputs[fitted:] @ weights).ravel(), target[fitted:].ravel()
     curve = np.array([1.0, 0.0])
     points = np.column_stack([odds, np.ones(len(odds))])
     for _ in range(50):
@@ -168,7 +237,9 @@ def train(paragraphs: list[str]) -> NoticeModel:
 
 
 def licence_notices(docs: DataFrame, sample: int = 500) -> DataFrame:
-    """One row per paragraph (line) that is taken for a licence notice.
+    """One row for each licence notice; ``paragraph`` is the line, from 0, in which the family is named.
+
+    Notices may run over several lines, and a paragraph may hold several.
 
     Ordinary paragraphs for training come from at most ``sample`` documents under 20,000
     characters, an arbitrary but fixed choice; lines that speak of licences or rights are left
@@ -182,9 +253,7 @@ def licence_notices(docs: DataFrame, sample: int = 500) -> DataFrame:
         for batch in batches:
             rows = []
             for key, text in zip(*batch.columns, strict=True):
-                for i, line in enumerate((text.as_py() or "").split("\n")):
-                    if line and (found := model.notice(line)):
-                        rows.append({"doc_id": key.as_py(), "paragraph": i, **found})
+                rows += [{"doc_id": key.as_py(), **found} for found in model.notices(text.as_py() or "")]
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     schema = pa.schema([("doc_id", pa.int64()), ("paragraph", pa.int64()), ("family", pa.string()), ("version", pa.string()),
