@@ -1,8 +1,9 @@
 """Find licence notices in texts and name their family.
 
 Overlapping windows of each paragraph are scored by logistic regressions over word n-grams, one
-for each family, trained on the notices below and on ordinary
-paragraphs. How sure they must be is calibrated on training rows held back. A family counts as confirmed if the words that tell it from all others
+for each family and one for other licences, trained on the notices below and on ordinary
+paragraphs. How sure they must be is calibrated on training rows held back, among them notices of
+licences not trained on. A family counts as confirmed if the words that tell it from all others
 are there and the text resembles one of its notices.
 """
 
@@ -56,6 +57,17 @@ NOTICES = {
     "CC0": ["Released under CC0 1.0.", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
     "all rights reserved": ["Copyright 2020. All rights reserved.", "All rights reserved. No part of this publication may be reproduced without written permission."],
 }
+#: Notices of licences outside these families. The last ones only calibrate, as licences never seen.
+OTHER_NOTICES = [
+    "Licensed under the European Union Public Licence, version 1.2.", "Licensed under the Academic Free License, version 3.0.",
+    "This program is distributed under the terms of the Artistic License 2.0.", "This font software is licensed under the SIL Open Font License, Version 1.1.",
+    "Released under the Common Development and Distribution License, version 1.0.", "Released under the ISC License.",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "Licensed under CC BY-ND 4.0.", "Licensed under CC BY-NC-SA 4.0.", "Licensed under the Microsoft Public License.",
+    "This database is made available under the Open Database License.", "Distributed under the Boost Software License, Version 1.0.",
+    "This is free and unencumbered software released into the public domain.", "Licensed under the Python Software Foundation License, version 2.",
+    "Licensed under the IBM Public License, version 1.0.", "Released under the zlib License.", "Licensed under the Open Software License, version 3.0."]
+UNSEEN = 3
 #: What tells a family from all others, in lower-case words with single blanks and 0 for each number.
 TELLING = {family: re.compile(rf"(?<!\S)(?:{words})(?!\S)") for family, words in {
     "Apache": r"apache (?:software )?licen[cs]e|apache 0 0",
@@ -83,6 +95,7 @@ PARAGRAPH_END = re.compile(r"\n[^\S\n]*\n\s*")
 LINE_END = re.compile(r"\n")
 SENTENCE_END = re.compile(r"[.!?]\s++(?!\d)")
 SIMILAR = 0.6
+OTHER = "other"
 #: Words of a window, and how far the next one starts after it.
 WINDOW, STEP = 40, 20
 
@@ -105,7 +118,7 @@ def pairs(tokens: list[str]) -> set[tuple[str, str]]:
 def similarity(texts: list[str], family: str) -> float:
     """The largest share of word pairs that one of ``texts`` and a notice of the family have in common."""
     return max(len(own & p) / max(min(len(own), len(p)), 1) for own in (pairs(words(t)) for t in texts)
-               for p in (pairs(words(n)) for n in NOTICES[family]))
+               for p in (pairs(words(n)) for n in (OTHER_NOTICES if family == OTHER else NOTICES[family])))
 
 
 def part(bounds: list[int], at: int) -> tuple[int, int]:
@@ -116,7 +129,7 @@ def part(bounds: list[int], at: int) -> tuple[int, int]:
 
 @dataclass
 class NoticeModel:
-    """Weights by n-gram, one for each family."""
+    """Weights by n-gram, one for each class; the last class is ``other``."""
 
     classes: list[str]
     weights: dict[str, np.ndarray]
@@ -163,6 +176,8 @@ class NoticeModel:
             for first, end, probability in runs:
                 inside = range(bisect_left(named, (first, "")), bisect_left(named, (end, "")))
                 own = [i for i in inside if named[i][1] == family]
+                if family == OTHER and any(named[i][1] in spans for i in inside):
+                    continue
                 for i in own:
                     word, at = named[i][0], places[named[i][0]]
                     sentence = part(sentences, at)
@@ -194,12 +209,13 @@ def fit_classes(inputs: np.ndarray, target: np.ndarray, steps: int = 300, decay:
 def train(paragraphs: list[str]) -> NoticeModel:
     """Train on the notices, whole and in altered forms, against ``paragraphs`` of ordinary text.
 
-    A quarter of the rows is held back to calibrate the probabilities.
+    A quarter of the rows is held back to calibrate the probabilities, and so are the unseen licences.
     """
-    draw, classes = random.Random(7), [*NOTICES]
+    draw, classes = random.Random(7), [*NOTICES, OTHER]
     common = Counter(w for p in paragraphs for w in set(words(p)))
     filler = [w for p in paragraphs[:200] for w in words(p)] or ["text"]
     known = [(words(n), family) for family, notices in NOTICES.items() for n in notices]
+    known += [(words(n), OTHER) for n in OTHER_NOTICES[:-UNSEEN]]
 
     def altered(notice: list[str], family: str) -> list[tuple[list[str], set[str]]]:
         """The notice with words left out, amid ordinary words, and at times followed by another notice."""
@@ -214,6 +230,7 @@ def train(paragraphs: list[str]) -> NoticeModel:
     rows = [(words(p), set()) for p in [*paragraphs, *NO_NOTICES * 10]] + [r for k in known for r in altered(*k)]
     draw.shuffle(rows)
     fitted = len(rows) * 3 // 4
+    rows += [r for n in OTHER_NOTICES[-UNSEEN:] for r in altered(words(n), OTHER)]
     counts = Counter(g for tokens, _ in rows[:fitted] for g in ngrams(tokens))
     of_notices = {g for notice, _ in known for g in ngrams(notice)}
     usual = {w for w, n in common.items() if n > 0.005 * len(paragraphs)}  # also in ordinary text: says nothing alone
@@ -239,7 +256,8 @@ def train(paragraphs: list[str]) -> NoticeModel:
 def licence_notices(docs: DataFrame, sample: int = 500) -> DataFrame:
     """One row for each licence notice; ``paragraph`` is the line, from 0, in which the family is named.
 
-    Notices may run over several lines, and a paragraph may hold several.
+    Notices may run over several lines, and a paragraph may hold several. Licences outside the
+    known families are reported as ``other`` and never confirmed.
 
     Ordinary paragraphs for training come from at most ``sample`` documents under 20,000
     characters, an arbitrary but fixed choice; lines that speak of licences or rights are left
