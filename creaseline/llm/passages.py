@@ -205,32 +205,37 @@ LEFT = StructType([StructField(n, LongType()) for n in ("n_bytes", "n_removed",
 
 
 @pandas_udf(LEFT)
-def cut_out(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
-    """What is left of each text without the spans given, which come in order and may overlap."""
+def cut_out(texts: pd.Series, starts: pd.Series, ends: pd.Series, whole: pd.Series) -> pd.DataFrame:
+    """What is left of each text without the spans given, which come in order and may overlap.
+
+    If ``whole`` is set, characters that a span cuts into go too.
+    """
     rows = []
-    for text, spans in zip(texts, zip(starts, ends, strict=True), strict=True):
+    for text, spans, characters in zip(texts, zip(starts, ends, strict=True), whole, strict=True):
         data, kept, runs, end = (text or "").encode(), [], 0, 0
         for start, stop in zip(*spans, strict=True) if spans[0] is not None else ():
             if start > end or not runs:
                 kept.append(data[end:start])
                 runs += 1
             end = max(end, stop)
-        left = b"".join(kept) + data[end:]
+        kept.append(data[end:])
+        left = b"".join(k.decode(errors="ignore").encode() for k in kept) if characters else b"".join(kept)
         rows.append((len(data), len(data) - len(left), runs, left))
     return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
     """Each row as ``doc`` and what is left of its text as ``left``: n_bytes, n_removed, n_spans (maximal removed runs), kept (bytes).
 
     Every occurrence goes, the first included, and strings are judged on the texts as they come.
     Matches never cross documents. Null texts count as empty. Texts under ``length`` bytes stay
     whole. Texts are told apart by a 64-bit hash, so copies share one answer.
+    With ``whole_characters``, characters of which only some bytes are repeated go too.
     """
     keyed = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("text").alias("text_hash"))
     spans = (repeated_spans(keyed.select("text_hash", F.col("doc.text").alias("text")).where("text is not null"), length)
              .groupBy("text_hash").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
-    return keyed.join(spans, "text_hash", "left").select("doc", cut_out("doc.text", "spans.start", "spans.end").alias("left"))
+    return keyed.join(spans, "text_hash", "left").select("doc", cut_out("doc.text", "spans.start", "spans.end", F.lit(whole_characters)).alias("left"))
 
 
 def deduplicated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -238,10 +243,9 @@ def deduplicated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Characters of which only some bytes are left go too. Null texts stay null.
     """
-    valid = F.replace(F.make_valid_utf8(F.col("left.kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    text = F.when(F.col("doc.text").isNotNull(), F.when(F.col("left.n_removed") > 0, valid).otherwise(F.col("doc.text")))
+    text = F.when(F.col("doc.text").isNotNull(), F.when(F.col("left.n_removed") > 0, F.col("left.kept").cast("string")).otherwise(F.col("doc.text")))
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    return without_repeats(docs, length).select(*(changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
+    return without_repeats(docs, length, whole_characters=True).select(*(changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
