@@ -45,10 +45,16 @@ def with_blocks(fingerprints: DataFrame, distance: int) -> DataFrame:
     return fingerprints.withColumn("part", F.explode(F.array(*parts))).select("*", "part.*").drop("part")
 
 
+def benchmark_items(benchmark: DataFrame) -> DataFrame:
+    """(item_id, item, words): ``item`` is a hash of the words, since ids can be missing."""
+    words = benchmark.select("item_id", words_of(F.lower("text")).alias("words")).distinct()
+    return words.select("item_id", F.xxhash64("words").alias("item"), "words")
+
+
 def benchmark_shingles(benchmark: DataFrame) -> DataFrame:
-    """(item_id, n_words, place, shingle) of all items."""
-    words = benchmark.where("item_id is not null").select("item_id", words_of(F.lower("text")).alias("words")).distinct()
-    return words.select("item_id", F.size("words").alias("n_words"), F.posexplode(shingles("words")).alias("place", "shingle"))
+    """(item, n_words, place, shingle) of all items."""
+    words = benchmark_items(benchmark).select("item", "words").distinct()
+    return words.select("item", F.size("words").alias("n_words"), F.posexplode(shingles("words")).alias("place", "shingle"))
 
 
 def aligned_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
@@ -84,19 +90,19 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     shown = saved(window_shingles(texts, saved(aligned_windows(texts, items), "windows")), "window-shingles")
     window_key = F.xxhash64(*WINDOW).alias("window")
     shown = shown.select("*", window_key)
-    item_blocks = with_blocks(fingerprinted(items, ["item_id", "n_words"]), distance).withColumnRenamed("fingerprint", "other")
+    item_blocks = with_blocks(fingerprinted(items, ["item", "n_words"]), distance).withColumnRenamed("fingerprint", "other")
     near = (with_blocks(fingerprinted(shown, ["window", *WINDOW]), distance).join(item_blocks, ["n_words", "block", "bits"])
             .withColumn("distance", F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other")))).where(F.col("distance") <= distance)
-            .select("window", *WINDOW, "item_id", "distance").distinct())
+            .select("window", *WINDOW, "item", "distance").distinct())
     in_window = shown.groupBy("window", "shingle").agg(F.count("*").alias("here"))
-    in_item = items.groupBy("item_id", "shingle").agg(F.count("*").alias("there"))
-    shared = (near.select("window", "item_id").join(in_window, "window").join(in_item, ["item_id", "shingle"])
-              .groupBy("window", "item_id").agg(F.sum(F.least("here", "there")).alias("shared")))
+    in_item = items.groupBy("item", "shingle").agg(F.count("*").alias("there"))
+    shared = (near.select("window", "item").join(in_window, "window").join(in_item, ["item", "shingle"])
+              .groupBy("window", "item").agg(F.sum(F.least("here", "there")).alias("shared")))
     sizes = shown.groupBy("window").agg(F.count("*").alias("size"))
     score = F.col("shared") / (F.col("size") + F.col("n_words") - SHINGLE + 1 - F.col("shared"))
     best = F.max(F.struct("similarity", (-F.col("start")).alias("back"), "distance")).alias("best")
-    return (near.join(shared, ["window", "item_id"]).join(sizes, "window").withColumn("similarity", score).where(F.col("similarity") >= similarity)
-            .groupBy("doc_id", "text_hash", "item_id").agg(best)
+    return (near.join(shared, ["window", "item"]).join(sizes, "window").withColumn("similarity", score).where(F.col("similarity") >= similarity)
+            .groupBy("doc_id", "text_hash", "item").agg(best).join(benchmark_items(benchmark).drop("words"), "item")
             .select("doc_id", "text_hash", "item_id", (-F.col("best.back")).alias("start"), "best.similarity", "best.distance"))
 
 
