@@ -15,7 +15,7 @@ from creaseline.llm.common import documents, saved, words_of
 from creaseline.sources.tables import read_table
 
 #: Words of a shingle, least similarity, and the distance within which nearly all pairs that similar lie.
-SHINGLE, SIMILARITY, DISTANCE = 5, 0.8, 20
+SHINGLE, SIMILARITY, DISTANCE = 5, 0.8, 24
 #: Most shingles of benchmark items to send to all tasks; 16 bytes each.
 SENT_TO_ALL = 1_000_000
 WINDOW = ["doc_id", "text_hash", "start", "n_words"]
