@@ -186,7 +186,9 @@ def captures(records: DataFrame) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the whole pages table, read the archives back and report each page's payload and where it is kept."""
     archives = write_archives(read_table(spark, tables_dir, "pages"), fresh_folder(spark, "warc"))
-    found = saved(captures(read_records(archives, payloads=False)).select(
+    # Assembly looks at the records once per kind; saved, the archives themselves are read once.
+    records = saved(read_records(archives, payloads=False), "archive-records")
+    found = saved(captures(records).select(
         "record_id", F.col("metadata.fields")["page-id"].cast("long").alias("page_id"), F.col("response.http_length").alias("payload_bytes"),
         F.coalesce("response.found_digest", "response.payload_digest").alias("payload_digest"), F.col("response.record_type").alias("record_type"),
         F.col("response.refers_to").alias("target_id")), "captures")
