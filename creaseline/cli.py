@@ -4,88 +4,32 @@
     python -m creaseline.cli run match_analytics --tables /data/landed --out /data/out/match_analytics
     python -m creaseline.cli live --brokers host:9092 --topic live.ball.events --root /shared/live \
         --base-balls /data/landed/ball_events.parquet --scope cumulative
+    python -m creaseline.cli producer --polls /data/landed/feed_polls --brokers host:9092 --root /shared/producer
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
+from collections.abc import Callable
+from types import ModuleType
 
 from creaseline.plans import analytics, ingest, live, matches, models, players, quality, sketches, store, views
 
-JOBS = {
-    "match_analytics": analytics.match_analytics,
-    "match_analytics_cumulative": analytics.match_analytics_cumulative,
-    "match_analytics_by_innings": analytics.match_analytics_by_innings,
-    "chase_analytics": analytics.chase_analytics,
-    "chase_equation": analytics.chase_equation,
-    "ball_by_ball_analytics": analytics.ball_by_ball_analytics,
-    "over_momentum": analytics.over_momentum,
-    "commentary_payload_scan": ingest.commentary_payload_scan,
-    "normalize_ball_event": ingest.normalize_ball_event,
-    "commentary_feed_to_topic": ingest.commentary_feed_to_topic,
-    "validate_event_schema": ingest.validate_event_schema,
-    "ball_event_decode": ingest.ball_event_decode,
-    "ball_message_rejects": ingest.ball_message_rejects,
-    "ball_event_publish": ingest.ball_event_publish,
-    "reject_summary": ingest.reject_summary,
-    "ball_event_store_append": store.ball_event_store_append,
-    "ball_store_backfill": store.ball_store_backfill,
-    "ball_store_compaction": store.ball_store_compaction,
-    "match_analytics_upsert": store.match_analytics_upsert,
-    "cache_invalidation_feed": store.cache_invalidation_feed,
-    "match_list": views.match_list,
-    "match_scorecard": views.match_scorecard,
-    "ball_timeline": views.ball_timeline,
-    "innings_totals": views.innings_totals,
-    "over_summary": views.over_summary,
-    "phase_summary": views.phase_summary,
-    "run_rate_worm": views.run_rate_worm,
-    "partnerships": views.partnerships,
-    "top_partnerships": views.top_partnerships,
-    "boundary_streaks": views.boundary_streaks,
-    "dot_ball_spells": views.dot_ball_spells,
-    "missing_ball_gaps": views.missing_ball_gaps,
-    "batter_innings_scorecard": views.batter_innings_scorecard,
-    "bowler_innings_figures": views.bowler_innings_figures,
-    "player_name_canonicalization": players.player_name_canonicalization,
-    "batter_career_stats": players.batter_career_stats,
-    "bowler_career_stats": players.bowler_career_stats,
-    "batter_vs_bowler": players.batter_vs_bowler,
-    "top_run_scorers_by_series": players.top_run_scorers_by_series,
-    "player_impact": players.player_impact,
-    "match_info_current": matches.match_info_current,
-    "team_results_table": matches.team_results_table,
-    "venue_scoring_profile": matches.venue_scoring_profile,
-    "match_summary_report": matches.match_summary_report,
-    "team_innings_records": matches.team_innings_records,
-    "result_reconciliation": matches.result_reconciliation,
-    "team_elo_ratings": matches.team_elo_ratings,
-    "team_elo_ratings_by_season": matches.team_elo_ratings_by_season,
-    "event_consistency_audit": quality.event_consistency_audit,
-    "message_duplicate_audit": quality.message_duplicate_audit,
-    "late_ball_corrections": quality.late_ball_corrections,
-    "message_lateness_profile": quality.message_lateness_profile,
-    "partition_key_skew": quality.partition_key_skew,
-    "ingest_volume_by_hour": quality.ingest_volume_by_hour,
-    "feed_poll_health": quality.feed_poll_health,
-    "analytics_doc_audit": quality.analytics_doc_audit,
-    "stale_analytics_report": quality.stale_analytics_report,
-    "approx_distinct_players_by_series": sketches.approx_distinct_players_by_series,
-    "approx_first_innings_quantiles": sketches.approx_first_innings_quantiles,
-    "approx_score_progression": sketches.approx_score_progression,
-    "approx_hot_keys": sketches.approx_hot_keys,
-    "win_probability_calibration": models.win_probability_calibration,
-    "learned_win_probability": models.learned_win_probability,
-    "learned_projected_score": models.learned_projected_score,
-    "stream_match_analytics": live.stream_match_analytics,
-    "stream_match_analytics_batch_scope": live.stream_match_analytics_batch_scope,
-    "stream_ball_store_append": live.stream_ball_store_append,
-    "stream_commentary_to_topic": live.stream_commentary_to_topic,
-    "stream_windowed_match_runs": live.stream_windowed_match_runs,
-    "stream_match_sessions": live.stream_match_sessions,
-    "stream_reject_monitor": live.stream_reject_monitor,
-}
+def _jobs(*modules: ModuleType) -> dict[str, Callable]:
+    """The jobs of some modules by name: public functions that need a session and a folder of tables only."""
+    found = {}
+    for module in modules:
+        for name, f in vars(module).items():
+            if inspect.isfunction(f) and f.__module__ == module.__name__ and not name.startswith("_"):
+                needed = [p.name for p in inspect.signature(f).parameters.values() if p.default is p.empty]
+                if needed == ["spark", "tables_dir"]:
+                    found[name] = f
+    return found
+
+
+JOBS = _jobs(analytics, ingest, live, matches, models, players, quality, sketches, store, views)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -108,6 +52,13 @@ def main(argv: list[str] | None = None) -> int:
     lv.add_argument("--target", type=int, default=180, help="runs the chasing side needs")
     lv.add_argument("--overs", type=int, default=20, help="overs per innings")
     lv.add_argument("--master", default=None)
+    pr = sub.add_parser("producer", help="publish the events of landed feed polls to the ball-event topic")
+    pr.add_argument("--polls", required=True, help="folder in which feed polls land")
+    pr.add_argument("--brokers", required=True)
+    pr.add_argument("--topic", default="live.ball.events")
+    pr.add_argument("--root", required=True, help="shared folder for published events, rejects and checkpoints")
+    pr.add_argument("--lateness", type=int, default=60_000, help="milliseconds by which a poll may land after later ones")
+    pr.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -129,6 +80,15 @@ def main(argv: list[str] | None = None) -> int:
         JOBS[args.job](spark, args.tables).write.format(args.format).mode("errorifexists").save(args.out)
         return 0
 
+    if args.command == "producer":
+        from creaseline.schemas import FEED_POLL
+        from creaseline.streaming.producer import start_producer
+        queries = start_producer(spark, spark.readStream.schema(FEED_POLL).parquet(args.polls), args.root, args.lateness, topic=args.topic,
+                                 kafka={"kafka.bootstrap.servers": args.brokers}, trigger={"processingTime": "0 seconds"})
+        for query in queries:
+            query.awaitTermination()
+        return 0
+
     from creaseline.sources.topic import kafka_records
     from creaseline.streaming.live import LiveTables, start_live_job
     base = spark.read.parquet(args.base_balls) if args.base_balls else None

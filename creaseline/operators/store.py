@@ -59,13 +59,26 @@ def rename(fs, source, target) -> None:
 
 
 def read_batches(spark: SparkSession, table_path: str, schema=None) -> DataFrame:
-    """Read a batch-partitioned table; ``batch_id`` comes from the folder names."""
+    """Read a batch-partitioned table; ``batch_id`` comes from the folder names.
+
+    With a schema, which names ``batch_id`` too, a table without batches is read as empty.
+    """
+    fs, root, jvm = _hadoop_fs(spark, table_path)
     reader = spark.read
     if schema is not None:
+        if not (fs.exists(root) and fs.globStatus(jvm.org.apache.hadoop.fs.Path(root, "batch_id=*"))):
+            return spark.createDataFrame([], schema)
         reader = reader.schema(schema)
     return reader.option("basePath", table_path).parquet(f"{table_path.rstrip('/')}/batch_id=*")
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make sure that a folder exists, so that a stream can wait for its first file."""
+    fs, folder, _ = _hadoop_fs(spark, path)
+    fs.mkdirs(folder)
+    return path
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -132,12 +145,18 @@ def batch_root(table_root: str, batch_id: int) -> str:
     return f"{table_root.rstrip('/')}/batch-{int(batch_id)}"
 
 
-def read_current_batches(spark: SparkSession, table_root: str) -> DataFrame:
-    """All batches that ``write_version`` wrote below ``batch_root``, each in its current version."""
+def read_current_batches(spark: SparkSession, table_root: str, schema=None, without: int | None = None) -> DataFrame:
+    """All batches that ``write_version`` wrote below ``batch_root``, each in its current version.
+
+    ``without`` leaves one batch out. With a schema, a table without batches is read as empty.
+    """
     fs, _, jvm = _hadoop_fs(spark, table_root)
-    batches = fs.globStatus(jvm.org.apache.hadoop.fs.Path(table_root, "batch-*")) or []
-    versions = [current_version(spark, b.getPath().toString()) for b in batches]
-    return spark.read.parquet(*[v for v in versions if v])
+    batches = [b.getPath().toString() for b in fs.globStatus(jvm.org.apache.hadoop.fs.Path(table_root, "batch-*")) or []]
+    versions = [current_version(spark, b) for b in batches if without is None or not b.endswith(f"/batch-{int(without)}")]
+    found = [v for v in versions if v]
+    if schema is not None:
+        return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
+    return spark.read.parquet(*found)
 
 
 def clustered_for_lookup(balls: DataFrame, files: int | None = None) -> DataFrame:

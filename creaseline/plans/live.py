@@ -7,24 +7,26 @@ folder in the shared work root, and returns the job's final table.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creaseline.plans import common
-from creaseline.operators.store import read_batches
-from creaseline.schemas import FEED_POLL, LIVE_BALL, MESSAGE
+from creaseline.schemas import EVENT_FIELDS, FEED_POLL, MESSAGE
 from creaseline.session import fresh_folder
 from creaseline.sources import tables as T
 from creaseline.streaming import monitors, producer
-from creaseline.streaming.live import LiveTables, current_documents, settled_balls, start_live_job, stored_balls
+from creaseline.streaming.live import LiveTables, current_documents, start_feed_job, start_live_job, stored_balls, written_balls
 
 
 def record_stream(spark: SparkSession, tables_dir: str, name: str = T.BALL_MESSAGES,
                   files_per_trigger: int = 1000) -> DataFrame:
     """A landed table of topic records (or polls) read as a file stream, be it one file or a folder of them."""
     schema = MESSAGE if name == T.BALL_MESSAGES else FEED_POLL
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(f"{T.table_path(tables_dir, name)}*"))
+    # A pattern that only the table's own path matches: streams take folders and patterns, but no single file.
+    path = T.table_path(tables_dir, name)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _as_of_value(spark, tables_dir):
@@ -58,37 +60,59 @@ def stream_ball_store_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_balls(spark, tables, common.stored_balls(spark, tables_dir))
 
 
+def _polling_span(spark: SparkSession, tables_dir: str) -> tuple[datetime, int]:
+    """Time of the last poll, and the milliseconds since the first, by which any poll can be late."""
+    last, span = common.polls(spark, tables_dir).agg(
+        F.max("polled_at"), F.max(F.unix_millis("polled_at")) - F.min(F.unix_millis("polled_at"))).first()
+    return last or datetime(1970, 1, 1), span or 0
+
+
 def stream_commentary_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The producer as a stream; the published events after all polls are consumed."""
     root = fresh_folder(spark, "producer")
-    lateness = monitors.whole_span_ms(common.polls(spark, tables_dir), "polled_at")
+    last, lateness = _polling_span(spark, tables_dir)
     for q in producer.start_producer(spark, record_stream(spark, tables_dir, T.FEED_POLLS), root, lateness):
         q.awaitTermination()
-    return producer.published_from_log(spark, root)
+    producer.declare_complete(spark, root, last, lateness)
+    producer.publish(spark, record_stream(spark, tables_dir, T.FEED_POLLS), root, lateness).awaitTermination()
+    return producer.published_events(spark, root).select("poll_id", "key", *EVENT_FIELDS)
 
 
-def _dedup_stream(spark, tables_dir, root):
-    tables = LiveTables(root)
-    q = start_live_job(spark, record_stream(spark, tables_dir), tables, base_balls=None, documents=False)
-    q.awaitTermination()
-    balls = settled_balls(spark, tables)
-    return balls, monitors.whole_span_ms(read_batches(spark, balls, LIVE_BALL), "timestamp")
+def stream_feed_to_analytics(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """The whole live path from landed polls; the final analytics collection.
+
+    Documents are stamped with ``as_of``, by default the time of the last poll.
+    """
+    tables = LiveTables(fresh_folder(spark, "feed"))
+    last, lateness = _polling_span(spark, tables_dir)
+    for q in start_feed_job(spark, record_stream(spark, tables_dir, T.FEED_POLLS), tables, lateness,
+                            base_balls=common.stored_balls(spark, tables_dir), as_of=as_of or last):
+        q.awaitTermination()
+    producer.declare_complete(spark, tables.root, last, lateness)
+    producer.publish(spark, record_stream(spark, tables_dir, T.FEED_POLLS), tables.root, lateness).awaitTermination()
+    return current_documents(spark, tables, common.documents(spark, tables_dir))
+
+
+def _topic_balls(spark: SparkSession, tables_dir: str, purpose: str) -> LiveTables:
+    """Store the topic's balls, without those stored before, for monitors to follow."""
+    tables = LiveTables(fresh_folder(spark, purpose))
+    start_live_job(spark, record_stream(spark, tables_dir), tables, base_balls=None, documents=False).awaitTermination()
+    return tables
 
 
 def stream_windowed_match_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs, wickets, boundaries and balls per match in five-minute event-time windows."""
-    root = fresh_folder(spark, "windows")
-    balls, lateness = _dedup_stream(spark, tables_dir, root)
-    monitors.start_windows(spark, balls, f"{root}/windows", lateness).awaitTermination()
-    return monitors.latest_windows(spark, f"{root}/windows")
+    tables = _topic_balls(spark, tables_dir, "windows")
+    lateness = monitors.lateness_of_all(written_balls(spark, tables))
+    monitors.start_windows(spark, tables, f"{tables.root}/windows", lateness).awaitTermination()
+    return monitors.latest_windows(spark, f"{tables.root}/windows")
 
 
 def stream_match_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Playing sessions per match: spells separated by more than thirty minutes without a ball."""
-    root = fresh_folder(spark, "sessions")
-    balls, lateness = _dedup_stream(spark, tables_dir, root)
-    monitors.start_sessions(spark, balls, f"{root}/sessions", lateness).awaitTermination()
-    return monitors.latest_sessions(spark, f"{root}/sessions")
+    tables = _topic_balls(spark, tables_dir, "sessions")
+    monitors.start_sessions(spark, tables, f"{tables.root}/sessions").awaitTermination()
+    return monitors.latest_sessions(spark, f"{tables.root}/sessions")
 
 
 def stream_reject_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:

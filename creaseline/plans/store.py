@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from creaseline.operators.analytics import analytics_documents
 from creaseline.operators.dedup import new_stored_rows
-from creaseline.operators.store import batch_root, cache_keys, clustered_for_lookup, merge_documents, write_version
+from creaseline.operators.store import (batch_root, cache_keys, clustered_for_lookup, current_version, merge_documents,
+                                        read_current_batches, write_version)
 from creaseline.plans import common
-from creaseline.schemas import STORED_BALL_COLUMNS
+from creaseline.schemas import STORED_BALL, STORED_BALL_COLUMNS
 
 
 def ball_event_store_append(spark: SparkSession, tables_dir: str, batch_id=None) -> DataFrame:
@@ -25,9 +26,13 @@ def ball_event_store_append(spark: SparkSession, tables_dir: str, batch_id=None)
 def append_to(spark: SparkSession, tables_dir: str, table_root: str, batch_id: int) -> str:
     """Write the new balls as one batch of the table under ``table_root``.
 
-    A rerun with the same batch id takes the place of the earlier run.
+    New are balls that neither the landed table nor any other batch under ``table_root`` holds. A
+    rerun with the same batch id takes the place of the earlier run.
     """
-    return write_version(spark, ball_event_store_append(spark, tables_dir, batch_id), batch_root(table_root, batch_id))
+    others = read_current_batches(spark, table_root, STORED_BALL, without=batch_id)
+    stored = common.stored_balls(spark, tables_dir).select("event_id").unionByName(others.select("event_id"))
+    new = new_stored_rows(stored, common.messages(spark, tables_dir), F.lit(batch_id))
+    return write_version(spark, new, batch_root(table_root, batch_id))
 
 
 def ball_store_backfill(spark: SparkSession, tables_dir: str, batch_id=None) -> DataFrame:
@@ -61,8 +66,11 @@ def compact_to(spark: SparkSession, tables_dir: str, table_root: str, files: int
 
 def match_analytics_upsert(spark: SparkSession, tables_dir: str, as_of=None, batch_id=None) -> DataFrame:
     """The analytics collection after merging this batch's documents."""
+    return _upserted(spark, tables_dir, common.documents(spark, tables_dir), as_of, batch_id)
+
+
+def _upserted(spark: SparkSession, tables_dir: str, docs: DataFrame, as_of, batch_id) -> DataFrame:
     as_of = as_of if as_of is not None else common.newest_record_time(spark, tables_dir)
-    docs = common.documents(spark, tables_dir)
     if batch_id is None:
         batch_id = docs.select(F.coalesce(F.max("batch_id"), F.lit(-1)) + F.lit(1)).scalar()
     bid = batch_id if hasattr(batch_id, "alias") else F.lit(batch_id)
@@ -73,8 +81,14 @@ def match_analytics_upsert(spark: SparkSession, tables_dir: str, as_of=None, bat
 
 
 def upsert_to(spark: SparkSession, tables_dir: str, table_root: str, as_of=None, batch_id=None) -> str:
-    """Write the merged analytics collection as a new version and swap it in: one document per match."""
-    return write_version(spark, match_analytics_upsert(spark, tables_dir, as_of, batch_id), table_root)
+    """Write the merged analytics collection as a new version and swap it in: one document per match.
+
+    The batch is merged into the version that earlier runs left under ``table_root``, or into the landed
+    collection in the first run.
+    """
+    current = current_version(spark, table_root)
+    docs = spark.read.parquet(current) if current else common.documents(spark, tables_dir)
+    return write_version(spark, _upserted(spark, tables_dir, docs, as_of, batch_id), table_root)
 
 
 def cache_invalidation_feed(spark: SparkSession, tables_dir: str, batch_id=None) -> DataFrame:

@@ -65,3 +65,14 @@ DOCUMENT_COLUMNS = [
 LIVE_BALL = T.StructType(STORED_BALL.fields + [
     T.StructField("broker_ts", T.TimestampType()), T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()), T.StructField("bucket", T.IntegerType())])
+
+# What a batch changes in the live ball store: change is 1 for a ball that comes to count, -1 for one that no longer does.
+BALL_CHANGE_COLUMNS = ["event_id", "match_id", "innings", "runs", "is_wicket", "is_boundary", "is_dot", "timestamp", "change"]
+BALL_CHANGE = T.StructType([STORED_BALL[c] for c in BALL_CHANGE_COLUMNS[:-1]] + [T.StructField("change", T.IntegerType()), STORED_BALL["batch_id"]])
+
+DOCUMENT = T.StructType([
+    T.StructField("match_id", T.StringType()), T.StructField("pressure_index", T.DoubleType()),
+    T.StructField("win_probability", WIN_PROBABILITY), T.StructField("current_run_rate", T.DoubleType()),
+    T.StructField("required_run_rate", T.DoubleType()), T.StructField("momentum_state", T.StringType()),
+    T.StructField("projected_score", T.DoubleType()), T.StructField("commentary", T.StringType()),
+    T.StructField("last_updated", T.TimestampType()), T.StructField("batch_id", T.LongType())])

@@ -63,19 +63,24 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def stream_partitions(spark: SparkSession, partitions: int | None):
+def stream_settings(spark: SparkSession, partitions: int | None, keyed_state: bool = False):
     """Start a streaming query with ``partitions`` shuffle (and state) partitions.
 
     A query clones the session's settings when it starts and keeps its state
-    partitioning for life, so the setting is applied only while the query
-    starts and the caller's value is restored right after. The default is the
-    cluster's core count.
+    partitioning for life, so the settings are applied only while the query
+    starts and the caller's values are restored right after. The default is the
+    cluster's core count. ``keyed_state`` picks the state store that stateful
+    processors with timers need.
     """
-    n = partitions or spark.sparkContext.defaultParallelism
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(n))
+    wanted = {"spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism)}
+    if keyed_state:
+        wanted["spark.sql.streaming.stateStore.providerClass"] = \
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    previous = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)

@@ -1,89 +1,73 @@
 """Live monitors on the topic stream: runs per five-minute window, playing
 sessions, and reject counts per day.
 
-The windowed and session monitors read the deduplicated event table that a
-first stream keeps (first arrival of each event id) and hold their groups as
-event-time-bounded state in update mode. Each micro-batch's updated groups
-are logged under their batch id; the newest version of a group wins.
+Windows and sessions follow the change log of the live ball store, in which each event id counts
+once, by its first arrival. Each micro-batch's updated groups are logged under their batch id; the
+newest version of a group wins.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from creaseline.operators.store import read_batches, write_batch
+from creaseline.operators.scan import ordered_scan
+from creaseline.operators.store import make_folder, match_bucket, read_batches, write_batch
 from creaseline.operators.validation import ACCEPTED, classify_messages
-from creaseline.schemas import STORED_BALL
-from creaseline.session import stream_partitions
-
-# Ship this module's code with its tasks, so Python workers can run the
-# session state function without the package installed on them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from creaseline.schemas import BALL_CHANGE
+from creaseline.session import stream_settings
+from creaseline.streaming.live import LiveTables, written_balls
 
-# The live store's layout: batch_id=N/bucket=B folders.
-STORED_BALL_WITH_BUCKET = T.StructType(STORED_BALL.fields + [T.StructField("bucket", T.IntegerType())])
+WINDOW = "match_id string, window_start timestamp, window_end timestamp, runs long, wickets long, boundaries long, balls long, batch_id long"
+SESSION = "match_id string, session_start timestamp, session_end timestamp, balls long, runs long, batch_id long"
+REJECTS = "day date, stage string, reason string, records long, sample_partition int, sample_offset long, batch_id long"
 
 
-def whole_span_ms(rows: DataFrame, time: str) -> int:
-    """A lateness that no row exceeds: the time from the first row to the last, and a day."""
-    first, last = rows.agg(F.min(F.unix_millis(time)), F.max(F.unix_millis(time))).first()
-    return (last or 0) - (first or 0) + 86_400_000
+def change_stream(spark: SparkSession, tables: LiveTables) -> DataFrame:
+    return spark.readStream.schema(BALL_CHANGE).option("basePath", tables.changes).parquet(make_folder(spark, tables.changes))
 
 
-def event_time(df: DataFrame) -> DataFrame:
-    return df.withColumn("event_time", F.col("timestamp"))
+def lateness_of_all(balls: DataFrame) -> int:
+    """A lateness that no ball exceeds, now or in a later run: the time from 1970 to the newest ball."""
+    return balls.agg(F.max(F.unix_millis("timestamp"))).first()[0] or 0
 
 
-def start_windows(spark: SparkSession, events_path: str, out_path: str, lateness_ms: int,
+def start_windows(spark: SparkSession, tables: LiveTables, out_path: str, lateness_ms: int,
                   window: str = "5 minutes", trigger: dict | None = None,
                   partitions: int | None = None) -> StreamingQuery:
-    """Runs, wickets, boundaries and balls per match in tumbling event-time
-    windows, from the deduplicated event table read as a stream.
+    """Runs, wickets, boundaries and balls per match in tumbling event-time windows.
 
-    Window state is bounded by the event-time watermark (``lateness_ms``, which must cover the latest ball to count);
-    each batch logs its updated windows and the newest version of a window
-    wins.
+    Window state is bounded by the event-time watermark (``lateness_ms``, which must cover the latest ball to count).
     """
-    events = (spark.readStream.schema(STORED_BALL_WITH_BUCKET).option("basePath", events_path)
-              .parquet(f"{events_path}/batch_id=*/bucket=*"))
-    events = event_time(events).withWatermark("event_time", f"{lateness_ms} milliseconds")
-    grouped = events.groupBy("match_id", F.window("event_time", window).alias("w"))
-    agg = grouped.agg(F.sum("runs").cast("long").alias("runs"), F.count_if(F.col("is_wicket")).alias("wickets"),
-                      F.count_if(F.col("is_boundary")).alias("boundaries"), F.count(F.lit(1)).alias("balls"))
+    changes = change_stream(spark, tables).withWatermark("timestamp", f"{lateness_ms} milliseconds")
+    count = lambda flag: F.sum(F.when(flag, F.col("change")).otherwise(0)).cast("long")
+    agg = changes.groupBy("match_id", F.window("timestamp", window).alias("w")).agg(
+        F.sum(F.col("runs") * F.col("change")).cast("long").alias("runs"), count(F.col("is_wicket")).alias("wickets"),
+        count(F.col("is_boundary")).alias("boundaries"), F.sum("change").cast("long").alias("balls"))
     out = agg.select("match_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                      "runs", "wickets", "boundaries", "balls")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out_path, batch_id)
 
-    with stream_partitions(spark, partitions):
+    with stream_settings(spark, partitions):
         return (out.writeStream.outputMode("update").foreachBatch(sink)
                 .option("checkpointLocation", f"{out_path}_checkpoint").trigger(**(trigger or {"availableNow": True}))
                 .start())
 
 
 def latest_windows(spark: SparkSession, out_path: str) -> DataFrame:
-    log = read_batches(spark, out_path)
+    log = read_batches(spark, out_path, WINDOW)
     cols = ["window_end", "runs", "wickets", "boundaries", "balls"]
     latest = log.groupBy("match_id", "window_start").agg(F.max_by(F.struct(*cols), "batch_id").alias("d"))
-    return latest.select("match_id", "window_start", *[F.col(f"d.{c}").alias(c) for c in cols])
+    return latest.select("match_id", "window_start", *[F.col(f"d.{c}").alias(c) for c in cols]).filter(F.col("balls") > 0)
 
 
 def sessions(balls: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Playing sessions per match: balls in event-time order, a new session
     after a gap longer than ``gap_seconds``. A skew-safe ordered scan, so a
     match with a huge number of balls is still split across tasks."""
-    from creaseline.operators.scan import ordered_scan
-
     t = balls.select("match_id", "event_id", "runs", F.col("timestamp").alias("event_time"),
                      F.unix_micros("timestamp").alias("_us"))
     s = ordered_scan(t, ["match_id"], ["_us", "event_id"], previous=["_us"])
@@ -95,83 +79,31 @@ def sessions(balls: DataFrame, gap_seconds: int = 1800) -> DataFrame:
         F.count(F.lit(1)).alias("balls"), F.sum("runs").cast("long").alias("runs")).drop("cum__new")
 
 
-SESSION_OUTPUT = "match_id string, session_start timestamp, session_end timestamp, balls long, runs long"
-SESSION_STATE = "sessions string, last_ms long"
-
-
-def merge_sessions(sessions: list, events: list, gap_ms: int) -> list:
-    """Fold balls (event ms, runs) into sessions [start_ms, end_ms, balls, runs].
-
-    Every ball starts as its own session; sessions closer than ``gap_ms``
-    (inclusive) merge, so a late ball that bridges two sessions joins them.
-    """
-    spans = sorted([list(x) for x in sessions] + [[t, t, 1, r] for t, r in events])
-    merged: list = []
-    for span in spans:
-        if merged and span[0] - merged[-1][1] <= gap_ms:
-            last = merged[-1]
-            last[1] = max(last[1], span[1])
-            last[2] += span[2]
-            last[3] += span[3]
-        else:
-            merged.append(span)
-    return merged
-
-
-def _sessionize(gap_ms: int, lateness_ms: int):
-    def run(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        sessions, last_ms = (json.loads(state.get[0]), state.get[1]) if state.exists else ([], 0)
-        events = []
-        for pdf in batches:
-            events.extend(zip(pdf["_ms"].tolist(), pdf["runs"].tolist()))
-        sessions = merge_sessions(sessions, events, gap_ms)
-        last_ms = max([last_ms] + [t for t, _ in events])
-        state.update((json.dumps(sessions), last_ms))
-        # A batch whose watermark jumped past this match releases it next batch.
-        state.setTimeoutTimestamp(max(last_ms + lateness_ms, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame({
-            "match_id": [key[0]] * len(sessions),
-            "session_start": pd.to_datetime([x[0] for x in sessions], unit="ms", utc=True),
-            "session_end": pd.to_datetime([x[1] for x in sessions], unit="ms", utc=True),
-            "balls": [x[2] for x in sessions],
-            "runs": [x[3] for x in sessions],
-        })
-    return run
-
-
-def start_sessions(spark: SparkSession, events_path: str, out_path: str, lateness_ms: int, gap_seconds: int = 1800,
+def start_sessions(spark: SparkSession, tables: LiveTables, out_path: str, gap_seconds: int = 1800,
                    trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
-    """Keep playing sessions per match current from the deduplicated event stream.
+    """Keep playing sessions per match current.
 
-    The sessions of each match are streaming state, merged with every new
-    ball; a batch emits the full session list of each match it touched
-    (update mode) and the log keeps the newest list per match. State of a
-    match is released once the event-time watermark passes its last ball by
-    the allowed lateness.
+    A late ball can extend a session or join two, and a ball whose first arrival comes late can split one.
+    So each batch of changes takes the matches it touches and forms their sessions anew from the ball
+    store, of which it reads those matches' buckets only.
     """
-    events = (spark.readStream.schema(STORED_BALL_WITH_BUCKET).option("basePath", events_path)
-              .parquet(f"{events_path}/batch_id=*/bucket=*"))
-    events = (event_time(events).withWatermark("event_time", f"{lateness_ms} milliseconds")
-              .select("match_id", "event_time", F.unix_millis("event_time").alias("_ms"), "runs"))
-    sessions_out = events.groupBy("match_id").applyInPandasWithState(
-        _sessionize(gap_seconds * 1000, lateness_ms), SESSION_OUTPUT, SESSION_STATE, "update",
-        GroupStateTimeout.EventTimeTimeout)
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_path, batch_id)
-
-    with stream_partitions(spark, partitions):
-        return (sessions_out.writeStream.outputMode("update").foreachBatch(sink)
+        touched = batch.select("match_id").distinct().persist()
+        buckets = [r[0] for r in touched.select(match_bucket("match_id").alias("b")).distinct().collect()]
+        if buckets:
+            balls = written_balls(spark, tables, buckets=buckets).join(touched, "match_id", "left_semi")
+            write_batch(sessions(balls, gap_seconds), out_path, batch_id)
+        touched.unpersist()
+
+    with stream_settings(spark, partitions):
+        return (change_stream(spark, tables).writeStream.foreachBatch(sink)
                 .option("checkpointLocation", f"{out_path}_checkpoint")
                 .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def latest_sessions(spark: SparkSession, out_path: str) -> DataFrame:
     """Sessions of each match from the newest batch that recomputed the match."""
-    log = read_batches(spark, out_path)
+    log = read_batches(spark, out_path, SESSION)
     newest = log.groupBy("match_id").agg(F.max("batch_id").alias("batch_id"))
     return log.join(newest, ["match_id", "batch_id"]).select(
         "match_id", "session_start", "session_end", "balls", "runs")
@@ -190,14 +122,14 @@ def start_reject_monitor(spark: SparkSession, records: DataFrame, out_path: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out_path, batch_id)
 
-    with stream_partitions(spark, partitions):
+    with stream_settings(spark, partitions):
         return (out.writeStream.outputMode("update").foreachBatch(sink)
                 .option("checkpointLocation", f"{out_path}_checkpoint").trigger(**(trigger or {"availableNow": True}))
                 .start())
 
 
 def latest_reject_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    log = read_batches(spark, out_path)
+    log = read_batches(spark, out_path, REJECTS)
     cols = ["records", "sample_partition", "sample_offset"]
     latest = log.groupBy("day", "stage", "reason").agg(F.max_by(F.struct(*cols), "batch_id").alias("d"))
     return latest.select("day", "stage", "reason", *[F.col(f"d.{c}").alias(c) for c in cols])

@@ -1,137 +1,157 @@
-"""The producer as a stream: landed polls in, ball-event records out, with
-the last published event id of each match held as streaming state.
-
-Polls can land after later polls of their match, so the state keeps the
-valid candidates that the watermark has not yet settled, in poll order, and
-re-decides them when a late poll arrives. A decision that changes is emitted
-again (update mode); the decision log keeps the newest decision per poll.
-Candidates at or below the watermark are settled: only the event id of the
-last one is kept. State of a match is released once the watermark passes its
-last poll by the allowed lateness.
+"""The producer as a stream: landed polls in, ball-event records out.
+
+A poll can land after later polls of its match, and whether an event repeats the one published
+before it depends on their order. So each match holds its events as streaming state until the
+watermark has passed them. Only then are they compared, in poll order, and published: what is on
+the topic is final. ``declare_complete`` says that the feed has landed up to some time, which
+publishes everything up to there without waiting for later polls.
 """
 
 from __future__ import annotations
 
-import json
 import sys
+import uuid
 from collections.abc import Iterator
+from datetime import datetime, timedelta
 
-import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from creaseline.operators.store import read_batches, write_batch
-from creaseline.session import stream_partitions
+from creaseline.schemas import BALL_EVENT, EVENT_FIELDS, FEED_POLL
+from creaseline.session import stream_settings
 from creaseline.sources.feed import normalize_entries, range_reject, scan_polls
-from creaseline.sources.topic import DEFAULT_TOPIC
+from creaseline.sources.topic import DEFAULT_TOPIC, write_records
 
-# Ship this module's code with its tasks, so Python workers can run the state function
+# Ship this module's code with its tasks, so Python workers can run the state processor
 # without the package installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-EVENT_COLUMNS = ["event_id", "match_id", "innings", "over", "ball", "batsman", "bowler", "runs",
-                 "is_wicket", "is_boundary", "is_dot", "delivery_type", "timestamp"]
-
-DECISION_SCHEMA = (
-    "poll_id long, key string, event_id string, match_id string, innings int, over double, ball int, "
-    "batsman string, bowler string, runs int, is_wicket boolean, is_boundary boolean, is_dot boolean, "
-    "delivery_type string, timestamp long, published boolean"
-)
-STATE_SCHEMA = "settled_id string, pending string, last_poll_ms long"
+EVENT = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in BALL_EVENT.fields)
+PUBLISHED = f"poll_id long, {EVENT}"
+PUBLISHED_COLUMNS = ["poll_id", *EVENT_FIELDS]
+MONTH_MS = 30 * 86_400_000
 
 
 def candidate_events(polls: DataFrame) -> DataFrame:
-    """Valid normalized events of usable polls, with the poll time in microseconds."""
+    """Valid normalized events of usable polls, with the time of the poll."""
     events = normalize_entries(scan_polls(polls)).filter(F.col("reason") == F.lit("ok"))
     valid = events.filter(range_reject(events).isNull())
-    return valid.select("poll_id", "_polled_at", F.unix_micros("_polled_at").alias("polled_us"), *EVENT_COLUMNS)
-
-
-def _records(pdf: pd.DataFrame) -> list[dict]:
-    """Rows as plain Python values; json round-trips them exactly (pandas'
-    own JSON writer keeps only 10 significant digits of a double)."""
-    def plain(v):
-        if v is None or (isinstance(v, float) and v != v):
-            return None
-        return v.item() if hasattr(v, "item") else v
-    return [{k: plain(v) for k, v in row.items()} for row in pdf.to_dict("records")]
-
-
-def _decide(lateness_ms: int):
-    def decide(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        settled_id, pending, last_ms = (state.get if state.exists else (None, "[]", 0))
-        rows = json.loads(pending)
-        for pdf in batches:
-            rows.extend(_records(pdf.drop(columns=["_polled_at"])))
-        rows.sort(key=lambda r: (r["polled_us"], r["poll_id"]))
-        out, prev = [], settled_id
-        for r in rows:
-            publish = r["event_id"] != prev
-            prev = r["event_id"]
-            if r.get("emitted") is not publish:
-                r["emitted"] = publish
-                out.append({**{c: r[c] for c in EVENT_COLUMNS}, "poll_id": r["poll_id"],
-                            "key": r["match_id"], "published": publish})
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        keep = [r for r in rows if r["polled_us"] > watermark_us]
-        done = [r for r in rows if r["polled_us"] <= watermark_us]
-        if done:
-            settled_id = done[-1]["event_id"]
-        last_ms = max([last_ms] + [r["polled_us"] // 1000 for r in rows])
-        state.update((settled_id, json.dumps(keep), last_ms))
-        # A batch whose watermark jumped past this match releases it next batch.
-        state.setTimeoutTimestamp(max(last_ms + lateness_ms, state.getCurrentWatermarkMs() + 1))
-        if out:
-            yield pd.DataFrame(out)[DECISION_SCHEMA_COLUMNS]
-    return decide
-
-
-DECISION_SCHEMA_COLUMNS = [c.split()[0] for c in DECISION_SCHEMA.split(", ")]
-
-
-def start_producer(spark: SparkSession, polls: DataFrame, root: str, lateness_ms: int, topic: str = DEFAULT_TOPIC,
-                   trigger: dict | None = None, partitions: int | None = None) -> list[StreamingQuery]:
-    """Start the producer stream over a stream of landed polls.
-
-    Returns two queries: the stateful publisher (decision log plus topic
-    records of newly published events) and the quarantine of failed polls
-    and rejected entries.
+    return valid.select("poll_id", F.col("_polled_at").alias("polled_at"), F.unix_micros("_polled_at").alias("polled_us"), *EVENT_FIELDS)
+
+
+class InPollOrder(StatefulProcessor):
+    """Publishes a match's events in poll order, leaving out those that repeat the event before them.
+
+    State is the list of events that the watermark hasn't passed, and the id published last. A match
+    without polls for ``forget_ms`` is forgotten.
     """
-    from creaseline.plans.ingest import poll_rejects, topic_records
 
-    trigger = trigger or {"availableNow": True}
-    cands = candidate_events(polls).withWatermark("_polled_at", f"{lateness_ms} milliseconds")
-    decisions = cands.groupBy("match_id").applyInPandasWithState(
-        _decide(lateness_ms), DECISION_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+    def __init__(self, forget_ms: int) -> None:
+        self.forget_ms = forget_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getListState("waiting", f"polled_us long, {PUBLISHED}")
+        self.last = handle.getValueState("last", "event_id string, polled_ms long")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        events = [(r.polled_us, r.poll_id, *(r[f] for f in EVENT_FIELDS)) for r in rows]
+        self.waiting.appendList(events)
+        self.handle.registerTimer(min(e[0] for e in events) // 1000)
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        watermark = timerValues.getCurrentWatermarkInMs()
+        events = sorted((tuple(e) for e in self.waiting.get()), key=lambda e: e[:2]) if self.waiting.exists() else []
+        settled = [e for e in events if e[0] // 1000 <= watermark]
+        last_id, last_ms = self.last.get() if self.last.exists() else (None, 0)
+        for event in settled:
+            if event[2] != last_id:
+                yield Row(**dict(zip(PUBLISHED_COLUMNS, event[1:], strict=True)))
+            last_id, last_ms = event[2], event[0] // 1000
+        if settled:
+            self.last.update((last_id, last_ms))
+            left = events[len(settled):]
+            if left:
+                self.waiting.put(left)
+                self.handle.registerTimer(left[0][0] // 1000)
+            else:
+                self.waiting.clear()
+                self.handle.registerTimer(last_ms + self.forget_ms)
+        elif not events and last_ms + self.forget_ms <= watermark:
+            self.last.clear()
+
+    def close(self) -> None:
+        pass
+
+
+def publish(spark: SparkSession, polls: DataFrame, root: str, lateness_ms: int, topic: str = DEFAULT_TOPIC,
+            kafka: dict | None = None, forget_ms: int = MONTH_MS, trigger: dict | None = None,
+            partitions: int | None = None) -> StreamingQuery:
+    """Publish the events of a stream of polls, each once its place among its match's polls is settled.
+
+    ``lateness_ms`` is how long after later polls a poll may still land; the topic lags by as much. Polls later
+    than that publish nothing. Events are kept under ``root/published`` and, as records, under
+    ``root/topic``. With ``kafka`` (options of Spark's Kafka writer), records also go to the brokers;
+    a batch that runs again after a failure sends its records again, and consumers tell them by event_id.
+    """
+    from creaseline.plans.ingest import topic_records
+
+    marks = spark.readStream.schema(FEED_POLL).parquet(_marks(spark, root))
+    timed = polls.select(*FEED_POLL.fieldNames()).union(marks).withWatermark("polled_at", f"{lateness_ms} milliseconds")
+    events = candidate_events(timed).groupBy("match_id").transformWithState(
+        InPollOrder(forget_ms), PUBLISHED, "append", "eventTime")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(batch, f"{root}/decisions", batch_id)
-        write_batch(topic_records(batch.filter("published"), topic), f"{root}/topic", batch_id)
-        batch.unpersist()
+        write_batch(batch, f"{root}/published", batch_id)
+        records = topic_records(published_events(spark, root).filter(F.col("batch_id") == F.lit(batch_id)), topic)
+        write_batch(records, f"{root}/topic", batch_id)
+        if kafka is not None:
+            write_records(records, fmt="kafka", options=kafka)
+
+    with stream_settings(spark, partitions, keyed_state=True):
+        return (events.writeStream.outputMode("append").foreachBatch(sink)
+                .option("checkpointLocation", f"{root}/_checkpoint_publish").trigger(**(trigger or {"availableNow": True})).start())
+
 
-    with stream_partitions(spark, partitions):
-        q1 = (decisions.writeStream.outputMode("update").foreachBatch(sink)
-              .option("checkpointLocation", f"{root}/_checkpoint_publish").trigger(**trigger).start())
+def quarantine(spark: SparkSession, polls: DataFrame, root: str, trigger: dict | None = None,
+               partitions: int | None = None) -> StreamingQuery:
+    """Keep failed polls and rejected entries of a stream of polls under ``root/rejects``, with reasons."""
+    from creaseline.plans.ingest import poll_rejects
 
-    def quarantine(batch: DataFrame, batch_id: int) -> None:
+    def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(poll_rejects(batch), f"{root}/rejects", batch_id)
 
-    with stream_partitions(spark, partitions):
-        q2 = (polls.writeStream.foreachBatch(quarantine)
-              .option("checkpointLocation", f"{root}/_checkpoint_rejects").trigger(**trigger).start())
-    return [q1, q2]
+    with stream_settings(spark, partitions):
+        return (polls.writeStream.foreachBatch(sink).option("checkpointLocation", f"{root}/_checkpoint_rejects")
+                .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def start_producer(spark: SparkSession, polls: DataFrame, root: str, lateness_ms: int, **options) -> list[StreamingQuery]:
+    """Start the producer over a stream of landed polls: the publisher and the quarantine."""
+    shared = {k: v for k, v in options.items() if k in ("trigger", "partitions")}
+    return [publish(spark, polls, root, lateness_ms, **options), quarantine(spark, polls, root, **shared)]
+
+
+def _marks(spark: SparkSession, root: str) -> str:
+    """Folder of the times up to which the feed is complete, made with an empty first file."""
+    path = f"{root}/complete"
+    write_batch(spark.createDataFrame([], FEED_POLL), path, 0)
+    return f"{path}/*"
+
+
+def declare_complete(spark: SparkSession, root: str, until: datetime, lateness_ms: int) -> None:
+    """Say that all polls up to ``until`` have landed. The publisher's next batch publishes what it held back."""
+    mark = (None, "", until + timedelta(milliseconds=lateness_ms + 1), None, None, None)
+    write_batch(spark.createDataFrame([mark], FEED_POLL), f"{root}/complete", uuid.uuid4().int >> 66)
+
 
+def published_events(spark: SparkSession, root: str) -> DataFrame:
+    """All events on the topic, with the poll they came from and the batch that published them."""
+    from pyspark.sql import types as T
 
-def published_from_log(spark: SparkSession, root: str) -> DataFrame:
-    """Published events: the newest decision per poll, where it publishes."""
-    log = read_batches(spark, f"{root}/decisions")
-    latest = log.groupBy("poll_id").agg(F.max_by(F.struct(*DECISION_SCHEMA_COLUMNS[1:]), "batch_id").alias("d"))
-    return (latest.select("poll_id", *[F.col(f"d.{c}").alias(c) for c in DECISION_SCHEMA_COLUMNS[1:]])
-            .filter("published").drop("published"))
+    schema = T.StructType([T.StructField("poll_id", T.LongType()), *BALL_EVENT.fields, T.StructField("batch_id", T.LongType())])
+    return read_batches(spark, f"{root}/published", schema).withColumn("key", F.col("match_id"))

@@ -1,12 +1,19 @@
 """Streaming jobs: results independent of batching, restarts and replays."""
 
+import os
+from datetime import datetime, timedelta
+
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from creaseline.operators.analytics import analytics_documents
+from creaseline.operators.store import read_batches
 from creaseline.plans import analytics, common, ingest, live, store
 from creaseline.schemas import FEED_POLL, MESSAGE
+from creaseline.sources.topic import decode_values
 from creaseline.streaming import monitors, producer
-from creaseline.streaming.live import LiveTables, current_documents, settled_balls, start_live_job, stored_balls
+from creaseline.streaming.live import LiveTables, current_documents, start_feed_job, start_live_job, stored_balls, written_balls
 
 SPAN = 800 * 86_400_000  # longer than the tables' span in milliseconds
 
@@ -51,7 +58,6 @@ def test_live_job_cumulative_equals_batch(spark, small_tables, split_messages, t
 
 
 def read_count(spark, path):
-    from creaseline.operators.store import read_batches
     return read_batches(spark, path).count()
 
 
@@ -92,25 +98,47 @@ def test_batch_with_nothing_new(spark, small_tables, tmp_path):
     assert same(stored_balls(spark, tables, full), full)
 
 
+def publish_all(spark, source, root, lateness=SPAN):
+    """Say that the feed is complete, publish what was held back and return the records on the topic."""
+    last = datetime(2027, 6, 1)
+    producer.declare_complete(spark, root, last, lateness)
+    producer.publish(spark, source, root, lateness).awaitTermination()
+    events = producer.published_events(spark, root)
+    records = decode_values(read_batches(spark, f"{root}/topic"), keep=[]).drop("raw")
+    assert same(records, events.select(*records.columns))
+    return events.drop("batch_id")
+
+
 def test_producer_stream_equals_batch(spark, small_tables, tmp_path):
     folder = split_table(spark, common.polls(spark, small_tables), str(tmp_path / "polls"), 3, "poll_id")
     root = str(tmp_path / "producer")
     for q in producer.start_producer(spark, stream(spark, folder, FEED_POLL), root, SPAN):
         q.awaitTermination()
-    got = producer.published_from_log(spark, root)
+    got = publish_all(spark, stream(spark, folder, FEED_POLL), root)
     exp = ingest.commentary_feed_to_topic(spark, small_tables)
     assert same(got.select(*exp.columns), exp)
 
 
 def test_sessions_and_windows_equal_batch(spark, small_tables, split_messages, tmp_path):
     tables = LiveTables(str(tmp_path / "dedup"))
-    start_live_job(spark, stream(spark, split_messages, MESSAGE), tables, documents=False).awaitTermination()
-    monitors.start_sessions(spark, settled_balls(spark, tables), str(tmp_path / "sessions"), SPAN).awaitTermination()
+    files, src = _part_files(split_messages), str(tmp_path / "src")
+
+    def follow():
+        """One run of the ball store and of both monitors, over all that has landed by then."""
+        start_live_job(spark, stream(spark, src, MESSAGE), tables, documents=False).awaitTermination()
+        monitors.start_sessions(spark, tables, str(tmp_path / "sessions")).awaitTermination()
+        late = monitors.lateness_of_all(written_balls(spark, tables))
+        monitors.start_windows(spark, tables, str(tmp_path / "windows"), late).awaitTermination()
+
+    # Later records first, so that the second run brings earlier copies of known balls.
+    _stage_files(files[2:], src)
+    follow()
+    _stage_files(files[:2], src)
+    follow()
     got = monitors.latest_sessions(spark, str(tmp_path / "sessions"))
     from creaseline.operators.dedup import first_arrivals, as_stored_rows
     events = as_stored_rows(first_arrivals(common.accepted(spark, small_tables)))
     assert same(got, monitors.sessions(events))
-    monitors.start_windows(spark, settled_balls(spark, tables), str(tmp_path / "windows"), SPAN).awaitTermination()
     win = monitors.latest_windows(spark, str(tmp_path / "windows"))
     expected = events.groupBy("match_id", F.window("timestamp", "5 minutes").alias("w")).agg(
         F.sum("runs").cast("long").alias("runs"), F.count_if(F.col("is_wicket")).alias("wickets"),
@@ -140,7 +168,6 @@ def _part_files(folder):
 
 
 def _stage_files(files, target):
-    import os
     import shutil
     os.makedirs(target, exist_ok=True)
     for f in files:
@@ -156,7 +183,7 @@ def test_producer_resumes_with_its_state(spark, small_tables, tmp_path):
     _stage_files(files[1:], src)
     for q in producer.start_producer(spark, stream(spark, src, FEED_POLL), root, SPAN):
         q.awaitTermination()
-    got = producer.published_from_log(spark, root)
+    got = publish_all(spark, stream(spark, src, FEED_POLL), root)
     exp = ingest.commentary_feed_to_topic(spark, small_tables)
     assert same(got.select(*exp.columns), exp)
 
@@ -177,17 +204,18 @@ def test_live_job_resumes_after_stop(spark, small_tables, split_messages, tmp_pa
     assert same(got, expected)
 
 
-def test_session_merge_rule():
-    gap = 30 * 60 * 1000
-    # Two sessions 40 minutes apart, then a late ball in between bridges them.
-    first = monitors.merge_sessions([], [(0, 1), (10 * 60 * 1000, 4)], gap)
-    second = monitors.merge_sessions(first, [(50 * 60 * 1000, 6)], gap)
-    assert second == [[0, 600000, 2, 5], [3000000, 3000000, 1, 6]]
-    bridged = monitors.merge_sessions(second, [(35 * 60 * 1000, 0)], gap)
-    assert bridged == [[0, 3000000, 4, 11]]
+def test_session_rule(spark):
+    def split(*minutes_and_runs):
+        rows = [("m", f"e{i}", runs, datetime(2026, 1, 1) + timedelta(minutes=m)) for i, (m, runs) in enumerate(minutes_and_runs)]
+        balls = spark.createDataFrame(rows, "match_id string, event_id string, runs int, timestamp timestamp")
+        return sorted((r.balls, r.runs, (r.session_end - r.session_start).total_seconds() / 60) for r in monitors.sessions(balls).collect())
+
+    assert split((0, 1), (10, 4), (50, 6)) == [(1, 6, 0), (2, 5, 10)]
+    # A late ball in between joins the two.
+    assert split((0, 1), (10, 4), (50, 6), (35, 0)) == [(4, 11, 50)]
     # A gap of exactly thirty minutes stays inside the session.
-    assert monitors.merge_sessions([], [(0, 0), (gap, 0)], gap) == [[0, gap, 2, 0]]
-    assert len(monitors.merge_sessions([], [(0, 0), (gap + 1, 0)], gap)) == 2
+    assert split((0, 0), (30, 0)) == [(2, 0, 30)]
+    assert len(split((0, 0), (30 + 1 / 60000, 0))) == 2
 
 
 def test_stream_start_restores_partition_setting(spark, small_tables, tmp_path):
@@ -198,28 +226,58 @@ def test_stream_start_restores_partition_setting(spark, small_tables, tmp_path):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
-def test_producer_settles_and_releases_state(spark, data_root, tmp_path):
-    """With an allowed lateness longer than any break in play (3 hours) and
-    polls arriving in time order, settled candidates leave the state and
-    finished matches time out, and the result still equals the batch job."""
-    import os
+def test_producer_publishes_settled_events_only(spark, data_root, tmp_path):
+    """With three hours' lateness and polls in time order, most events are published as the feed goes on, and none is withdrawn."""
     tables = f"{data_root}/sf0.01"
-    folder = split_table(spark, common.polls(spark, tables), str(tmp_path / "polls"), 6, "polled_at")
+    folder = split_table(spark, common.polls(spark, tables), str(tmp_path / "polls"), 4, "polled_at")
     # The file source takes files by modification time: make it follow the time order of the slices.
     for i, f in enumerate(_part_files(folder)):
         os.utime(f, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
-    root = str(tmp_path / "producer")
-    queries = producer.start_producer(spark, stream(spark, folder, FEED_POLL), root, lateness_ms=3 * 3600 * 1000)
-    for q in queries:
-        q.awaitTermination()
-    removed = sum(p["stateOperators"][0].get("numRowsRemoved", 0)
-                  for p in queries[0].recentProgress if p["stateOperators"])
-    assert removed > 0
-    got = producer.published_from_log(spark, root)
+    root, lateness = str(tmp_path / "producer"), 3 * 3600 * 1000
+    producer.publish(spark, stream(spark, folder, FEED_POLL), root, lateness).awaitTermination()
     exp = ingest.commentary_feed_to_topic(spark, tables)
+    early = producer.published_events(spark, root).select(*exp.columns)
+    assert early.count() > exp.count() / 2 and early.exceptAll(exp).isEmpty()
+    got = publish_all(spark, stream(spark, folder, FEED_POLL), root, lateness)
     assert same(got.select(*exp.columns), exp)
 
 
+def feed_documents(spark, tables_dir, as_of):
+    """What the feed should leave, from the batch jobs: documents of matches with published events, over all their balls."""
+    order = Window.partitionBy("event_id").orderBy("timestamp", "poll_id")
+    published = ingest.commentary_feed_to_topic(spark, tables_dir)
+    first = published.withColumn("n", F.row_number().over(order)).filter("n = 1")
+    stored = common.stored_balls(spark, tables_dir).select("event_id", "match_id", "runs", "is_wicket", "is_dot", "is_boundary")
+    balls = stored.unionByName(first.join(stored, "event_id", "left_anti").select(*stored.columns))
+    docs = analytics_documents(balls.join(published, "match_id", "left_semi"), F.lit(as_of).cast("timestamp"))
+    return docs.unionByName(common.documents(spark, tables_dir).select(*docs.columns).join(docs, "match_id", "left_anti"))
+
+
+def test_feed_job_in_two_runs_with_late_polls(spark, small_tables, tmp_path):
+    """The latest polls land first and one at a time; the result is that of the batch jobs all the same."""
+    every = split_table(spark, common.polls(spark, small_tables), str(tmp_path / "all"), 3, "polled_at")
+    files, src, tables = _part_files(every), str(tmp_path / "src"), LiveTables(str(tmp_path / "feed"))
+    base, as_of = common.stored_balls(spark, small_tables), "2027-01-01 00:00:00"
+    for part in (files[2:], files[:2]):
+        _stage_files(part, src)
+        for q in start_feed_job(spark, stream(spark, src, FEED_POLL), tables, SPAN, base_balls=base, as_of=as_of):
+            q.awaitTermination()
+    got = current_documents(spark, tables, common.documents(spark, small_tables))
+    assert same(got, feed_documents(spark, small_tables, as_of))
+    exp = ingest.commentary_feed_to_topic(spark, small_tables)
+    assert same(publish_all(spark, stream(spark, src, FEED_POLL), tables.root).select(*exp.columns), exp)
+    assert same(read_batches(spark, tables.rejects).drop("batch_id"), ingest.poll_rejects(common.polls(spark, small_tables)))
+    keys = read_batches(spark, tables.cache_keys).select("match_id", "cache_key").distinct()
+    assert keys.count() == 4 * exp.select("match_id").distinct().count()
+
+
+def test_monitors_and_feed_on_empty_tables(spark, small_tables, tmp_path):
+    for name in ("ball_events", "analytics_docs", "ball_messages", "feed_polls"):
+        spark.read.parquet(f"{small_tables}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (live.stream_windowed_match_runs, live.stream_match_sessions, live.stream_feed_to_analytics, live.stream_commentary_to_topic):
+        assert job(spark, str(tmp_path)).isEmpty()
+
+
 def test_reject_monitor_accumulates_across_batches(spark, small_tables, split_messages, tmp_path):
     out = str(tmp_path / "rejects")
     monitors.start_reject_monitor(spark, stream(spark, split_messages, MESSAGE), out).awaitTermination()
