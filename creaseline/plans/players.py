@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from creaseline.functions.names import PLACEHOLDER_NAMES, player_key
 from creaseline.operators import innings as inn
+from creaseline.operators.opponents import opponent_adjusted_ratings
 from creaseline.plans import common
 from creaseline.plans.matches import current_matches
 
@@ -91,17 +92,29 @@ def bowler_career_stats(spark: SparkSession, tables_dir: str,
                     F.when(F.col("wickets") > 0, F.col("runs_conceded") / F.col("wickets")).alias("average"))
 
 
+def pair_totals(balls: DataFrame, fallback_match: str = common.FALLBACK_MATCH) -> DataFrame:
+    """Totals of every batter and bowler pair, without placeholder names and the fallback match.
+
+    Balls are totalled by exact spelling first, so that only the totals are given name keys and move again.
+    """
+    counted = {"balls": F.count(F.lit(1)), "runs": F.sum("runs"), "dots": F.count_if("is_dot"),
+               "boundaries": F.count_if("is_boundary"), "dismissals": F.count_if("is_wicket")}
+    real = (F.col("match_id") != F.lit(fallback_match)) & ~F.col("batsman").isin(*PLACEHOLDER_NAMES) & ~F.col("bowler").isin(*PLACEHOLDER_NAMES)
+    spelled = balls.filter(real).groupBy("batsman", "bowler").agg(*[total.alias(name) for name, total in counted.items()])
+    keyed = spelled.withColumn("batter_key", player_key("batsman")).withColumn("bowler_key", player_key("bowler"))
+    return (keyed.filter((F.col("batter_key") != F.lit("")) & (F.col("bowler_key") != F.lit("")))
+            .groupBy("batter_key", "bowler_key").agg(*[F.sum(name).cast("long").alias(name) for name in counted]))
+
+
 def batter_vs_bowler(spark: SparkSession, tables_dir: str,
                      fallback_match: str = common.FALLBACK_MATCH) -> DataFrame:
     """Head-to-head record for every batter and bowler key pair."""
-    keyed = keyed_balls(common.balls_for_reuse(spark, tables_dir))
-    ok = ((F.col("match_id") != F.lit(fallback_match)) & F.col("batsman").isNotNull() & F.col("bowler").isNotNull()
-          & ~F.col("batsman").isin(*PLACEHOLDER_NAMES) & ~F.col("bowler").isin(*PLACEHOLDER_NAMES)
-          & F.col("batter_key").isNotNull() & F.col("bowler_key").isNotNull())
-    return keyed.filter(ok).groupBy("batter_key", "bowler_key").agg(
-        F.count(F.lit(1)).alias("balls"), F.sum("runs").cast("long").alias("runs"),
-        F.count_if(F.col("is_dot")).alias("dots"), F.count_if(F.col("is_boundary")).alias("boundaries"),
-        F.count_if(F.col("is_wicket")).alias("dismissals"))
+    return pair_totals(common.balls(spark, tables_dir), fallback_match)
+
+
+def opponent_adjusted_player_ratings(spark: SparkSession, tables_dir: str, fallback_match: str = common.FALLBACK_MATCH) -> DataFrame:
+    """Ratings of all batters and bowlers, in runs per 100 balls against average opponents."""
+    return opponent_adjusted_ratings(pair_totals(common.balls(spark, tables_dir), fallback_match))
 
 
 def series_of_matches(spark: SparkSession, tables_dir: str) -> DataFrame:

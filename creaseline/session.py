@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.ui.enabled": "false",
@@ -62,6 +62,16 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def saved_step(df: DataFrame, purpose: str) -> DataFrame:
+    """Write an intermediate table under the work root and go on from there.
+
+    Unlike a checkpoint, the table's size is known afterwards, so Spark can decide to broadcast it.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def stream_settings(spark: SparkSession, partitions: int | None, keyed_state: bool = False):
     """Start a streaming query with ``partitions`` shuffle (and state) partitions.

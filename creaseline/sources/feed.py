@@ -102,10 +102,19 @@ def _name(v: Column, k: Column, default: str) -> Column:
 
 def event_id(match_id: Column, innings: Column, over: Column, ball: Column) -> Column:
     """``match_id:innings:over:ball`` with the over as a plain decimal (12 -> 12.0, never 1.0E-4)."""
-    shortest = over.cast("double").cast("string")
-    zeros_off = F.regexp_replace(shortest.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
-    plain = F.when(shortest.contains("E"), F.coalesce(zeros_off, shortest)).otherwise(shortest)
-    return F.concat_ws(":", match_id, innings.cast("string"), plain, ball.cast("string"))
+    return F.concat_ws(":", match_id, innings.cast("string"), plain_decimal(over), ball.cast("string"))
+
+
+def plain_decimal(number: Column) -> Column:
+    """The shortest decimal that reads back as the same double, never with an exponent."""
+    shortest = number.cast("double").cast("string")
+    sign, whole, fraction, power = (F.regexp_extract(shortest, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i) for i in range(1, 5))
+    power, fraction = power.try_cast("int"), F.regexp_replace(fraction, "^0$", "")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), whole, fraction)
+    padded = F.rpad(fraction, F.greatest(power, F.length(fraction)), "0")
+    large = F.concat(whole, F.substring(padded, F.lit(1), power), F.lit("."),
+                     F.coalesce(F.nullif(F.substring(padded, power + 1, F.length(padded)), F.lit("")), F.lit("0")))
+    return F.when(shortest.contains("E"), F.concat(sign, F.when(power < 0, small).otherwise(large))).otherwise(shortest)
 
 
 def normalize_entries(scanned: DataFrame, carry: tuple[str, ...] = ("polled_at",)) -> DataFrame:
@@ -116,11 +125,29 @@ def normalize_entries(scanned: DataFrame, carry: tuple[str, ...] = ("polled_at",
     'uncoercible <key>' and null event columns. The columns in ``carry`` go
     along unchanged, with an underscore before their names.
     """
-    carried = [f"_{c}" for c in carry]
     usable = scanned.filter((F.col("outcome") == F.lit("ok")) & (F.col("entry_count") > 0))
     entry = F.variant_get(F.col("_payload"), "$.commentaryList[0]", "variant")
-    e = usable.select("poll_id", "match_id", "polled_at", *[F.col(c).alias(f"_{c}") for c in carry],
-                      once(entry.alias("_entry")))
+    return _normalized(usable.select("poll_id", "match_id", "polled_at", *[F.col(c).alias(f"_{c}") for c in carry],
+                                     once(entry.alias("_entry"))), [f"_{c}" for c in carry])
+
+
+def normalize_every_entry(scanned: DataFrame) -> DataFrame:
+    """All entries of usable polls, normalized like the newest.
+
+    Adds ``_position`` in the list, ``_polled_at``, and ``_names_a_ball``: whether the entry is an object in
+    which all three keys of a ball are present.
+    """
+    usable = scanned.filter((F.col("outcome") == F.lit("ok")) & (F.col("entry_count") > 0))
+    listed = usable.select("poll_id", "match_id", "polled_at", F.variant_get(F.col("_payload"), "$.commentaryList", "variant").alias("_list"))
+    entries = listed.lateralJoin(scanned.sparkSession.tvf.variant_explode(F.col("_list").outer()))
+    named = F.schema_of_variant("value").startswith("OBJECT")
+    for key in ("inningsId", "overNumber", "ballNbr"):
+        named = named & F.variant_get("value", f"$['{key}']", "variant").isNotNull()
+    return _normalized(entries.select("poll_id", "match_id", "polled_at", F.col("pos").alias("_position"), F.col("polled_at").alias("_polled_at"),
+                                      named.alias("_names_a_ball"), F.col("value").alias("_entry")), ["_position", "_polled_at", "_names_a_ball"])
+
+
+def _normalized(e: DataFrame, carried: list[str]) -> DataFrame:
     keys = list(ENTRY_DEFAULTS)
     get = {k: F.variant_get(F.col("_entry"), f"$['{k}']", "variant") for k in keys}
     parts = e.select("poll_id", "match_id", "polled_at", *carried,
