@@ -16,7 +16,7 @@ from creaseline.plans import common
 from creaseline.schemas import EVENT_FIELDS, FEED_POLL, MESSAGE
 from creaseline.session import fresh_folder
 from creaseline.sources import tables as T
-from creaseline.streaming import monitors, producer
+from creaseline.streaming import corrections, monitors, producer
 from creaseline.streaming.live import LiveTables, current_documents, start_feed_job, start_live_job, stored_balls, written_balls
 
 
@@ -115,6 +115,13 @@ def stream_match_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitors.latest_sessions(spark, f"{tables.root}/sessions")
 
 
+def stream_corrected_innings_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Innings totals that follow corrected balls, from the change log of ball versions."""
+    tables = corrections.CorrectionTables(fresh_folder(spark, "corrections"))
+    corrections.start_corrections(spark, record_stream(spark, tables_dir), tables, common.stored_balls(spark, tables_dir)).awaitTermination()
+    return corrections.corrected_totals(spark, tables)
+
+
 def stream_reject_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected topic records per day, stage and reason."""
     root = fresh_folder(spark, "rejects")
