@@ -15,7 +15,7 @@ import sys
 from collections.abc import Callable
 from types import ModuleType
 
-from creaseline.plans import analytics, ingest, live, matches, models, players, quality, recovery, sketches, store, views
+from creaseline.plans import analytics, context, ingest, live, matches, models, play, players, quality, recovery, sketches, store, views
 
 def _jobs(*modules: ModuleType) -> dict[str, Callable]:
     """The jobs of some modules by name: public functions that need a session and a folder of tables only."""
@@ -29,7 +29,7 @@ def _jobs(*modules: ModuleType) -> dict[str, Callable]:
     return found
 
 
-JOBS = _jobs(analytics, ingest, live, matches, models, players, quality, recovery, sketches, store, views)
+JOBS = _jobs(analytics, context, ingest, live, matches, models, play, players, quality, recovery, sketches, store, views)
 
 
 def main(argv: list[str] | None = None) -> int:

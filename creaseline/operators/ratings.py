@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creaseline.session import work_root
@@ -66,16 +66,18 @@ def _season_ratings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield finished()
 
 
+def utc_year(time: str) -> Column:
+    """Year on the UTC calendar, whatever the session's time zone."""
+    return F.year(F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int")))
+
+
 def season_elo_ratings(results: DataFrame) -> DataFrame:
     """Rating and matches per team and season (UTC year of start_at), every season from the start.
 
     Seasons are folded side by side. A match of a team against itself is left out.
     """
-    # Years are counted on the UTC calendar, whatever the session's time zone.
-    year = F.year(F.date_add(F.lit("1970-01-01").cast("date"),
-                             F.floor(F.unix_micros("start_at") / F.lit(86_400_000_000)).cast("int")))
     seasons = (results.filter(F.col("home") != F.col("away"))
-               .select(year.alias("season"), "start_at", "match_id", "home", "away", "home_won")
+               .select(utc_year("start_at").alias("season"), "start_at", "match_id", "home", "away", "home_won")
                .repartition("season").sortWithinPartitions("season", "start_at", "match_id")
                .select("season", "home", "away", "home_won"))
     return seasons.mapInPandas(_season_ratings, "season int, team_key string, rating double, matches bigint")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creaseline.functions.names import PLACEHOLDER_NAMES
 from creaseline.operators.dedup import balls_to_date
 from creaseline.operators.validation import accepted_events
 from creaseline.session import work_root
@@ -42,6 +43,12 @@ def balls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return balls_to_date(stored_balls(spark, tables_dir), messages(spark, tables_dir))
 
 
+def real_balls(balls: DataFrame, fallback_match: str = FALLBACK_MATCH) -> DataFrame:
+    """Balls whose batter and bowler are both known, without the fallback match."""
+    return balls.filter((F.col("match_id") != F.lit(fallback_match)) & ~F.col("batsman").isin(*PLACEHOLDER_NAMES)
+                        & ~F.col("bowler").isin(*PLACEHOLDER_NAMES))
+
+
 def balls_for_reuse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balls to date, checkpointed for jobs that read them more than once.
 

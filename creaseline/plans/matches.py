@@ -3,13 +3,15 @@ checks, summaries and team ratings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creaseline.functions.names import PLACEHOLDER_NAMES, normalize_format, strip_spaces, team_key
+from creaseline.functions.names import PLACEHOLDER_NAMES, normalize_format, player_key, strip_spaces, team_key
 from creaseline.operators import innings as inn
-from creaseline.operators.ratings import elo_ratings, season_elo_ratings
+from creaseline.operators.ratings import elo_ratings, season_elo_ratings, utc_year
 from creaseline.plans import common
+from creaseline.plans.common import real_balls
+from creaseline.session import saved_step
 
 MATCH_INFO_COLUMNS = ["match_id", "series", "match_format", "overs_per_side", "home_team", "away_team",
                       "batting_first", "venue", "start_at", "status", "winner", "updated_at"]
@@ -93,6 +95,78 @@ def team_elo_ratings_by_season(spark: SparkSession, tables_dir: str) -> DataFram
     return season_elo_ratings(decided_matches(spark, tables_dir))
 
 
+def _points_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ended matches of a series with their season (UTC year) and both sides' team keys."""
+    ended = current_matches(common.match_info(spark, tables_dir)).filter(
+        F.col("status").isin("complete", "abandoned") & F.col("series").isNotNull() & (F.col("series") != F.lit("")))
+    keys = _team_keys(team_sides(ended)).select("team", "team_key")
+    home, away = (keys.select(F.col("team").alias(f"{side}_team"), F.col("team_key").alias(side)) for side in ("home", "away"))
+    return (ended.join(home, "home_team").join(away, "away_team").filter(F.col("home") != F.col("away"))
+            .select("match_id", "series", utc_year("start_at").alias("season"), "status", "winner", "batting_first", "overs_per_side", "home", "away"))
+
+
+def series_points_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """League table of every series and season: a win gives two points, a tie or no result one.
+
+    Net run rate is runs per over scored minus conceded, over matches with balls in both innings. A side
+    that is all out counts as having faced all its overs.
+    """
+    listed = _points_matches(spark, tables_dir)
+    innings = (common.balls(spark, tables_dir).filter(F.col("innings").isin(1, 2)).groupBy("match_id").pivot("innings", [1, 2])
+               .agg(F.sum("runs").alias("runs"), F.count(F.lit(1)).alias("balls"), F.count_if(F.col("is_wicket")).alias("wickets")))
+    rated = (F.col("status") == "complete") & F.col("batting_first").isin("home", "away") & F.col("1_balls").isNotNull() & F.col("2_balls").isNotNull()
+
+    def side(name: str, other: str) -> Column:
+        first = F.col("batting_first") == F.lit(name)
+        pick = lambda own, what: F.when(rated, F.when(first == F.lit(own), what(1)).otherwise(what(2)))
+        balls = lambda i: F.when(F.col(f"{i}_wickets") >= 10, F.col("overs_per_side") * 6).otherwise(F.col(f"{i}_balls"))
+        runs = lambda i: F.col(f"{i}_runs")
+        return F.struct(F.col(name).alias("team_key"), (F.col("winner") == F.lit(name)).alias("won"), (F.col("winner") == F.lit(other)).alias("lost"),
+                        pick(True, runs).alias("scored"), pick(True, balls).alias("faced"), pick(False, runs).alias("conceded"), pick(False, balls).alias("bowled"))
+
+    sides = listed.join(innings, "match_id", "left").select("series", "season", "status", "winner", F.inline(F.array(side("home", "away"), side("away", "home"))))
+    complete = F.col("status") == "complete"
+    table = sides.groupBy("series", "season", "team_key").agg(
+        F.count_if(complete & F.col("won")).alias("won"), F.count_if(complete & F.col("lost")).alias("lost"),
+        F.count_if(complete & F.col("winner").isNull()).alias("tied"), F.count_if(~complete).alias("no_result"),
+        *[F.sum(c).alias(c) for c in ("scored", "faced", "conceded", "bowled")])
+    table = table.select("*", (2 * F.col("won") + F.col("tied") + F.col("no_result")).alias("points"),
+                         (F.try_divide(6 * F.col("scored"), "faced") - F.try_divide(6 * F.col("conceded"), "bowled")).alias("net_run_rate"))
+    standing = Window.partitionBy("series", "season").orderBy(F.desc("points"), F.desc_nulls_last("net_run_rate"), "team_key")
+    return table.select("series", "season", F.row_number().over(standing).alias("position"), "team_key", "won", "lost", "tied", "no_result", "points", "net_run_rate")
+
+
+def batting_side_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which side batted first in every match, worked out from the players where the match list doesn't say.
+
+    Recorded matches tell for how many balls a player batted or bowled for each team. In other matches, each ball's
+    batter and bowler vote for the side for which they did so more often.
+    """
+    current = current_matches(common.match_info(spark, tables_dir))
+    keys = _team_keys(team_sides(current)).select("team", "team_key")
+    home, away = (keys.select(F.col("team").alias(f"{side}_team"), F.col("team_key").alias(side)) for side in ("home", "away"))
+    recorded = F.coalesce(F.col("batting_first").isin("home", "away"), F.lit(False))
+    sides = saved_step(current.join(home, "home_team", "left").join(away, "away_team", "left")
+                       .select("match_id", F.when(recorded, F.col("batting_first")).alias("batting_first"), "home", "away"), "match-sides")
+    # Balls are totalled by exact spelling before names get their keys.
+    played = real_balls(common.balls(spark, tables_dir)).filter(F.col("innings").isin(1, 2)).groupBy("match_id", "innings", "batsman", "bowler").agg(F.count("*").alias("n"))
+    keyed = played.withColumn("batter", player_key("batsman")).withColumn("bowling", player_key("bowler")).filter("batter != '' and bowling != ''")
+    # A batter's side bats first if this is the first innings, a bowler's if it is the second.
+    roles = F.inline(F.array(F.struct(F.col("batter").alias("player"), (F.col("innings") == 1).alias("first")),
+                             F.struct(F.col("bowling").alias("player"), (F.col("innings") == 2).alias("first"))))
+    seen = saved_step(keyed.select("match_id", "n", roles).groupBy("match_id", "player", "first").agg(F.sum("n").alias("n")).join(sides, "match_id"), "player-balls")
+    team = F.when(F.col("first") == (F.col("batting_first") == "home"), F.col("home")).otherwise(F.col("away"))
+    loyal = saved_step(seen.filter("batting_first is not null").groupBy("player", team.alias("team")).agg(F.sum("n").alias("balls")), "player-teams")
+    asked = seen.filter("batting_first is null")
+    for side in ("home", "away"):
+        asked = asked.join(loyal.select("player", F.col("team").alias(side), F.col("balls").alias(f"for_{side}")), ["player", side], "left")
+    lead = F.signum(F.coalesce("for_home", F.lit(0)) - F.coalesce("for_away", F.lit(0)))
+    votes = asked.groupBy("match_id").agg(F.sum(F.col("n") * lead * F.when(F.col("first"), 1).otherwise(-1)).alias("votes"))
+    voted = F.when(F.col("votes") > 0, "home").when(F.col("votes") < 0, "away")
+    source = F.when(F.col("batting_first").isNotNull(), "recorded").when(voted.isNotNull(), "players").otherwise("unknown")
+    return sides.join(votes, "match_id", "left").select("match_id", F.coalesce("batting_first", voted).alias("batting_first"), source.alias("source"))
+
+
 def innings_runs(balls: DataFrame) -> DataFrame:
     """Runs and wickets per match and innings."""
     return balls.groupBy(*inn.INNINGS).agg(F.sum("runs").cast("long").alias("runs"),

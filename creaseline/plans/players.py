@@ -99,8 +99,7 @@ def pair_totals(balls: DataFrame, fallback_match: str = common.FALLBACK_MATCH) -
     """
     counted = {"balls": F.count(F.lit(1)), "runs": F.sum("runs"), "dots": F.count_if("is_dot"),
                "boundaries": F.count_if("is_boundary"), "dismissals": F.count_if("is_wicket")}
-    real = (F.col("match_id") != F.lit(fallback_match)) & ~F.col("batsman").isin(*PLACEHOLDER_NAMES) & ~F.col("bowler").isin(*PLACEHOLDER_NAMES)
-    spelled = balls.filter(real).groupBy("batsman", "bowler").agg(*[total.alias(name) for name, total in counted.items()])
+    spelled = common.real_balls(balls, fallback_match).groupBy("batsman", "bowler").agg(*[total.alias(name) for name, total in counted.items()])
     keyed = spelled.withColumn("batter_key", player_key("batsman")).withColumn("bowler_key", player_key("bowler"))
     return (keyed.filter((F.col("batter_key") != F.lit("")) & (F.col("bowler_key") != F.lit("")))
             .groupBy("batter_key", "bowler_key").agg(*[F.sum(name).cast("long").alias(name) for name in counted]))
