@@ -3,7 +3,7 @@ leaders and a per-match impact score."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creaseline.functions.names import PLACEHOLDER_NAMES, player_key
@@ -11,17 +11,18 @@ from creaseline.operators import innings as inn
 from creaseline.operators.opponents import opponent_adjusted_ratings
 from creaseline.plans import common
 from creaseline.plans.matches import current_matches
+from creaseline.session import saved_step
 
 
-def name_table(balls: DataFrame) -> DataFrame:
+def name_table(rows: DataFrame, balls: Column | None = None) -> DataFrame:
     """One row per exact spelling seen as batter or bowler: uses, key and display name.
 
-    Keys are computed once per distinct spelling after a partial-aggregated
-    count, so the Python key function never sees ball rows.
+    A row stands for one ball, or for as many as ``balls`` says. Keys are computed once per distinct spelling after a
+    partial-aggregated count, so the Python key function never sees ball rows.
     """
-    both = balls.select(F.explode(F.array("batsman", "bowler")).alias("spelling")).filter(
+    both = rows.select(F.explode(F.array("batsman", "bowler")).alias("spelling"), (F.lit(1) if balls is None else balls).alias("n")).filter(
         F.col("spelling").isNotNull())
-    uses = both.groupBy("spelling").agg(F.count(F.lit(1)).alias("uses"))
+    uses = both.groupBy("spelling").agg(F.sum("n").cast("long").alias("uses"))
     keyed = uses.withColumn("name_key", player_key(F.col("spelling"))).filter(F.col("name_key") != F.lit(""))
     display = keyed.groupBy("name_key").agg(
         F.min_by("spelling", F.struct((-F.col("uses")).alias("u"), F.col("spelling").alias("s"))).alias("display_name"))
@@ -44,29 +45,35 @@ def keyed_balls(balls: DataFrame, names: DataFrame | None = None) -> DataFrame:
     return balls.join(bat, "batsman", "left").join(bowl, "bowler", "left")
 
 
-def _career_balls(spark, tables_dir, role: str, fallback_match: str):
-    balls = common.balls_for_reuse(spark, tables_dir)
-    keyed = keyed_balls(balls)
-    name_col = "batsman" if role == "bat" else "bowler"
-    key_col = "batter_key" if role == "bat" else "bowler_key"
-    return keyed.filter((F.col("match_id") != F.lit(fallback_match)) & F.col(name_col).isNotNull()
-                        & ~F.col(name_col).isin(*PLACEHOLDER_NAMES) & F.col(key_col).isNotNull())
+def innings_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals of each batter and bowler, as spelled, in each innings.
+
+    Player jobs start from these saved totals: the topic is parsed once, and names are joined to totals, not to balls.
+    """
+    balls = common.balls(spark, tables_dir)
+    return saved_step(balls.groupBy("match_id", "innings", "batsman", "bowler").agg(
+        F.count(F.lit(1)).alias("balls"), F.sum("runs").cast("long").alias("runs"), F.count_if(F.col("runs") == 4).alias("fours"),
+        F.count_if(F.col("runs") == 6).alias("sixes"), F.count_if(F.col("is_wicket")).alias("wickets"), F.count_if(F.col("is_dot")).alias("dots")), "innings-pairs")
+
+
+def _player_innings(spark: SparkSession, tables_dir: str, name: str, fallback_match: str) -> DataFrame:
+    """Totals of each player in each innings, as 'batsman' or 'bowler', without placeholder names and the fallback match."""
+    pairs = innings_pairs(spark, tables_dir)
+    names = name_table(pairs, F.col("balls")).select(F.col("spelling").alias(name), "name_key", "display_name")
+    real = pairs.filter((F.col("match_id") != F.lit(fallback_match)) & ~F.col(name).isin(*PLACEHOLDER_NAMES))
+    sums = [F.sum(c).cast("long").alias(c) for c in ("balls", "runs", "fours", "sixes", "wickets", "dots")]
+    return (real.groupBy("match_id", "innings", name).agg(*sums).join(names, name)
+            .groupBy("name_key", "display_name", "match_id", "innings").agg(*sums))
 
 
 def batter_career_stats(spark: SparkSession, tables_dir: str,
                         fallback_match: str = common.FALLBACK_MATCH) -> DataFrame:
     """Career batting record per player key across all matches."""
-    b = _career_balls(spark, tables_dir, "bat", fallback_match)
-    per_innings = b.groupBy("batter_key", "match_id", "innings").agg(
-        F.first("batter_display").alias("display_name"),
-        F.sum("runs").cast("long").alias("runs"), F.count(F.lit(1)).alias("balls"),
-        F.count_if(F.col("runs") == 4).alias("fours"), F.count_if(F.col("runs") == 6).alias("sixes"),
-        F.count_if(F.col("is_wicket")).alias("dismissals"))
-    c = per_innings.groupBy(F.col("batter_key").alias("name_key")).agg(
-        F.first("display_name").alias("display_name"),
+    per_innings = _player_innings(spark, tables_dir, "batsman", fallback_match)
+    c = per_innings.groupBy("name_key", "display_name").agg(
         F.count(F.lit(1)).alias("innings"), F.sum("runs").cast("long").alias("runs"),
         F.sum("balls").cast("long").alias("balls"), F.sum("fours").cast("long").alias("fours"),
-        F.sum("sixes").cast("long").alias("sixes"), F.sum("dismissals").cast("long").alias("dismissals"),
+        F.sum("sixes").cast("long").alias("sixes"), F.sum("wickets").cast("long").alias("dismissals"),
         F.max("runs").alias("highest"))
     return c.select("*", F.when(F.col("dismissals") > 0, F.col("runs") / F.col("dismissals")).alias("average"),
                     inn.strike_rate().alias("strike_rate"))
@@ -75,16 +82,11 @@ def batter_career_stats(spark: SparkSession, tables_dir: str,
 def bowler_career_stats(spark: SparkSession, tables_dir: str,
                         fallback_match: str = common.FALLBACK_MATCH) -> DataFrame:
     """Career bowling record per player key: best figures, economy and average."""
-    b = _career_balls(spark, tables_dir, "bowl", fallback_match)
-    per_innings = b.groupBy("bowler_key", "match_id", "innings").agg(
-        F.first("bowler_display").alias("display_name"),
-        F.count(F.lit(1)).alias("balls"), F.sum("runs").cast("long").alias("runs_conceded"),
-        F.count_if(F.col("is_wicket")).alias("wickets"), F.count_if(F.col("is_dot")).alias("dots"))
-    c = per_innings.groupBy(F.col("bowler_key").alias("name_key")).agg(
-        F.first("display_name").alias("display_name"),
-        F.sum("balls").cast("long").alias("balls"), F.sum("runs_conceded").cast("long").alias("runs_conceded"),
+    per_innings = _player_innings(spark, tables_dir, "bowler", fallback_match)
+    c = per_innings.groupBy("name_key", "display_name").agg(
+        F.sum("balls").cast("long").alias("balls"), F.sum("runs").cast("long").alias("runs_conceded"),
         F.sum("wickets").cast("long").alias("wickets"), F.sum("dots").cast("long").alias("dots"),
-        F.min(F.struct((-F.col("wickets")).alias("nw"), F.col("runs_conceded").alias("r"))).alias("_best"))
+        F.min(F.struct((-F.col("wickets")).alias("nw"), F.col("runs").alias("r"))).alias("_best"))
     return c.select("name_key", "display_name", "balls", "runs_conceded", "wickets", "dots",
                     (-F.col("_best.nw")).cast("long").alias("best_wickets"),
                     F.col("_best.r").cast("long").alias("best_runs"),
@@ -129,10 +131,8 @@ def top_run_scorers_by_series(spark: SparkSession, tables_dir: str, k: int = 5,
     ``row_number() <= k`` per series plans as a window group limit, so each
     map task keeps at most k rows per series before the shuffle.
     """
-    b = _career_balls(spark, tables_dir, "bat", fallback_match)
-    per = (b.join(series_of_matches(spark, tables_dir), "match_id")
-           .groupBy("series", F.col("batter_key").alias("name_key"))
-           .agg(F.sum("runs").cast("long").alias("runs"), F.count(F.lit(1)).alias("balls")))
+    per = (_player_innings(spark, tables_dir, "batsman", fallback_match).join(series_of_matches(spark, tables_dir), "match_id")
+           .groupBy("series", "name_key").agg(F.sum("runs").cast("long").alias("runs"), F.sum("balls").cast("long").alias("balls")))
     w = Window.partitionBy("series").orderBy(F.col("runs").desc(), F.col("name_key").asc())
     return (per.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
             .select("series", "rank", "name_key", "runs", "balls"))
@@ -152,16 +152,18 @@ def player_impact(spark: SparkSession, tables_dir: str,
     runs conceded). impact = batting + bowling. Placeholder names and the
     fallback match are left out.
     """
-    keyed = keyed_balls(common.balls_for_reuse(spark, tables_dir)).filter(F.col("match_id") != F.lit(fallback_match))
-    rate = keyed.groupBy("match_id").agg((F.sum("runs") / F.count(F.lit(1))).alias("rpb"))
-    bat = (keyed.filter(F.col("batter_key").isNotNull() & ~F.col("batsman").isin(*PLACEHOLDER_NAMES))
-           .groupBy("match_id", F.col("batter_key").alias("name_key")).agg(
-               F.sum("runs").cast("long").alias("runs"), F.count(F.lit(1)).alias("balls_faced"),
-               F.count_if(F.col("runs") == 4).alias("fours"), F.count_if(F.col("runs") == 6).alias("sixes")))
-    bowl = (keyed.filter(F.col("bowler_key").isNotNull() & ~F.col("bowler").isin(*PLACEHOLDER_NAMES))
-            .groupBy("match_id", F.col("bowler_key").alias("name_key")).agg(
-                F.count(F.lit(1)).alias("balls_bowled"), F.sum("runs").cast("long").alias("runs_conceded"),
-                F.count_if(F.col("is_wicket")).alias("wickets"), F.count_if(F.col("is_dot")).alias("dots_bowled")))
+    pairs = innings_pairs(spark, tables_dir).filter(F.col("match_id") != F.lit(fallback_match))
+    rate = pairs.groupBy("match_id").agg((F.sum("runs") / F.sum("balls")).alias("rpb"))
+
+    def role(name: str, **totals: str) -> DataFrame:
+        """Totals per match and player key; few rows are left by then, so the key is made on the spot."""
+        sums = [F.sum(c).cast("long").alias(alias) for alias, c in totals.items()]
+        spelled = pairs.filter(~F.col(name).isin(*PLACEHOLDER_NAMES)).groupBy("match_id", name).agg(*sums)
+        return (spelled.select("match_id", player_key(name).alias("name_key"), *totals).filter(F.col("name_key") != F.lit(""))
+                .groupBy("match_id", "name_key").agg(*[F.sum(c).alias(c) for c in totals]))
+
+    bat = role("batsman", runs="runs", balls_faced="balls", fours="fours", sixes="sixes")
+    bowl = role("bowler", balls_bowled="balls", runs_conceded="runs", wickets="wickets", dots_bowled="dots")
     z = _zero
     j = bat.join(bowl, ["match_id", "name_key"], "full_outer").join(rate, "match_id")
     batting = z("runs") + z("fours") + F.lit(2) * z("sixes") + (z("runs") - z("balls_faced") * F.col("rpb"))
