@@ -1,9 +1,10 @@
 """Find documents that hold benchmark items, in the same words or nearly so.
 
 Windows as long as an item are laid over a document wherever the two share a shingle; an item
-can't be similar to any other window. Each window's SimHash fingerprint is looked up among those
-of equally long items by blocks of bits: fingerprints within the distance agree in at least one
-block. The similarity of their weighted shingles then decides.
+can't be similar to any other window. Each window's SimHash fingerprint is compared with those of the items it
+shares a shingle with, by blocks of bits: fingerprints within the distance agree in at least one
+block. The similarity of their weighted shingles then decides. Items too short for a shingle are
+found where a line holds exactly their words.
 """
 
 from __future__ import annotations
@@ -58,14 +59,22 @@ def benchmark_shingles(benchmark: DataFrame) -> DataFrame:
 
 
 def aligned_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """Windows (start, n_words) of each text in which an item would give a shared shingle the same place."""
+    """Windows (start, n_words) of each text in which an ``item`` would give a shared shingle the same place."""
     known = items.select("shingle").distinct()
     known = F.broadcast(known) if known.count() <= SENT_TO_ALL else known
     found = (texts.select("doc_id", "text_hash", words_of(F.lower("text")).alias("words"))
              .select("doc_id", "text_hash", F.size("words").alias("doc_words"), F.posexplode(shingles("words")).alias("at", "shingle"))
              .join(known, "shingle"))
     start = F.greatest(F.least(F.col("at") - F.col("place"), F.col("doc_words") - F.col("n_words")), F.lit(0))
-    return found.join(items, "shingle").select("doc_id", "text_hash", start.alias("start"), "n_words").distinct()
+    return found.join(items, "shingle").select("doc_id", "text_hash", start.alias("start"), "n_words", "item").distinct()
+
+
+def exact_lines(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, item) for items under SHINGLE words, where a line of the text has these words and no others."""
+    short = items.where(F.size("words").between(1, SHINGLE - 1)).select("item").distinct()
+    lines = F.filter(F.transform(F.split(F.lower("text"), "\n"), words_of), lambda words: F.size(words).between(1, SHINGLE - 1))
+    return (texts.select("doc_id", "text_hash", F.explode(F.array_distinct(F.transform(lines, lambda words: F.xxhash64(words)))).alias("item"))
+            .join(short, "item").distinct())
 
 
 def window_shingles(texts: DataFrame, windows: DataFrame) -> DataFrame:
@@ -77,23 +86,32 @@ def window_shingles(texts: DataFrame, windows: DataFrame) -> DataFrame:
             .select(*WINDOW, F.explode(shingles("words")).alias("shingle")))
 
 
+def near_pairs(pairs: DataFrame, shown: DataFrame, items: DataFrame, distance: int) -> DataFrame:
+    """Those pairs of window and item whose fingerprints lie within the distance.
+
+    Only pairs that share a shingle are looked up, so their number bounds the comparisons.
+    """
+    windows = fingerprinted(shown, ["window", *WINDOW]).join(pairs, "window")
+    there = with_blocks(fingerprinted(items, ["item"]), distance).withColumnRenamed("fingerprint", "other")
+    return (with_blocks(windows, distance).join(there, ["item", "block", "bits"])
+            .withColumn("distance", F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other")))).where(F.col("distance") <= distance)
+            .select("window", *WINDOW, "item", "distance").distinct())
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, distance: int = DISTANCE) -> DataFrame:
     """(doc_id, text_hash, item_id, start, similarity, distance) of each item found in a document, at its best place.
 
     Words are compared in lower case. ``start`` counts words from 0 and ``distance`` is that of the
     fingerprints. Similarity is the weight of the shingles that window and item share over the
-    weight of all their shingles; a shingle weighs as often as it occurs. Items under five words
-    and null texts match nothing. Repeated rows count once.
+    weight of all their shingles; a shingle weighs as often as it occurs. Items under five words match
+    lines of exactly these words, with a null ``start``. Null texts and items without words match nothing. Repeated rows count once.
     """
     items = saved(benchmark_shingles(benchmark), "benchmark-shingles")
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).where("text is not null")
-    shown = saved(window_shingles(texts, saved(aligned_windows(texts, items), "windows")), "window-shingles")
+    pairs = saved(aligned_windows(texts, items), "windows")
     window_key = F.xxhash64(*WINDOW).alias("window")
-    shown = shown.select("*", window_key)
-    item_blocks = with_blocks(fingerprinted(items, ["item", "n_words"]), distance).withColumnRenamed("fingerprint", "other")
-    near = (with_blocks(fingerprinted(shown, ["window", *WINDOW]), distance).join(item_blocks, ["n_words", "block", "bits"])
-            .withColumn("distance", F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other")))).where(F.col("distance") <= distance)
-            .select("window", *WINDOW, "item", "distance").distinct())
+    shown = saved(window_shingles(texts, pairs.drop("item").distinct()), "window-shingles").select("*", window_key)
+    near = near_pairs(pairs.select("item", window_key), shown, items, distance)
     in_window = shown.groupBy("window", "shingle").agg(F.count("*").alias("here"))
     in_item = items.groupBy("item", "shingle").agg(F.count("*").alias("there"))
     shared = (near.select("window", "item").join(in_window, "window").join(in_item, ["item", "shingle"])
@@ -101,9 +119,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     sizes = shown.groupBy("window").agg(F.count("*").alias("size"))
     score = F.col("shared") / (F.col("size") + F.col("n_words") - SHINGLE + 1 - F.col("shared"))
     best = F.max(F.struct("similarity", (-F.col("start")).alias("back"), "distance")).alias("best")
-    return (near.join(shared, ["window", "item"]).join(sizes, "window").withColumn("similarity", score).where(F.col("similarity") >= similarity)
-            .groupBy("doc_id", "text_hash", "item").agg(best).join(benchmark_items(benchmark).drop("words"), "item")
-            .select("doc_id", "text_hash", "item_id", (-F.col("best.back")).alias("start"), "best.similarity", "best.distance"))
+    similar = (near.join(shared, ["window", "item"]).join(sizes, "window").withColumn("similarity", score).where(F.col("similarity") >= similarity)
+               .groupBy("doc_id", "text_hash", "item").agg(best)
+               .select("doc_id", "text_hash", "item", (-F.col("best.back")).alias("start"), "best.similarity", "best.distance"))
+    named = benchmark_items(benchmark)
+    if not named.where(F.size("words").between(1, SHINGLE - 1)).isEmpty():
+        whole = exact_lines(texts, named)
+        similar = similar.unionByName(whole.withColumns({"start": F.lit(None).cast("int"), "similarity": F.lit(1.0), "distance": F.lit(0)}))
+    return similar.join(named.drop("words"), "item").select("doc_id", "text_hash", "item_id", "start", "similarity", "distance")
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
