@@ -9,7 +9,6 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,14 +102,15 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_id: int =
     pieces = saved(token_pieces(docs, tokenizer or tokenizer_path(TOKENIZER), end_id, size), "token-pieces")
     groups = -(-pieces.count() // group_pieces) or 1
 
-    def pack(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["length", "doc_id", "start", "ids_crc32"], ascending=[False, True, True, True])
-        placed = best_fit(group["length"].tolist(), size)
-        first = int(group["dealt"].iloc[0]) << 32
-        return group.drop(columns="dealt").assign(sequence_id=[first + w for w, _ in placed], offset=[o for _, o in placed])
+    def pack(group: pa.Table) -> pa.Table:
+        # Arrow, since pandas turns ids into floats beside a null one.
+        group = group.sort_by([("length", "descending"), *((c, "ascending") for c in ("doc_id", "start", "ids_crc32"))])
+        placed, first = best_fit(group["length"].to_pylist(), size), group["dealt"][0].as_py() << 32
+        return (group.drop_columns("dealt").append_column("sequence_id", pa.array([first + w for w, _ in placed], pa.int64()))
+                .append_column("offset", pa.array([o for _, o in placed], pa.int64())))
 
     dealt = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups))
-    return pieces.withColumn("dealt", dealt).groupBy("dealt").applyInPandas(pack, PIECES + ", sequence_id long, offset long")
+    return pieces.withColumn("dealt", dealt).groupBy("dealt").applyInArrow(pack, PIECES + ", sequence_id long, offset long")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
