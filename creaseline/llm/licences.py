@@ -57,6 +57,19 @@ NOTICES = {
     "CC0": ["Released under CC0 1.0.", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
     "all rights reserved": ["Copyright 2020. All rights reserved.", "All rights reserved. No part of this publication may be reproduced without written permission."],
 }
+#: Short names of each family, as they stand in file headers, headings and lists of licences.
+NAMES = {
+    "Apache": ["Apache-2.0", "Apache License 2.0"], "MIT": ["MIT", "MIT License"], "BSD": ["BSD-3-Clause", "BSD License"],
+    "GPL": ["GPL-3.0-or-later", "GPLv2", "GNU GPL version 2", "GNU General Public License version 2"], "LGPL": ["LGPL-2.1-only", "LGPLv3", "GNU Lesser General Public License version 3"], "AGPL": ["AGPL-3.0-only", "AGPLv3", "GNU Affero General Public License version 3"],
+    "MPL": ["MPL-2.0", "Mozilla Public License 2.0"], "CC BY": ["CC-BY-4.0", "Creative Commons Attribution License 4.0"],
+    "CC BY-SA": ["CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike License 4.0"],
+    "CC BY-NC": ["CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial License 4.0"], "CC0": ["CC0-1.0"]}
+#: Wordings around such names. A name that says "license" itself also stands alone.
+FORMS = ["SPDX-License-Identifier: {}", "Licensed under {}", "Dual licensed under {}", "It is available under the {}"]
+for _family, _names in NAMES.items():
+    NOTICES[_family] += [f.format(n) for n in _names for f in FORMS] + [n for n in _names if "License" in n]
+#: A sentence that begins like this denies what it names.
+DENIED = re.compile(r"\b(?:not|never|no longer|nor|neither|n't|isn't|cannot)(?: \S+){0,3} (?:under|by|to)\b", re.IGNORECASE)
 #: Notices of licences outside these families. The last ones only calibrate, as licences never seen.
 OTHER_NOTICES = [
     "Licensed under the European Union Public Licence, version 1.2.", "Licensed under the Academic Free License, version 3.0.",
@@ -71,9 +84,9 @@ UNSEEN = 3
 #: What tells a family from all others, in lower-case words with single blanks and 0 for each number.
 TELLING = {family: re.compile(rf"(?<!\S)(?:{words})(?!\S)") for family, words in {
     "Apache": r"apache (?:software )?licen[cs]e|apache 0 0",
-    "MIT": r"mit licen[cs]ed?|any person obtaining a copy of this software",
+    "MIT": r"mit licen[cs]ed?|any person obtaining a copy of this software|spdx-license-identifier mit|licen[cs]ed under(?: \S+){0,4} mit",
     "BSD": r"bsd(?:-style| 0 clause)?(?: licen[cs]e)?|redistribution and use in source and binary forms",
-    "GPL": r"gnu general public licen[cs]e|gnu gpl|gplv? 0",
+    "GPL": r"gnu general public licen[cs]e|gnu gpl|gplv?-? 0",
     "LGPL": r"(?:lesser|library) general public licen[cs]e|lgplv?",
     "AGPL": r"affero general public licen[cs]e|agplv?",
     "MPL": r"mozilla public licen[cs]e|mpl 0",
@@ -188,7 +201,7 @@ class NoticeModel:
                     before = "" if i and places[named[i - 1][0]] >= sentence[0] else text[sentence[0]:at]
                     version = VERSION.search(after) or VERSION.search(before)
                     yield bisect_right(lines, at) - 1, {"family": family, "version": version and version[0], "probability": probability,
-                                                        "similarity": close, "confirmed": close >= SIMILAR}
+                                                        "similarity": close, "confirmed": close >= SIMILAR and not DENIED.search(text[sentence[0]:at])}
                 if not own:
                     at = places[first]
                     close = similarity([text[at:places[end - 1]]], family)
@@ -197,12 +210,12 @@ class NoticeModel:
 
 def fit_classes(inputs: np.ndarray, target: np.ndarray, steps: int = 300, decay: float = 1e-4) -> np.ndarray:
     """A logistic regression for each class by accelerated gradient descent; a column of ones gives the bias."""
-    weights = ahead = np.zeros((inputs.shape[1], target.shape[1]))
-    rate = 4 / (np.square(inputs).sum(axis=1).max())
+    weights = ahead = np.zeros((inputs.shape[1], target.shape[1]), inputs.dtype)
+    rate = inputs.dtype.type(4 / np.square(inputs).sum(axis=1).max())
     for k in range(steps):
         p = 1 / (1 + np.exp(-np.clip(inputs @ ahead, -30, 30)))
         after = ahead - rate * (inputs.T @ (p - target) / len(inputs) * 10 + decay * ahead)
-        weights, ahead = after, after + k / (k + 3) * (after - weights)
+        weights, ahead = after, after + inputs.dtype.type(k / (k + 3)) * (after - weights)
     return weights
 
 
@@ -220,7 +233,7 @@ def train(paragraphs: list[str]) -> NoticeModel:
     def altered(notice: list[str], family: str) -> list[tuple[list[str], set[str]]]:
         """The notice with words left out, amid ordinary words, and at times followed by another notice."""
         rows = []
-        for i in range(60):
+        for i in range(60 if len(notice) > 6 else 16):
             kept = [w for w in notice if i < 15 or draw.random() > 0.1]
             more, also = draw.choice(known) if i % 3 == 0 else ([], family)
             sides = [[draw.choice(filler) for _ in range(draw.choice([0, 0, 5, 30]))] for _ in range(2)]
@@ -228,11 +241,14 @@ def train(paragraphs: list[str]) -> NoticeModel:
         return rows
 
     rows = [(words(p), set()) for p in [*paragraphs, *NO_NOTICES * 10]] + [r for k in known for r in altered(*k)]
+    pairs_of = [draw.sample(list(NAMES), 2) for _ in range(300)]
+    to_choose = [(words("Dual licensed under {} and {}".format(*(draw.choice(NAMES[f]) for f in families))), set(families)) for families in pairs_of]
+    rows += to_choose
     draw.shuffle(rows)
     fitted = len(rows) * 3 // 4
     rows += [r for n in OTHER_NOTICES[-UNSEEN:] for r in altered(words(n), OTHER)]
     counts = Counter(g for tokens, _ in rows[:fitted] for g in ngrams(tokens))
-    of_notices = {g for notice, _ in known for g in ngrams(notice)}
+    of_notices = {g for notice, _ in [*known, *to_choose] for g in ngrams(notice)}
     usual = {w for w, n in common.items() if n > 0.005 * len(paragraphs)}  # also in ordinary text: says nothing alone
     column = {g: i for i, g in enumerate(sorted(g for g in of_notices if counts[g] > 2 and g not in usual))}
     inputs = np.zeros((len(rows), len(column) + 1), np.float32)
