@@ -22,6 +22,9 @@ ENTRY_DEFAULTS = {
 # Order in which uncoercible keys are reported.
 COERCE_ORDER = ["overNumber", "runs", "isWicket", "inningsId", "ballNbr"]
 
+#: The last millisecond of the year 9999.
+LAST_MS = 253_402_300_799_999
+
 OUTCOMES = ("transport_error", "http_error", "empty", "malformed", "ok")
 
 _INT_TEXT = r"^\s*[+-]?\d+\s*$"
@@ -63,7 +66,7 @@ def scan_polls(polls: DataFrame, keep: list[str] | None = None) -> DataFrame:
         "_payload")
 
 
-def _coerce_int(v: Column, k: Column, default: int) -> Column:
+def _coerce_int(v: Column, k: Column, default: int | None) -> Column:
     """int(): numbers truncate toward zero, booleans count 1/0, integer text
     counts, an absent key takes the default; anything else is null."""
     text = F.try_variant_get(v, "$", "string")
@@ -74,7 +77,7 @@ def _coerce_int(v: Column, k: Column, default: int) -> Column:
             .when((k == F.lit("STRING")) & text.rlike(_INT_TEXT), F.trim(text).try_cast("int")))
 
 
-def _coerce_float(v: Column, k: Column, default: float) -> Column:
+def _coerce_float(v: Column, k: Column, default: float | None) -> Column:
     """A number or numeric text; an absent key takes the default; anything else is null."""
     text = F.try_variant_get(v, "$", "string")
     return (F.when(k.isNull(), F.lit(default))
@@ -131,15 +134,20 @@ def normalize_entries(scanned: DataFrame, carry: tuple[str, ...] = ("polled_at",
                                      once(entry.alias("_entry"))), [f"_{c}" for c in carry])
 
 
+def every_entry(scanned: DataFrame) -> DataFrame:
+    """All entries of usable polls: poll_id, match_id, polled_at, ``pos`` in the list and ``value`` (Variant)."""
+    usable = scanned.filter((F.col("outcome") == F.lit("ok")) & (F.col("entry_count") > 0))
+    listed = usable.select("poll_id", "match_id", "polled_at", F.variant_get(F.col("_payload"), "$.commentaryList", "variant").alias("_list"))
+    return listed.lateralJoin(scanned.sparkSession.tvf.variant_explode(F.col("_list").outer()))
+
+
 def normalize_every_entry(scanned: DataFrame) -> DataFrame:
     """All entries of usable polls, normalized like the newest.
 
     Adds ``_position`` in the list, ``_polled_at``, and ``_names_a_ball``: whether the entry is an object in
     which all three keys of a ball are present.
     """
-    usable = scanned.filter((F.col("outcome") == F.lit("ok")) & (F.col("entry_count") > 0))
-    listed = usable.select("poll_id", "match_id", "polled_at", F.variant_get(F.col("_payload"), "$.commentaryList", "variant").alias("_list"))
-    entries = listed.lateralJoin(scanned.sparkSession.tvf.variant_explode(F.col("_list").outer()))
+    entries = every_entry(scanned)
     named = F.schema_of_variant("value").startswith("OBJECT")
     for key in ("inningsId", "overNumber", "ballNbr"):
         named = named & F.variant_get("value", f"$['{key}']", "variant").isNotNull()
@@ -147,6 +155,30 @@ def normalize_every_entry(scanned: DataFrame) -> DataFrame:
                                       named.alias("_names_a_ball"), F.col("value").alias("_entry")), ["_position", "_polled_at", "_names_a_ball"])
 
 
+def commentary_lines(scanned: DataFrame) -> DataFrame:
+    """Entries of usable polls that say something at a known time: when (``said_ms``), the text and the ball's event id.
+
+    Entries whose text is blank or whose time is no whole number of milliseconds up to the year 9999 are left out.
+    The event id is null unless the entry itself names innings, over and ball.
+    """
+    keys = ("commText", "timestamp", "inningsId", "overNumber", "ballNbr")
+    get = {k: F.variant_get("value", f"$['{k}']", "variant") for k in keys}
+    parts = (every_entry(scanned).filter(F.schema_of_variant("value").startswith("OBJECT"))
+             .select("poll_id", "match_id", "polled_at", "pos",
+                     once(*[get[k].alias(f"_v_{k}") for k in keys], *[F.schema_of_variant(get[k]).alias(f"_k_{k}") for k in keys])))
+    v, kind = ({k: F.col(f"_{part}_{k}") for k in keys} for part in "vk")
+    time = F.when(is_number(kind["timestamp"]), F.try_variant_get(v["timestamp"], "$", "decimal(38,18)"))
+    text = F.when(kind["commText"] == F.lit("STRING"), F.try_variant_get(v["commText"], "$", "string"))
+    innings, ball = (_coerce_int(v[k], kind[k], None) for k in ("inningsId", "ballNbr"))
+    over = _coerce_float(v["overNumber"], kind["overNumber"], None)
+    lines = parts.select("poll_id", "match_id", "polled_at", "pos", time.alias("_time"), text.alias("text"),
+                         innings.alias("_innings"), over.alias("_over"), ball.alias("_ball"))
+    named = F.col("_innings").isNotNull() & F.col("_over").isNotNull() & F.col("_ball").isNotNull()
+    return (lines.filter(F.col("_time").between(1, LAST_MS) & (F.col("_time") == F.floor("_time")) & ~is_blank(F.col("text")))
+            .select("poll_id", "match_id", "polled_at", "pos", F.col("_time").cast("long").alias("said_ms"), "text",
+                    F.when(named, event_id(F.col("match_id"), F.col("_innings"), F.col("_over"), F.col("_ball"))).alias("event_id")))
+
+
 def _normalized(e: DataFrame, carried: list[str]) -> DataFrame:
     keys = list(ENTRY_DEFAULTS)
     get = {k: F.variant_get(F.col("_entry"), f"$['{k}']", "variant") for k in keys}
