@@ -10,6 +10,10 @@ next ``GRAM`` bytes is least. Equal strings have equal anchors, hence:
 2. Contexts that share the bytes at their anchor and differ elsewhere lie at the edges of
    repeated passages. What follows and what precedes these anchors is put in suffix order, and
    the common prefixes of neighbours tell which strings are equal.
+
+A passage common to very many documents has anchors with more contexts than one task should sort.
+Their strings are dealt by how far before the anchor they start. Those that start at nearly the
+same distance share nearly all their bytes if they are equal, so these bytes part the crowd.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ from creaseline.llm.suffixes import suffix_order
 LENGTH, GRAM = 200, 32
 #: Bytes looked at together: positions within take 20 bits beside a hash.
 STRETCH = 1 << 20
+#: An anchor with more contexts than this is parted, first by ranges of so many starts, then by single starts.
+CROWD, PARTS = 1000, (13, 1)
 
 ships_with_tasks(__name__)
 
@@ -75,13 +81,25 @@ def text_runs(data: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
 ANCHORS = "gram long, context long, text_hash long, first long, strings long, before long, copies long"
 
 
+def anchor_rows(gram: np.ndarray, context: np.ndarray, key: np.ndarray, first: np.ndarray, strings: np.ndarray, before: np.ndarray) -> pa.RecordBatch:
+    """Rows of ANCHORS, in which contexts that occur several times are settled at once.
+
+    One row stands for them with ``copies`` 2, and the others get 3 and an arbitrary ``gram``, so
+    that a passage common to very many documents doesn't burden one task.
+    """
+    order = np.lexsort((context, gram))
+    new = np.ones(len(order), bool)
+    new[1:] = (gram[order][1:] != gram[order][:-1]) | (context[order][1:] != context[order][:-1])
+    copies = np.ones(len(order), np.int64)
+    copies[order] = np.where(new, np.where(np.append(~new[1:], False), 2, 1), 3)
+    gram = np.where(copies == 3, key ^ (first * 0x9E3779B1), gram)
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (gram, context, key, first, strings, before, copies)],
+                                      names=[c.split()[0] for c in ANCHORS.split(", ")])
+
+
 def text_anchors(docs: DataFrame, length: int) -> DataFrame:
     """Each text's anchors: hashes of the bytes there and of the whole context, where the context's first string starts,
     how many strings it holds and how many bytes lie before the anchor.
-
-    Contexts that a batch holds several times are settled at once: one row stands for them with
-    ``copies`` 2, and the others get 3 and an arbitrary ``gram``, so that a passage common to
-    very many documents doesn't burden one task.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,19 +113,36 @@ def text_anchors(docs: DataFrame, length: int) -> DataFrame:
                     columns.append((gram, contexts, np.full(len(first), key), first, last - first + 1, anchor - first))
             if not columns:
                 continue
-            gram, context, key, first, strings, before = (np.concatenate(c) for c in zip(*columns, strict=True))
-            order = np.lexsort((context, gram))
-            new = np.ones(len(order), bool)
-            new[1:] = (gram[order][1:] != gram[order][:-1]) | (context[order][1:] != context[order][:-1])
-            copies = np.ones(len(order), np.int64)
-            copies[order] = np.where(new, np.where(np.append(~new[1:], False), 2, 1), 3)
-            gram = np.where(copies == 3, key ^ (first * 0x9E3779B1), gram)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (gram, context, key, first, strings, before, copies)],
-                                             names=[c.split()[0] for c in ANCHORS.split(", ")])
+            yield anchor_rows(*(np.concatenate(c) for c in zip(*columns, strict=True)))
 
     return docs.mapInArrow(find, ANCHORS)
 
 
+def parted_anchors(texts: DataFrame, length: int, width: int) -> DataFrame:
+    """Contexts of ``edges`` cut into narrower ones, each with the strings that start in one range of ``width`` distances before the anchor.
+
+    All strings of a range share the bytes from its nearest start to its nearest end, which take the place of those at the anchor.
+    """
+
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for row in range(batch.num_rows):
+                text, edges, key = batch.column("text")[row].as_py().encode(), batch.column("edges")[row].as_py(), batch.column("text_hash")[row].as_py()
+                for e in edges:
+                    anchor, most, least = e["first"] + e["before"], e["before"], e["before"] - e["strings"] + 1
+                    for near in range(least - least % width, most + 1, width):
+                        far = min(near + width - 1, length - GRAM)
+                        low, high = max(least, near), min(most, far)
+                        rows.append((xxhash.xxh3_64_intdigest(text[anchor - near:anchor - far + length], near),
+                                     xxhash.xxh3_64_intdigest(text[anchor - high:anchor - low + length]), key, anchor - high, high - low + 1, high))
+            if rows:
+                gram, context, *others = zip(*rows, strict=True)
+                yield anchor_rows(*(np.array(h, "u8").view("i8") for h in (gram, context)), *(np.array(c, "i8") for c in others))
+
+    return texts.mapInArrow(part, ANCHORS)
+
+
 def edge_contexts(texts: DataFrame, length: int) -> DataFrame:
     """Cut the bytes before (backwards) and after each anchor of ``edges`` from the texts."""
 
@@ -184,21 +219,39 @@ def edge_spans(contexts: DataFrame, length: int, together: int = 20_000) -> Data
     return contexts.repartition("gram").sortWithinPartitions("gram").mapInArrow(compare, "text_hash long, start long, end long")
 
 
-def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """(text_hash, start, end) of spans that repeated strings cover; spans of a text may overlap."""
+def compared_anchors(anchors: DataFrame, crowd: int) -> DataFrame:
+    """Anchors whose context is repeated (``copies`` above 1) or differs from others with the same bytes at the anchor (``edge``).
+
+    One of each context has ``place`` 1. ``crowded`` says whether more than ``crowd`` contexts share the bytes at the anchor.
+    """
     gram = Window.partitionBy("gram")
     context = Window.partitionBy("gram", "context")
-    marked = (text_anchors(texts, length)
-              .withColumn("place", F.row_number().over(context.orderBy(F.desc("copies"))))
-              .withColumn("copies", F.sum("copies").over(context))
-              .withColumn("edge", F.min("context").over(gram) != F.max("context").over(gram))
-              .where("copies > 1 or edge"))
-    marked = saved(marked, "anchors")
-    whole = marked.where("copies > 1").select("text_hash", F.col("first").alias("start"), (F.col("first") + F.col("strings") - 1 + length).alias("end"))
-    edges = (marked.where("edge and place = 1").groupBy("text_hash")
-             .agg(F.collect_list(F.struct("gram", "first", "strings", "before")).alias("edges")))
+    return (anchors
+            .withColumn("place", F.row_number().over(context.orderBy(F.desc("copies"))))
+            .withColumn("copies", F.sum("copies").over(context))
+            .withColumns({"edge": F.min("context").over(gram) != F.max("context").over(gram),
+                          "crowded": F.count_if(F.col("place") == 1).over(gram) > crowd})
+            .where("copies > 1 or edge"))
+
+
+def repeated_spans(texts: DataFrame, length: int, crowd: int) -> DataFrame:
+    """(text_hash, start, end) of spans that repeated strings cover; spans of a text may overlap."""
     once = texts.dropDuplicates(["text_hash"])
-    return whole.unionByName(edge_spans(edge_contexts(once.join(edges, "text_hash"), length), length))
+
+    def with_edges(anchors: DataFrame) -> DataFrame:
+        edges = anchors.groupBy("text_hash").agg(F.collect_list(F.struct("gram", "first", "strings", "before")).alias("edges"))
+        return once.join(edges, "text_hash")
+
+    marked = steps = saved(compared_anchors(text_anchors(texts, length), crowd), "anchors")
+    for width in PARTS:
+        crowded = steps.where("edge and place = 1 and crowded")
+        if crowded.isEmpty():
+            break
+        steps = saved(compared_anchors(parted_anchors(with_edges(crowded), length, width), crowd), "parted-anchors")
+        marked = marked.unionByName(steps)
+    whole = marked.where("copies > 1").select("text_hash", F.col("first").alias("start"), (F.col("first") + F.col("strings") - 1 + length).alias("end"))
+    edges = with_edges(marked.where("edge and place = 1 and not crowded"))
+    return whole.unionByName(edge_spans(edge_contexts(edges, length), length))
 
 
 LEFT = StructType([StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")] + [StructField("kept", BinaryType())])
@@ -224,16 +277,17 @@ def cut_out(texts: pd.Series, starts: pd.Series, ends: pd.Series, whole: pd.Seri
     return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool = False, crowd: int = CROWD) -> DataFrame:
     """Each row as ``doc`` and what is left of its text as ``left``: n_bytes, n_removed, n_spans (maximal removed runs), kept (bytes).
 
     Every occurrence goes, the first included, and strings are judged on the texts as they come.
     Matches never cross documents. Null texts count as empty. Texts under ``length`` bytes stay
     whole. Texts are told apart by a 64-bit hash, so copies share one answer.
     With ``whole_characters``, characters of which only some bytes are repeated go too.
+    Anchors with more than ``crowd`` contexts are parted, which changes who does the work but not the result.
     """
     keyed = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64("text").alias("text_hash"))
-    spans = (repeated_spans(keyed.select("text_hash", F.col("doc.text").alias("text")).where("text is not null"), length)
+    spans = (repeated_spans(keyed.select("text_hash", F.col("doc.text").alias("text")).where("text is not null"), length, crowd)
              .groupBy("text_hash").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")))
     return keyed.join(spans, "text_hash", "left").select("doc", cut_out("doc.text", "spans.start", "spans.end", F.lit(whole_characters)).alias("left"))
 
