@@ -222,7 +222,7 @@ def edge_spans(contexts: DataFrame, length: int, together: int = 20_000) -> Data
 def compared_anchors(anchors: DataFrame, crowd: int) -> DataFrame:
     """Anchors whose context is repeated (``copies`` above 1) or differs from others with the same bytes at the anchor (``edge``).
 
-    One of each context has ``place`` 1. ``crowded`` says whether more than ``crowd`` contexts share the bytes at the anchor.
+    One of each context has ``place`` 1. ``crowded`` says whether more than ``crowd`` rows share the bytes at the anchor.
     """
     gram = Window.partitionBy("gram")
     context = Window.partitionBy("gram", "context")
@@ -230,7 +230,7 @@ def compared_anchors(anchors: DataFrame, crowd: int) -> DataFrame:
             .withColumn("place", F.row_number().over(context.orderBy(F.desc("copies"))))
             .withColumn("copies", F.sum("copies").over(context))
             .withColumns({"edge": F.min("context").over(gram) != F.max("context").over(gram),
-                          "crowded": F.count_if(F.col("place") == 1).over(gram) > crowd})
+                          "crowded": F.count("*").over(gram) > crowd})
             .where("copies > 1 or edge"))
 
 
