@@ -75,10 +75,15 @@ def fingerprint_links(fingerprints: DataFrame, distance: int = DISTANCE) -> Data
 
     Equal fingerprints are merged first, so copies of a document add no pairs. A fingerprint has
     a bounded number of values within the distance, hence at most that many links.
+
+    Spark judges sizes by the fingerprints, of which each yields over a hundred values. So the number
+    of tasks is set, and a merge join is asked for: a broadcast would gather all values on the driver.
     """
-    values = fingerprints.select("fingerprint").distinct().select("fingerprint", F.explode(half_way_values(distance)).alias("value"))
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = fingerprints.select("fingerprint").repartition(tasks, "fingerprint").distinct()
+    values = distinct.select("fingerprint", F.explode(half_way_values(distance)).alias("value"))
     a, b = (values.select("value", F.col("fingerprint").alias(name)) for name in "ab")
-    return a.join(b, "value").where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)).select("a", "b").distinct()
+    return a.join(b.hint("merge"), "value").where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
