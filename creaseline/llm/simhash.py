@@ -108,8 +108,10 @@ def one_of_each(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANC
     """
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first")
     chosen = near_duplicates(docs, shingle, distance).groupBy("component").agg(first).select("first.doc_id", "first.text_hash")
-    same = docs["doc_id"].eqNullSafe(chosen["doc_id"]) & (F.xxhash64(docs["text"]) == chosen["text_hash"])
-    return docs.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    # Both steps go by the same plain columns, so the texts move once.
+    keys = {"_text_hash": F.col("text_hash"), "_id": F.coalesce("doc_id", F.lit(0)), "_no_id": F.col("doc_id").isNull()}
+    kept = docs.withColumns(keys | {"_text_hash": F.xxhash64("text")}).join(chosen.select(*(c.alias(n) for n, c in keys.items())), [*keys], "left_semi")
+    return kept.dropDuplicates([*keys, "text"]).select(*docs.columns)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
