@@ -118,31 +118,6 @@ def text_anchors(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(find, ANCHORS)
 
 
-def parted_anchors(texts: DataFrame, length: int, width: int) -> DataFrame:
-    """Contexts of ``edges`` cut into narrower ones, each with the strings that start in one range of ``width`` distances before the anchor.
-
-    All strings of a range share the bytes from its nearest start to its nearest end, which take the place of those at the anchor.
-    """
-
-    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for row in range(batch.num_rows):
-                text, edges, key = batch.column("text")[row].as_py().encode(), batch.column("edges")[row].as_py(), batch.column("text_hash")[row].as_py()
-                for e in edges:
-                    anchor, most, least = e["first"] + e["before"], e["before"], e["before"] - e["strings"] + 1
-                    for near in range(least - least % width, most + 1, width):
-                        far = min(near + width - 1, length - GRAM)
-                        low, high = max(least, near), min(most, far)
-                        rows.append((xxhash.xxh3_64_intdigest(text[anchor - near:anchor - far + length], near),
-                                     xxhash.xxh3_64_intdigest(text[anchor - high:anchor - low + length]), key, anchor - high, high - low + 1, high))
-            if rows:
-                gram, context, *others = zip(*rows, strict=True)
-                yield anchor_rows(*(np.array(h, "u8").view("i8") for h in (gram, context)), *(np.array(c, "i8") for c in others))
-
-    return texts.mapInArrow(part, ANCHORS)
-
-
 def edge_contexts(texts: DataFrame, length: int) -> DataFrame:
     """Cut the bytes before (backwards) and after each anchor of ``edges`` from the texts."""
 
@@ -154,11 +129,44 @@ def edge_contexts(texts: DataFrame, length: int) -> DataFrame:
                 for e in edges:
                     anchor = e["first"] + e["before"]
                     rows.append({"gram": e["gram"], "text_hash": key, "anchor": anchor, "most": e["before"], "least": e["before"] - e["strings"] + 1,
-                                 "behind": text[e["first"]:anchor][::-1], "ahead": text[anchor:e["first"] + e["strings"] - 1 + length]})
+                                 "behind": text[e["first"]:anchor][::-1], "ahead": text[anchor:e["first"] + e["strings"] - 1 + length], "crowded": e["crowded"]})
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    schema = pa.schema([(n, pa.int64()) for n in ("gram", "text_hash", "anchor", "most", "least")] + [(n, pa.binary()) for n in ("behind", "ahead")])
-    return texts.mapInArrow(cut, "gram long, text_hash long, anchor long, most long, least long, behind binary, ahead binary")
+    schema = pa.schema([(n, pa.int64()) for n in ("gram", "text_hash", "anchor", "most", "least")] + [(n, pa.binary()) for n in ("behind", "ahead")]
+                       + [("crowded", pa.bool_())])
+    return texts.mapInArrow(cut, "gram long, text_hash long, anchor long, most long, least long, behind binary, ahead binary, crowded boolean")
+
+
+def parted_anchors(contexts: DataFrame, length: int, width: int) -> DataFrame:
+    """Contexts cut into narrower ones, each with the strings that start in one range of ``width`` distances before the anchor.
+
+    All strings of a range share the bytes from its nearest start to its nearest end, which take the place of those at the anchor.
+    """
+
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for c in batch.to_pylist():
+                data, anchor, most, least = c["behind"][::-1] + c["ahead"], c["anchor"], c["most"], c["least"]
+                for near in range(least - least % width, most + 1, width):
+                    far = min(near + width - 1, length - GRAM)
+                    low, high = max(least, near), min(most, far)
+                    rows.append((xxhash.xxh3_64_intdigest(data[most - near:most - far + length], near),
+                                 xxhash.xxh3_64_intdigest(data[most - high:most - low + length]), c["text_hash"], anchor - high, high - low + 1, high))
+            if rows:
+                gram, context, *others = zip(*rows, strict=True)
+                yield anchor_rows(*(np.array(h, "u8").view("i8") for h in (gram, context)), *(np.array(c, "i8") for c in others))
+
+    return contexts.mapInArrow(part, ANCHORS)
+
+
+def narrower_contexts(contexts: DataFrame, anchors: DataFrame, length: int) -> DataFrame:
+    """The contexts of ``anchors``, cut from the wider ones that they were parted from."""
+    parts = anchors.select("gram", "text_hash", (F.col("first") + F.col("before")).alias("anchor"), F.col("before").alias("high"),
+                           (F.col("before") - F.col("strings") + 1).alias("low"), "crowded")
+    return (contexts.drop("gram", "crowded").join(parts, ["text_hash", "anchor"]).where("least <= low and high <= most")
+            .select("gram", "text_hash", "anchor", F.col("high").alias("most"), F.col("low").alias("least"), F.expr("substring(behind, 1, int(high))").alias("behind"),
+                    F.expr(f"substring(ahead, 1, int({length} - low))").alias("ahead"), "crowded"))
 
 
 def equal_strings(groups: list[list[dict]], length: int) -> Iterator[dict]:
@@ -236,22 +244,21 @@ def compared_anchors(anchors: DataFrame, crowd: int) -> DataFrame:
 
 def repeated_spans(texts: DataFrame, length: int, crowd: int) -> DataFrame:
     """(text_hash, start, end) of spans that repeated strings cover; spans of a text may overlap."""
-    once = texts.dropDuplicates(["text_hash"])
-
-    def with_edges(anchors: DataFrame) -> DataFrame:
-        edges = anchors.groupBy("text_hash").agg(F.collect_list(F.struct("gram", "first", "strings", "before")).alias("edges"))
-        return once.join(edges, "text_hash")
-
-    marked = steps = saved(compared_anchors(text_anchors(texts, length), crowd), "anchors")
+    marked = saved(compared_anchors(text_anchors(texts, length), crowd), "anchors")
+    edges = marked.where("edge and place = 1").groupBy("text_hash").agg(F.collect_list(F.struct("gram", "first", "strings", "before", "crowded")).alias("edges"))
+    # All that follows needs only the contexts, so the texts move once.
+    contexts = saved(edge_contexts(texts.dropDuplicates(["text_hash"]).join(edges, "text_hash"), length), "contexts")
+    compared = contexts.where("not crowded")
     for width in PARTS:
-        crowded = steps.where("edge and place = 1 and crowded")
+        crowded = contexts.where("crowded")
         if crowded.isEmpty():
             break
-        steps = saved(compared_anchors(parted_anchors(with_edges(crowded), length, width), crowd), "parted-anchors")
+        steps = saved(compared_anchors(parted_anchors(crowded, length, width), crowd), "parted-anchors")
         marked = marked.unionByName(steps)
+        contexts = saved(narrower_contexts(crowded, steps.where("edge and place = 1"), length), "contexts")
+        compared = compared.unionByName(contexts.where("not crowded"))
     whole = marked.where("copies > 1").select("text_hash", F.col("first").alias("start"), (F.col("first") + F.col("strings") - 1 + length).alias("end"))
-    edges = with_edges(marked.where("edge and place = 1 and not crowded"))
-    return whole.unionByName(edge_spans(edge_contexts(edges, length), length))
+    return whole.unionByName(edge_spans(compared.drop("crowded"), length))
 
 
 LEFT = StructType([StructField(n, LongType()) for n in ("n_bytes", "n_removed", "n_spans")] + [StructField("kept", BinaryType())])
