@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creaseline.operators.store import MATCH_BUCKETS, match_bucket, read_batches, write_batch
-from creaseline.operators.validation import ACCEPTED, classify_messages
-from creaseline.session import stream_settings
+from creaseline.operators.validation import ACCEPTED, classify_messages, with_raw_rejects
+from creaseline.session import batch_settings, batch_tasks, stream_settings
 
 OUTCOME = ["runs", "is_wicket", "is_dot", "is_boundary"]
 #: A version sorts by event time; at equal times messages come after the stored row, in order of arrival.
@@ -66,7 +66,7 @@ def counting_versions(spark: SparkSession, tables: CorrectionTables, below_batch
 
 def follow_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: CorrectionTables) -> None:
     """Log what one micro-batch of topic records changes."""
-    classified = classify_messages(batch).persist()
+    classified = with_raw_rejects(classify_messages(batch)).persist()
     write_batch(classified.filter(F.col("reason") != F.lit(ACCEPTED)).select("partition", "offset", "match_id", "stage", "reason", "raw"),
                 tables.rejects, batch_id)
     seen = _versions(classified.filter(F.col("reason") == F.lit(ACCEPTED)), F.col("timestamp"), True).persist()
@@ -77,7 +77,7 @@ def follow_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: C
     changed = merged.filter(F.col("known").isNull() | (F.col("earliest") != F.col("known.earliest")) | (F.col("latest") != F.col("known.latest")))
     replaced = changed.filter(F.col("known").isNotNull()).select("event_id", "known.*")
     log = _signed(changed.drop("known"), 1).unionByName(_signed(replaced, -1))
-    write_batch(log.repartition("bucket"), tables.changes, batch_id, partition_by=["bucket"])
+    write_batch(log.hint("rebalance", "bucket"), tables.changes, batch_id, partition_by=["bucket"])
     seen.unpersist()
     classified.unpersist()
 
@@ -87,10 +87,13 @@ def start_corrections(spark: SparkSession, records: DataFrame, tables: Correctio
     """Start the change log on a stream of topic records. The first start enters the balls stored so far."""
     if base_balls is not None:
         stored = _signed(_versions(base_balls, F.unix_millis("timestamp"), False), 1)
-        write_batch(stored.repartition("bucket"), tables.changes, FIRST, partition_by=["bucket"])
+        write_batch(stored.hint("rebalance", "bucket"), tables.changes, FIRST, partition_by=["bucket"])
+
+    tasks = batch_tasks(spark, partitions)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        follow_batch(spark, batch, batch_id, tables)
+        with batch_settings(batch, tasks):
+            follow_batch(spark, batch, batch_id, tables)
 
     with stream_settings(spark, partitions):
         return (records.writeStream.foreachBatch(run).option("checkpointLocation", f"{tables.root}/_checkpoint")

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 from creaseline.plans import common, live
 from creaseline.schemas import MESSAGE
+from creaseline.session import batch_settings
 from creaseline.streaming.corrections import CHANGE, CorrectionTables, corrected_totals, start_corrections
 from pyref import accepted_records
 
@@ -48,3 +49,19 @@ def test_runs_and_order_do_not_matter(spark, small_tables, tmp_path):
     assert {tuple(r) for r in corrected_totals(spark, tables).collect()} == expected_totals(spark, small_tables)
     log = spark.read.schema(CHANGE).parquet(tables.changes)
     assert log.groupBy("event_id").sum("change").filter("`sum(change)` != 1").isEmpty()
+
+
+def test_jobs_on_large_batches_take_more_tasks(spark, tmp_path):
+    """Streams run with one partition per core; jobs on their batches don't."""
+    used = []
+
+    def run(batch, batch_id):
+        with batch_settings(batch, 37):
+            used.append(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            used.append("AdaptiveSparkPlan" in batch.groupBy("id").count()._jdf.queryExecution().executedPlan().toString())
+        used.append(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    spark.range(5).write.parquet(f"{tmp_path}/in")
+    (spark.readStream.schema("id long").parquet(f"{tmp_path}/in").writeStream.foreachBatch(run)
+     .option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+    assert used == ["37", True, spark.conf.get("spark.sql.shuffle.partitions")]
