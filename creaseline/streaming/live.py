@@ -26,9 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 from creaseline.operators.analytics import analytics_documents
 from creaseline.operators.dedup import ARRIVAL_ORDER, as_stored_rows, first_arrivals
 from creaseline.operators.store import MATCH_BUCKETS, cache_keys, match_bucket, read_batches, write_batch
-from creaseline.operators.validation import ACCEPTED, classify_messages
+from creaseline.operators.validation import ACCEPTED, classify_messages, with_raw_rejects
 from creaseline.schemas import BALL_CHANGE_COLUMNS, DOCUMENT, EVENT_FIELDS, LIVE_BALL, STORED_BALL_COLUMNS
-from creaseline.session import stream_settings
+from creaseline.session import batch_settings, batch_tasks, stream_settings
 from creaseline.streaming.producer import candidate_events, publish
 
 
@@ -107,7 +107,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables:
                   base_balls: DataFrame | None, scope: str, as_of, target: int, overs: int,
                   documents: bool = True) -> None:
     """One micro-batch of topic records: rejects to quarantine, the rest to the ball store and documents."""
-    classified = classify_messages(batch, keep=["partition", "offset", "timestamp"]).persist()
+    classified = with_raw_rejects(classify_messages(batch, keep=["partition", "offset", "timestamp"])).persist()
     try:
         if classified.isEmpty():
             return
@@ -135,9 +135,9 @@ def store_events(spark: SparkSession, accepted: DataFrame, batch_id: int, tables
         "event_id", F.struct(*ARRIVAL_ORDER).alias("_stored"))
     fresh = (fresh.join(earlier, "event_id", "left")
              .filter(F.col("_stored").isNull() | (F.struct(*ARRIVAL_ORDER) < F.col("_stored"))).drop("_stored"))
-    # One file per touched bucket: the batch's new rows are shuffled by bucket.
+    # Few files per touched bucket: the batch's new rows are shuffled by bucket, and only large buckets are split.
     new_rows = as_stored_rows(fresh, batch_id, tuple(ARRIVAL_ORDER)).withColumn("bucket", match_bucket("match_id"))
-    write_batch(new_rows.repartition("bucket"), tables.balls, batch_id, partition_by=["bucket"])
+    write_batch(new_rows.hint("rebalance", "bucket"), tables.balls, batch_id, partition_by=["bucket"])
     write_changes(spark, tables, batch_id, buckets)
     if documents:
         # Without a fixed as_of, documents carry the time the batch ran.
@@ -165,8 +165,11 @@ def start_live_job(spark: SparkSession, records: DataFrame, tables: LiveTables,
     if scope not in ("cumulative", "batch"):
         raise ValueError("scope must be 'cumulative' or 'batch'")
 
+    tasks = batch_tasks(spark, partitions)
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, batch, batch_id, tables, base_balls, scope, as_of, target, overs, documents)
+        with batch_settings(batch, tasks):
+            process_batch(spark, batch, batch_id, tables, base_balls, scope, as_of, target, overs, documents)
 
     writer = records.writeStream.foreachBatch(run).option("checkpointLocation", tables.checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -197,13 +200,16 @@ def start_feed_job(spark: SparkSession, polls: DataFrame, tables: LiveTables, la
     """
     from creaseline.plans.ingest import poll_rejects
 
+    tasks = batch_tasks(spark, partitions)
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        write_batch(poll_rejects(batch), tables.rejects, batch_id)
-        events = candidate_events(batch).select(*EVENT_FIELDS, F.col("polled_at").alias("broker_ts"), F.lit(0).alias("partition"),
-                                                F.col("poll_id").alias("offset")).persist()
-        if not events.isEmpty():
-            store_events(spark, events, batch_id, tables, base_balls, as_of=as_of, target=target, overs=overs)
-        events.unpersist()
+        with batch_settings(batch, tasks):
+            write_batch(poll_rejects(batch), tables.rejects, batch_id)
+            events = candidate_events(batch).select(*EVENT_FIELDS, F.col("polled_at").alias("broker_ts"), F.lit(0).alias("partition"),
+                                                    F.col("poll_id").alias("offset")).persist()
+            if not events.isEmpty():
+                store_events(spark, events, batch_id, tables, base_balls, as_of=as_of, target=target, overs=overs)
+            events.unpersist()
 
     published = publish(spark, polls, tables.root, lateness_ms, trigger=trigger, partitions=partitions, **publishing)
     with stream_settings(spark, partitions):
