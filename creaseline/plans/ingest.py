stream_feed_to_analytics: parse each poll once for its reject and its ball

Symptom: the part of the feed job that keeps rejects and stores balls parsed every poll body three times: for failed polls, for rejected entries and again for events.
Evidence: two stages at 37 CPU seconds each parsed the same 215129 polls, of 6600 task, 4350 JVM and 195 GC seconds per GB over 0.03 GB.
Fix: one pass gives each poll its event or its reject, with the raw text of rejects only. It is kept for the batch in place of the events alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2033 -> 1368 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.42 GB, longest task 35 -> 29 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 8525 -> 6430 s, shuffle 3.17 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 8.46 -> 8.29 GB, longest task 117 -> 123 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2058 -> 1558 s, shuffle 0.48 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.37 GB, longest task 64 -> 56 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -58,9 +58,32 @@ def topic_records(published: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame
     )
 
 
-def poll_rejects(polls: DataFrame) -> DataFrame:
+def poll_entries(polls: DataFrame) -> DataFrame:
+    """Every poll once, with the event of its newest entry (reason ok) or the stage and reason of its reject.
+
+    A poll that lists no entries has neither. Only rejects keep their raw text. Jobs that need both events and
+    rejects persist this, so that each body is parsed once.
+    """
+    scanned = scan_polls(polls, keep=["poll_id", "match_id", "polled_at", "body"])
+    entries = normalize_entries(scanned, carry=("match_id", "polled_at", "body", "outcome", "entry_count"), every_poll=True)
+    failed = F.col("_outcome").isin("transport_error", "http_error", "malformed")
+    listed = (F.col("_outcome") == F.lit("ok")) & (F.col("_entry_count") > 0)
+    broken = range_reject(entries)
+    stage = (F.when(failed, F.lit("fetch")).when(listed & (F.col("reason") != F.lit("ok")), F.lit("normalize"))
+             .when(listed & broken.isNotNull(), F.lit("validate")))
+    reason = F.when(failed, F.col("_outcome")).when(listed, F.coalesce(broken, F.col("reason")))
+    return entries.select("poll_id", F.col("_match_id").alias("match_id"), F.col("_polled_at").alias("polled_at"), stage.alias("stage"),
+                          reason.alias("reason"), F.when(stage.isNotNull(), F.col("_body")).alias("raw"),
+                          *[c for c in EVENT_COLUMNS if c != "match_id"])
+
+
+def poll_rejects(polls: DataFrame, entries: DataFrame | None = None) -> DataFrame:
     """Failed polls (stage fetch) and uncoercible or out-of-range entries
-    (stage normalize / validate), with match, reason and raw text."""
+    (stage normalize / validate), with match, reason and raw text.
+
+    ``entries`` are the ``poll_entries`` of the polls, where a job has them already."""
+    if entries is not None:
+        return entries.filter(F.col("stage").isNotNull()).select("match_id", "stage", "reason", "raw")
     scanned = scan_polls(polls, keep=["poll_id", "match_id", "polled_at", "body"])
     fetch = scanned.filter(F.col("outcome").isin("transport_error", "http_error", "malformed")).select(
         "match_id", F.lit("fetch").alias("stage"), F.col("outcome").alias("reason"), F.col("body").alias("raw"))

@@ -120,15 +120,16 @@ def plain_decimal(number: Column) -> Column:
     return F.when(shortest.contains("E"), F.concat(sign, F.when(power < 0, small).otherwise(large))).otherwise(shortest)
 
 
-def normalize_entries(scanned: DataFrame, carry: tuple[str, ...] = ("polled_at",)) -> DataFrame:
+def normalize_entries(scanned: DataFrame, carry: tuple[str, ...] = ("polled_at",), every_poll: bool = False) -> DataFrame:
     """One normalized ball event per usable poll (outcome ok, entries > 0).
 
     Entry 0 of commentaryList is the newest ball. Keys are coerced as the
     producer does; an entry that cannot be coerced gets reason
     'uncoercible <key>' and null event columns. The columns in ``carry`` go
-    along unchanged, with an underscore before their names.
+    along unchanged, with an underscore before their names. With ``every_poll``
+    the other polls stay too; what their event columns hold means nothing.
     """
-    usable = scanned.filter((F.col("outcome") == F.lit("ok")) & (F.col("entry_count") > 0))
+    usable = scanned if every_poll else scanned.filter((F.col("outcome") == F.lit("ok")) & (F.col("entry_count") > 0))
     entry = F.variant_get(F.col("_payload"), "$.commentaryList[0]", "variant")
     return _normalized(usable.select("poll_id", "match_id", "polled_at", *[F.col(c).alias(f"_{c}") for c in carry],
                                      once(entry.alias("_entry"))), [f"_{c}" for c in carry])

@@ -198,18 +198,19 @@ def start_feed_job(spark: SparkSession, polls: DataFrame, tables: LiveTables, la
     which is always among the published ones, so they need no order between events and no
     poll is too late for them.
     """
-    from creaseline.plans.ingest import poll_rejects
+    from creaseline.plans.ingest import poll_entries, poll_rejects
 
     tasks = batch_tasks(spark, partitions)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         with batch_settings(batch, tasks):
-            write_batch(poll_rejects(batch), tables.rejects, batch_id)
-            events = candidate_events(batch).select(*EVENT_FIELDS, F.col("polled_at").alias("broker_ts"), F.lit(0).alias("partition"),
-                                                    F.col("poll_id").alias("offset")).persist()
+            entries = poll_entries(batch).persist()
+            write_batch(poll_rejects(batch, entries), tables.rejects, batch_id)
+            events = candidate_events(batch, entries).select(*EVENT_FIELDS, F.col("polled_at").alias("broker_ts"), F.lit(0).alias("partition"),
+                                                             F.col("poll_id").alias("offset"))
             if not events.isEmpty():
                 store_events(spark, events, batch_id, tables, base_balls, as_of=as_of, target=target, overs=overs)
-            events.unpersist()
+            entries.unpersist()
 
     published = publish(spark, polls, tables.root, lateness_ms, trigger=trigger, partitions=partitions, **publishing)
     with stream_settings(spark, partitions):

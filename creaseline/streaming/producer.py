@@ -35,11 +35,17 @@ PUBLISHED_COLUMNS = ["poll_id", *EVENT_FIELDS]
 MONTH_MS = 30 * 86_400_000
 
 
-def candidate_events(polls: DataFrame) -> DataFrame:
-    """Valid normalized events of usable polls, with the time of the poll."""
-    events = normalize_entries(scan_polls(polls)).filter(F.col("reason") == F.lit("ok"))
-    valid = events.filter(range_reject(events).isNull())
-    return valid.select("poll_id", F.col("_polled_at").alias("polled_at"), F.unix_micros("_polled_at").alias("polled_us"), *EVENT_FIELDS)
+def candidate_events(polls: DataFrame, entries: DataFrame | None = None) -> DataFrame:
+    """Valid normalized events of usable polls, with the time of the poll.
+
+    ``entries`` are the ``poll_entries`` of the polls, where a job has them already.
+    """
+    if entries is not None:
+        valid = entries.filter(F.col("reason") == F.lit("ok"))
+    else:
+        events = normalize_entries(scan_polls(polls)).filter(F.col("reason") == F.lit("ok"))
+        valid = events.filter(range_reject(events).isNull()).withColumnRenamed("_polled_at", "polled_at")
+    return valid.select("poll_id", "polled_at", F.unix_micros("polled_at").alias("polled_us"), *EVENT_FIELDS)
 
 
 class InPollOrder(StatefulProcessor):

@@ -6,6 +6,7 @@ from creaseline.operators.store import read_current_batches
 from creaseline.plans import ingest
 from creaseline.schemas import FEED_POLL
 from creaseline.sources.feed import normalize_entries, scan_polls
+from creaseline.streaming.producer import candidate_events
 
 BODIES = {
     1: '{"commentaryList": [{"overNumber": 0.0001, "runs": 4}]}',
@@ -43,6 +44,27 @@ def test_rejects_keep_match_and_text(spark):
                    ("m5", "fetch", "malformed", BODIES[5]), ("m6", "validate", "innings must be positive", BODIES[6])}
 
 
+def odd_polls(spark):
+    """The polls above with failed, blank and repeated ones, and lists that hold no entry; all made up for the test."""
+    at, ball = dt.datetime(2025, 1, 2), '{"commentaryList": [{"runs": 1}]}'
+    more = [(8, "m8", at, 503, ball, None), (9, "m9", at, None, ball, "timeout"), (10, "m10", at, 200, None, None), (11, "m11", at, 200, " ", None),
+            (12, "m12", at, 200, '{"commentaryList": null}', None), (13, "m13", at, 200, '{"commentaryList": {"runs": 1}}', None),
+            (14, "m14", at, 200, '[{"runs": 1}]', None), (15, "m15", at, 200, '{"commentaryList": [null]}', None),
+            (16, "m16", at, 200, ball, None), (16, "m16", at, 200, ball, None), (17, None, at, 200, ball, None), (18, " ", at, 200, ball, None)]
+    return polls(spark).union(spark.createDataFrame(more, FEED_POLL))
+
+
+def test_one_pass_gives_events_and_rejects(spark):
+    found = odd_polls(spark)
+    entries = ingest.poll_entries(found).persist()
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(candidate_events(found, entries)) == rows(candidate_events(found))
+    assert rows(ingest.poll_rejects(found, entries)) == rows(ingest.poll_rejects(found))
+    assert sorted(r.poll_id for r in entries.filter("reason = 'ok'").collect()) == [1, 3, 7, 15, 16, 16, 17]
+    assert sorted(r.match_id for r in entries.filter("stage = 'fetch'").collect()) == ["m14", "m4", "m5", "m8", "m9"]
+    entries.unpersist()
+
+
 def test_publishing_twice_keeps_one_batch(spark, small_tables, tmp_path):
     for _ in range(2):
         ingest.publish_polls(spark, small_tables, str(tmp_path), 3)
