@@ -82,19 +82,8 @@ def poll_rejects(polls: DataFrame, entries: DataFrame | None = None) -> DataFram
     (stage normalize / validate), with match, reason and raw text.
 
     ``entries`` are the ``poll_entries`` of the polls, where a job has them already."""
-    if entries is not None:
-        return entries.filter(F.col("stage").isNotNull()).select("match_id", "stage", "reason", "raw")
-    scanned = scan_polls(polls, keep=["poll_id", "match_id", "polled_at", "body"])
-    fetch = scanned.filter(F.col("outcome").isin("transport_error", "http_error", "malformed")).select(
-        "match_id", F.lit("fetch").alias("stage"), F.col("outcome").alias("reason"), F.col("body").alias("raw"))
-    normalized = normalize_entries(scanned, carry=("match_id", "body"))
-    uncoercible = F.col("reason") != F.lit("ok")
-    entries = normalized.select(
-        F.col("_match_id").alias("match_id"),
-        F.when(uncoercible, F.lit("normalize")).otherwise(F.lit("validate")).alias("stage"),
-        F.when(uncoercible, F.col("reason")).otherwise(range_reject(normalized)).alias("reason"),
-        F.col("_body").alias("raw"))
-    return fetch.unionByName(entries.filter(F.col("reason").isNotNull()))
+    entries = poll_entries(polls) if entries is None else entries
+    return entries.filter(F.col("stage").isNotNull()).select("match_id", "stage", "reason", "raw")
 
 
 def publish_polls(spark: SparkSession, tables_dir: str, root: str, batch_id: int, topic: str = DEFAULT_TOPIC) -> None:

@@ -60,6 +60,7 @@ def test_one_pass_gives_events_and_rejects(spark):
     rows = lambda df: sorted(map(str, df.collect()))
     assert rows(candidate_events(found, entries)) == rows(candidate_events(found))
     assert rows(ingest.poll_rejects(found, entries)) == rows(ingest.poll_rejects(found))
+    assert ingest.poll_rejects(found)._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
     assert sorted(r.poll_id for r in entries.filter("reason = 'ok'").collect()) == [1, 3, 7, 15, 16, 16, 17]
     assert sorted(r.match_id for r in entries.filter("stage = 'fetch'").collect()) == ["m14", "m4", "m5", "m8", "m9"]
     entries.unpersist()
