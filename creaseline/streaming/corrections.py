@@ -50,11 +50,11 @@ def _versions(balls: DataFrame, event_ms: Column, is_message: bool) -> DataFrame
     return balls.groupBy("event_id").agg(F.min(version).alias("earliest"), F.max(version).alias("latest"))
 
 
-def _signed(versions: DataFrame, change: int) -> DataFrame:
-    """Log rows for versions that come to count (+1) or are replaced (-1)."""
+def _signed(versions: DataFrame) -> DataFrame:
+    """Log rows for versions that come to count (change 1) or are replaced (-1)."""
     outcome = lambda version: F.struct(*[F.col(f"{version}.{c}") for c in OUTCOME])
     return versions.select("event_id", "latest.match_id", "latest.innings", *[f"latest.{c}" for c in OUTCOME],
-                           (~outcome("earliest").eqNullSafe(outcome("latest"))).alias("corrected"), F.lit(change).alias("change"),
+                           (~outcome("earliest").eqNullSafe(outcome("latest"))).alias("corrected"), "change",
                            "earliest", "latest", match_bucket("event_id").alias("bucket"))
 
 
@@ -64,6 +64,17 @@ def counting_versions(spark: SparkSession, tables: CorrectionTables, below_batch
     return log.groupBy("event_id").agg(F.max_by(F.struct("earliest", "latest"), "batch_id").alias("known"))
 
 
+def changes_by(seen: DataFrame, counting: DataFrame) -> DataFrame:
+    """Log rows of the balls that newly seen versions change, from one join with the versions that counted so far."""
+    merged = seen.join(counting, "event_id", "left").select(
+        "event_id", "known", F.least("earliest", "known.earliest").alias("earliest"), F.greatest("latest", "known.latest").alias("latest"))
+    changed = merged.filter(F.col("known").isNull() | (F.col("earliest") != F.col("known.earliest")) | (F.col("latest") != F.col("known.latest")))
+    # A changed ball gives one row for what counts now and, if it was known, one for what no longer does.
+    signs = F.when(F.col("known").isNull(), F.array(F.lit(1))).otherwise(F.array(F.lit(1), F.lit(-1)))
+    pick = lambda version: F.when(F.col("change") == 1, F.col(version)).otherwise(F.col(f"known.{version}")).alias(version)
+    return _signed(changed.withColumn("change", F.explode(signs)).select("event_id", "change", pick("earliest"), pick("latest")))
+
+
 def follow_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: CorrectionTables) -> None:
     """Log what one micro-batch of topic records changes."""
     classified = with_raw_rejects(classify_messages(batch)).persist()
@@ -72,11 +83,7 @@ def follow_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: C
     seen = _versions(classified.filter(F.col("reason") == F.lit(ACCEPTED)), F.col("timestamp"), True).persist()
     # At most MATCH_BUCKETS small integers, which prune the log to the folders that can hold these balls.
     buckets = [r[0] for r in seen.select(match_bucket("event_id")).distinct().limit(MATCH_BUCKETS).collect()]
-    merged = seen.join(counting_versions(spark, tables, batch_id, buckets), "event_id", "left").select(
-        "event_id", "known", F.least("earliest", "known.earliest").alias("earliest"), F.greatest("latest", "known.latest").alias("latest"))
-    changed = merged.filter(F.col("known").isNull() | (F.col("earliest") != F.col("known.earliest")) | (F.col("latest") != F.col("known.latest")))
-    replaced = changed.filter(F.col("known").isNotNull()).select("event_id", "known.*")
-    log = _signed(changed.drop("known"), 1).unionByName(_signed(replaced, -1))
+    log = changes_by(seen, counting_versions(spark, tables, batch_id, buckets))
     write_batch(log.hint("rebalance", "bucket"), tables.changes, batch_id, partition_by=["bucket"])
     seen.unpersist()
     classified.unpersist()
@@ -86,7 +93,7 @@ def start_corrections(spark: SparkSession, records: DataFrame, tables: Correctio
                       trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
     """Start the change log on a stream of topic records. The first start enters the balls stored so far."""
     if base_balls is not None:
-        stored = _signed(_versions(base_balls, F.unix_millis("timestamp"), False), 1)
+        stored = _signed(_versions(base_balls, F.unix_millis("timestamp"), False).withColumn("change", F.lit(1)))
         write_batch(stored.hint("rebalance", "bucket"), tables.changes, FIRST, partition_by=["bucket"])
 
     tasks = batch_tasks(spark, partitions)

@@ -8,7 +8,7 @@ from collections import defaultdict
 from creaseline.plans import common, live
 from creaseline.schemas import MESSAGE
 from creaseline.session import batch_settings
-from creaseline.streaming.corrections import CHANGE, CorrectionTables, corrected_totals, start_corrections
+from creaseline.streaming.corrections import CHANGE, VERSION, CorrectionTables, changes_by, corrected_totals, start_corrections
 from pyref import accepted_records
 
 
@@ -51,6 +51,20 @@ def test_runs_and_order_do_not_matter(spark, small_tables, tmp_path):
     assert log.groupBy("event_id").sum("change").filter("`sum(change)` != 1").isEmpty()
 
 
+def test_changes_read_the_log_once(spark, tmp_path):
+    """A new ball, a corrected one, one with nothing new and one whose match is unknown; all made up for the test."""
+    version = lambda ms, runs, match="m": (ms, True, None, 0, ms, match, 1, runs, False, False, False)
+    first, second, odd = version(1, 0), version(2, 4), version(3, None, None)
+    seen = [("new", first, first), ("corrected", second, second), ("same", first, first), ("odd", odd, odd)]
+    known = [("corrected", (first, first)), ("same", (first, second)), ("odd", (first, first))]
+    spark.createDataFrame(seen, f"event_id string, earliest {VERSION}, latest {VERSION}").write.parquet(f"{tmp_path}/seen")
+    spark.createDataFrame(known, f"event_id string, known struct<earliest: {VERSION}, latest: {VERSION}>").write.parquet(f"{tmp_path}/known")
+    log = changes_by(spark.read.parquet(f"{tmp_path}/seen"), spark.read.parquet(f"{tmp_path}/known"))
+    assert {(r.event_id, r.change, r.match_id, r.runs, r.corrected) for r in log.collect()} == {
+        ("new", 1, "m", 0, False), ("corrected", 1, "m", 4, True), ("corrected", -1, "m", 0, False), ("odd", 1, None, None, True), ("odd", -1, "m", 0, False)}
+    assert log._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2
+
+
 def test_jobs_on_large_batches_take_more_tasks(spark, tmp_path):
     """Streams run with one partition per core; jobs on their batches don't."""
     used = []
